@@ -63,3 +63,24 @@ def build_analysis_frame(study, impute: str = "knn", k: int = 5) -> DataFrame:
     else:
         raise ValueError(f"unknown imputation {impute!r}")
     return fill_constants(frame, LABEL_FILLS).select(*FRAME_COLUMNS)
+
+
+# ------------------------------------------------------------------ cohorts
+
+COHORTS = ("all", "gdp_nonzero", "completion_nonzero", "both_nonzero")
+
+
+def cohort_condition(name: str):
+    """Row filter of a study cohort; a missing value passes a 'not 0' test."""
+    gdp_ok = ~F.col("gdp").eqNullSafe(F.lit(0.0))
+    completion_ok = ~F.col("completion_rate").eqNullSafe(F.lit(0.0))
+    return {
+        "all": F.lit(True),
+        "gdp_nonzero": gdp_ok,
+        "completion_nonzero": completion_ok,
+        "both_nonzero": gdp_ok & completion_ok,
+    }[name]
+
+
+def cohort(frame: DataFrame, name: str) -> DataFrame:
+    return frame.where(cohort_condition(name))

@@ -144,3 +144,91 @@ def datamart(fact_edu: DataFrame, dim: DataFrame, gdp: DataFrame, homicide: Data
         "latitude", "longitude", "region", "subregion", "country_code", "country_status",
         "gdp", "number_convicted_for_intentional_homicide", "rate_per_100k_population",
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what each star table holds. The raw
+# inputs are views named after the input tables. Used by the tests to check
+# the Spark builders; ``STAR_CTES_SQL`` is shared by the reports' SQL.
+
+STAR_CTES_SQL = r"""
+income_status_panel AS (
+  SELECT u.country_name AS country, u.country_code, CAST(substr(u.yname, 2) AS INTEGER) AS year,
+         CAST(u.gni AS DOUBLE) AS gni,
+         CASE WHEN o.country IS NOT NULL THEN 'Conflict Zone'
+              WHEN u.gni > 13846 THEN 'High Income'
+              WHEN u.gni > 1136 AND u.gni < 13845 THEN 'Middle Income'
+              ELSE 'Low Income' END AS country_status
+  FROM (SELECT * FROM income_per_head UNPIVOT INCLUDE NULLS (gni FOR yname IN (COLUMNS('^y[0-9]{4}$')))) u
+  LEFT JOIN (SELECT DISTINCT country FROM status_overrides) o ON u.country_name = o.country
+),
+conviction_counts AS (
+  SELECT * FROM homicide_records
+  WHERE indicator = 'Persons convicted for intentional homicide' AND category = 'Total' AND sex = 'Total'
+    AND unit_of_measurement = 'Counts'
+),
+conviction_rates AS (
+  SELECT * FROM homicide_records
+  WHERE indicator = 'Persons convicted for intentional homicide' AND category = 'Total' AND sex = 'Total'
+    AND unit_of_measurement = 'Rate per 100,000 population'
+),
+dim_country AS (
+  SELECT DISTINCT e.countries_and_areas AS country, e.latitude, e.longitude, h.region, h.subregion,
+         p.country_code, p.country_status
+  FROM education_indicators e
+  LEFT JOIN (SELECT DISTINCT country, region, subregion FROM conviction_counts) h
+    ON e.countries_and_areas = h.country
+  LEFT JOIN (SELECT country, country_code, country_status FROM income_status_panel WHERE year = 2021) p
+    ON e.countries_and_areas = p.country
+),
+fact_education AS (
+  SELECT countries_and_areas AS country,
+         (CAST(completion_rate_upper_secondary_male AS DOUBLE) + completion_rate_upper_secondary_female) / 2
+           AS completion_rate,
+         (CAST(oosr_upper_secondary_age_male AS DOUBLE) + oosr_upper_secondary_age_female) / 2 AS dropout_rate,
+         CAST(unemployment_rate AS DOUBLE) AS unemployment_rate,
+         countries_and_areas || '_2021' AS country_year
+  FROM education_indicators
+),
+fact_gdp AS (
+  SELECT country, year,
+         CASE WHEN regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(t AS DOUBLE) END AS gdp,
+         country || '_' || CAST(year AS VARCHAR) AS country_year
+  FROM (
+    SELECT country_name AS country, CAST(substr(yname, 2) AS INTEGER) AS year,
+           regexp_replace(replace(raw, ',', '.'), '^\s+|\s+$', '', 'g') AS t
+    FROM (SELECT * FROM education_spending UNPIVOT INCLUDE NULLS (raw FOR yname IN (COLUMNS('^y[0-9]{4}$'))))
+  )
+),
+fact_homicide AS (
+  SELECT c.country, c.year, CAST(trunc(c.value) AS BIGINT) AS number_convicted_for_intentional_homicide,
+         r.value AS rate_per_100k_population, c.country || '_' || CAST(c.year AS VARCHAR) AS country_year
+  FROM conviction_counts c
+  LEFT JOIN conviction_rates r
+    ON c.country = r.country AND c.region = r.region AND c.subregion = r.subregion AND c.year = r.year
+),
+datamart AS (
+  SELECT e.country, e.completion_rate, e.dropout_rate, e.unemployment_rate, CAST(2021 AS INTEGER) AS year,
+         d.latitude, d.longitude, d.region, d.subregion, d.country_code, d.country_status, g.gdp,
+         h.number_convicted_for_intentional_homicide, h.rate_per_100k_population
+  FROM fact_education e
+  LEFT JOIN dim_country d ON e.country = d.country
+  LEFT JOIN (SELECT country, gdp FROM fact_gdp WHERE year = 2021) g ON e.country = g.country
+  LEFT JOIN (SELECT country, number_convicted_for_intentional_homicide, rate_per_100k_population
+             FROM fact_homicide WHERE year = 2021) h ON e.country = h.country
+)
+"""
+
+
+def with_star(select_sql: str, extra_ctes: str = "") -> str:
+    """Prefix a query with the star-table CTEs (and optional further CTEs)."""
+    more = f",\n{extra_ctes}" if extra_ctes else ""
+    return f"WITH {STAR_CTES_SQL}{more}\n{select_sql}"
+
+
+INCOME_STATUS_PANEL_SQL = with_star("SELECT * FROM income_status_panel")
+DIM_COUNTRY_SQL = with_star("SELECT * FROM dim_country")
+FACT_EDUCATION_SQL = with_star("SELECT * FROM fact_education")
+FACT_GDP_SQL = with_star("SELECT * FROM fact_gdp")
+FACT_HOMICIDE_SQL = with_star("SELECT * FROM fact_homicide")
+DATAMART_SQL = with_star("SELECT * FROM datamart")

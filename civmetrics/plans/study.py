@@ -20,11 +20,12 @@ from civmetrics.sources.tables import SourceTables
 
 
 class Study:
-    def __init__(self, spark: SparkSession, source_dir: str, year: int = star.SNAPSHOT_YEAR):
+    def __init__(self, spark: SparkSession, source_dir: str, year: int = star.SNAPSHOT_YEAR,
+                 sources: SourceTables | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.year = year
-        self.src = SourceTables(spark, source_dir)
+        self.src = sources or SourceTables(spark, source_dir)
         self._lock = threading.Lock()
 
     # ------------------------------------------------------------- star tables

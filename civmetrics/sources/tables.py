@@ -25,13 +25,20 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class SourceTables:
-    """Lazily opened raw inputs of one source folder."""
+    """Lazily opened raw inputs of one source folder.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``frames`` replaces chosen inputs with given DataFrames (for example the
+    staged copies in the warehouse).
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.frames = dict(frames or {})
 
     def read(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
         return read_source(self.spark, self.source_dir, name)
 
     @cached_property

@@ -26,6 +26,7 @@ _MANIFEST_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("published_ns", T.LongType()),
     T.StructField("run_id", T.StringType()),
+    T.StructField("tag", T.StringType()),
 ])
 
 
@@ -69,25 +70,38 @@ class Warehouse:
         manifest = self._manifest()
         if manifest is None:
             return None
-        latest = F.max_by(F.struct("slot", "row_count"), F.struct("published_ns", "run_id"))
+        latest = F.max_by(F.struct("slot", "row_count", "tag"), F.struct("published_ns", "run_id"))
         return (
             manifest.groupBy("table_name")
             .agg(latest.alias("entry"))
-            .select("table_name", "entry.slot", "entry.row_count")
+            .select("table_name", "entry.slot", "entry.row_count", "entry.tag")
         )
 
-    def _current_slot(self, name: str) -> str | None:
+    def _current_entry(self, name: str):
         current = self.current()
         if current is None:
             return None
-        rows = current.where(F.col("table_name") == name).select("slot").collect()
-        return rows[0]["slot"] if rows else None
+        rows = current.where(F.col("table_name") == name).collect()
+        return rows[0] if rows else None
+
+    def _current_slot(self, name: str) -> str | None:
+        entry = self._current_entry(name)
+        return entry["slot"] if entry else None
+
+    def tag(self, name: str) -> str | None:
+        """The tag published with the current version of ``name`` (or None)."""
+        entry = self._current_entry(name)
+        return entry["tag"] if entry else None
 
     def exists(self, name: str) -> bool:
         return self._current_slot(name) is not None
 
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as the new content of table ``name``; return its row count."""
+    def replace(self, name: str, df: DataFrame, tag: str | None = None) -> int:
+        """Write ``df`` as the new content of table ``name``; return its row count.
+
+        ``tag`` is stored with the published version (for example the last
+        stream batch folded into it) and read back with :meth:`tag`.
+        """
         slot = "b" if self._current_slot(name) == "a" else "a"
         path = self._slot_path(name, slot)
         df.write.mode("overwrite").parquet(path)
@@ -95,7 +109,7 @@ class Warehouse:
         # exactly what readers will see, whatever task retries happened.
         rows = self.spark.read.parquet(path).count()
         entry = self.spark.createDataFrame(
-            [(name, slot, rows, time.time_ns(), self.run_id)], _MANIFEST_SCHEMA
+            [(name, slot, rows, time.time_ns(), self.run_id, tag)], _MANIFEST_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
         return rows
