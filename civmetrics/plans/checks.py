@@ -18,6 +18,7 @@ from civmetrics.operators.quality import (
     unique,
     validate,
 )
+from civmetrics.plans.star import with_star
 from civmetrics.plans.study import study_for
 from civmetrics.sources.schemas import EDUCATION_MEASURES, YEARS, year_column
 from civmetrics.sources.tables import SourceTables
@@ -192,3 +193,138 @@ def sentinel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         "column_name", F.col("_rows").cast("long").alias("rows"), F.col("zero_count").cast("long"),
         F.col("null_count").cast("long"),
         F.when(F.col("_rows") > 0, 100.0 * F.col("zero_count") / F.col("_rows")).alias("zero_percent"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the checks, over the raw input views.
+
+def _check_sql(table: str, check: str, col: str, unexpected: str | None, missing_divisor: bool) -> str:
+    if unexpected is None:
+        return (f"SELECT '{table}' AS table_name, '{check}' AS check_name, '{col}' AS column_name, "
+                "CAST(NULL AS BIGINT) AS element_count, CAST(NULL AS BIGINT) AS missing_count, "
+                "CAST(NULL AS BIGINT) AS unexpected_count, CAST(NULL AS DOUBLE) AS unexpected_percent, "
+                "TRUE AS success")
+    divisor = "count(*)" if missing_divisor else f"count({col})"
+    return f"""SELECT '{table}' AS table_name, '{check}' AS check_name, '{col}' AS column_name,
+       CAST(count(*) AS BIGINT) AS element_count, CAST(count(*) - count({col}) AS BIGINT) AS missing_count,
+       CAST(({unexpected}) AS BIGINT) AS unexpected_count,
+       CASE WHEN {divisor} > 0 THEN 100.0 * ({unexpected}) / {divisor} END AS unexpected_percent,
+       ({unexpected}) = 0 AS success
+FROM {table}"""
+
+
+def _null_count_sql(col: str) -> str:
+    return f"count(*) - count({col})"
+
+
+def _validate_sql() -> str:
+    nn = _null_count_sql
+    rows = [
+        _check_sql("dim_country", "column_exists", "country_status", None, False),
+        _check_sql("dim_country", "length_at_least_2", "country", "count_if(length(country) < 2)", False),
+        _check_sql("dim_country", "in_set", "country_status",
+                   "count_if(country_status NOT IN ('Conflict Zone', 'High Income', 'Middle Income', 'Low Income'))",
+                   False),
+        _check_sql("fact_education", "column_exists", "country_year", None, False),
+    ] + [_check_sql("fact_education", "not_null", c, nn(c), True)
+         for c in ("country", "completion_rate", "dropout_rate", "unemployment_rate")] + [
+        _check_sql("fact_gdp", "column_exists", "country_year", None, False),
+        _check_sql("fact_gdp", "not_null", "country_year", nn("country_year"), True),
+        _check_sql("fact_gdp", "not_null", "year", nn("year"), True),
+        _check_sql("fact_homicide", "column_exists", "country_year", None, False),
+        _check_sql("fact_homicide", "not_null", "country_year", nn("country_year"), True),
+        _check_sql("fact_homicide", "unique", "country_year",
+                   "(SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM fact_homicide "
+                   "WHERE country_year IS NOT NULL GROUP BY country_year HAVING count(*) > 1))", False),
+        _check_sql("fact_homicide", "length_at_least_1", "number_convicted_for_intentional_homicide",
+                   "count_if(length(CAST(number_convicted_for_intentional_homicide AS VARCHAR)) < 1)", False),
+    ]
+    return with_star("\nUNION ALL\n".join(rows))
+
+
+VALIDATE_STAR_TABLES_SQL = _validate_sql()
+
+STAR_PRIMARY_KEYS_SQL = with_star("\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, '{k}' AS key_column, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) - count({k}) AS BIGINT) AS null_keys,
+       CAST((SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM {t} WHERE {k} IS NOT NULL
+             GROUP BY {k} HAVING count(*) > 1)) AS BIGINT) AS duplicated_rows,
+       count(*) - count({k}) = 0 AND (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM {t}
+             WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)) = 0 AS success
+FROM {t}""" for t, k in STAR_KEYS))
+
+STAR_ORPHAN_KEYS_SQL = with_star("\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS fact_rows,
+       CAST(count_if(f.country IS NOT NULL AND f.country NOT IN (SELECT country FROM dim_country
+            WHERE country IS NOT NULL)) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT CASE WHEN f.country IS NOT NULL AND f.country NOT IN (SELECT country FROM dim_country
+            WHERE country IS NOT NULL) THEN f.country END) AS BIGINT) AS orphan_countries,
+       count_if(f.country IS NOT NULL AND f.country NOT IN (SELECT country FROM dim_country
+            WHERE country IS NOT NULL)) = 0 AS success
+FROM {t} f""" for t in ("fact_education", "fact_gdp", "fact_homicide")))
+
+DIM_COUNTRY_CONFLICTS_SQL = with_star("""
+SELECT country, CAST(count(*) AS BIGINT) AS dim_rows, CAST(count(DISTINCT subregion) AS BIGINT) AS distinct_subregions,
+       CAST(count(DISTINCT (latitude, longitude)) AS BIGINT) AS distinct_coordinates
+FROM dim_country GROUP BY country HAVING count(*) >= 2""")
+
+HOMICIDE_REVISIONS_SQL = f"""
+SELECT {", ".join(HOMICIDE_DESCRIPTORS)}, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT value) AS BIGINT) AS distinct_values, min(value) AS min_value, max(value) AS max_value
+FROM homicide_records GROUP BY {", ".join(HOMICIDE_DESCRIPTORS)} HAVING count(DISTINCT value) >= 2"""
+
+SPENDING_BAD_CELLS_SQL = r"""
+SELECT country_name AS country, country_code, CAST(substr(yname, 2) AS INTEGER) AS year, raw AS raw_text
+FROM (SELECT * FROM education_spending UNPIVOT (raw FOR yname IN (COLUMNS('^y[0-9]{4}$'))))
+WHERE NOT regexp_full_match(regexp_replace(replace(raw, ',', '.'), '^\s+|\s+$', '', 'g'),
+                            '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')"""
+
+NAME_MATCH_REPORT_SQL = "\nUNION ALL\n".join(rf"""
+SELECT '{t}' AS source_table, CAST(count(*) AS BIGINT) AS education_names,
+       CAST(count_if(name IN (SELECT {c} FROM {t})) AS BIGINT) AS exact_matches,
+       CAST(count_if(lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) IN
+            (SELECT lower(regexp_replace({c}, '^\s+|\s+$', '', 'g')) FROM {t})) AS BIGINT) AS normalized_matches,
+       CAST(count_if(lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) NOT IN
+            (SELECT lower(regexp_replace({c}, '^\s+|\s+$', '', 'g')) FROM {t} WHERE {c} IS NOT NULL))
+            AS BIGINT) AS unmatched
+FROM (SELECT DISTINCT countries_and_areas AS name FROM education_indicators)""" for t, c in NAME_SOURCES)
+
+
+def _duplicates_sql(table: str, first: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST((SELECT count(*) FROM {table}) AS BIGINT) AS row_count,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) AS distinct_rows,
+       CAST((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT)
+         AS duplicate_rows,
+       CAST((SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM {table} GROUP BY {first}
+             HAVING count(*) >= 2)) AS BIGINT) AS repeated_first_column"""
+
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    _duplicates_sql(t, f) for t, f in (("education_indicators", "countries_and_areas"),
+                                       ("income_per_head", "country_name"), ("education_spending", "country_name"),
+                                       ("homicide_records", "iso3_code")))
+
+_MART_TYPES = (("country", "string"), ("completion_rate", "double"), ("dropout_rate", "double"),
+               ("unemployment_rate", "double"), ("year", "int"), ("latitude", "double"), ("longitude", "double"),
+               ("region", "string"), ("subregion", "string"), ("country_code", "string"),
+               ("country_status", "string"), ("gdp", "double"),
+               ("number_convicted_for_intentional_homicide", "bigint"), ("rate_per_100k_population", "double"))
+
+MISSING_PROFILE_SQL = with_star("\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "") + ") AS BIGINT) AS missing_count, "
+    f"CASE WHEN count(*) > 0 THEN 100.0 * count_if({c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "") + ") / count(*) END AS missing_percent FROM datamart"
+    for c, t in _MART_TYPES))
+
+SCHEMA_PROFILE_SQL = with_star("\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, '{t}' AS data_type, "
+    f"CAST(count({c}) AS BIGINT) AS non_null_count FROM datamart"
+    for i, (c, t) in enumerate(_MART_TYPES)))
+
+SENTINEL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count_if({c} = 0) AS BIGINT) AS zero_count, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+    f"CASE WHEN count(*) > 0 THEN 100.0 * count_if({c} = 0) / count(*) END AS zero_percent FROM education_indicators"
+    for c in EDUCATION_MEASURES)

@@ -60,3 +60,32 @@ def approx_reporting_areas(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.approx_count_distinct("country", DISTINCT_RSD).cast("long").alias("areas"),
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the exact homicide reports.
+
+HOMICIDE_BY_REGION_YEAR_SQL = f"""
+SELECT region, subregion, year,
+       CAST(count(DISTINCT CASE WHEN unit_of_measurement = '{COUNT_UNIT}' THEN country END) AS BIGINT) AS reporting_areas,
+       sum(CASE WHEN unit_of_measurement = '{COUNT_UNIT}' THEN value END) AS convicted,
+       avg(CASE WHEN unit_of_measurement = '{RATE_UNIT}' THEN value END) AS mean_rate
+FROM homicide_records
+WHERE indicator = '{CONVICTED_INDICATOR}' AND category = '{TOTAL}' AND sex = '{TOTAL}' AND value IS NOT NULL
+GROUP BY region, subregion, year"""
+
+HOMICIDE_BREAKDOWN_PROFILE_SQL = """
+WITH per_area AS (
+  SELECT indicator, dimension, category, unit_of_measurement, country, count(*) AS n
+  FROM homicide_records GROUP BY ALL),
+top AS (
+  SELECT indicator, dimension, category, unit_of_measurement,
+         arg_min(country, (-n, country)) AS top_area, max(n) AS top_area_rows
+  FROM per_area GROUP BY ALL)
+SELECT h.indicator, h.dimension, h.category, h.unit_of_measurement, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT h.country) AS BIGINT) AS areas, min(h.year) AS first_year, max(h.year) AS last_year,
+       CAST(count(*) - count(h.value) AS BIGINT) AS null_values, t.top_area, CAST(t.top_area_rows AS BIGINT) AS top_area_rows
+FROM homicide_records h
+JOIN top t ON h.indicator IS NOT DISTINCT FROM t.indicator AND h.dimension IS NOT DISTINCT FROM t.dimension
+  AND h.category IS NOT DISTINCT FROM t.category AND h.unit_of_measurement IS NOT DISTINCT FROM t.unit_of_measurement
+GROUP BY h.indicator, h.dimension, h.category, h.unit_of_measurement, t.top_area, t.top_area_rows"""

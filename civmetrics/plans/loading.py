@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from civmetrics.plans.star import with_star
 from civmetrics.plans.study import Study, study_for
 from civmetrics.sources.schemas import RAW_SCHEMAS
 from civmetrics.sources.tables import SourceTables, read_source
@@ -108,3 +109,17 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = _write_star(staged, warehouse)
     counts.append(("datamart", warehouse.replace("datamart", staged.datamart())))
     return spark.createDataFrame(counts, _COUNT_SCHEMA)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the row counts the loading jobs report.
+
+STAGE_RAW_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS source_table, CAST({len(RAW_SCHEMAS[name].fields)} AS INTEGER) AS staged_columns, "
+    f"CAST(count(*) AS BIGINT) AS staged_rows FROM {name}" for name in STAGED_SOURCES)
+
+LOAD_WAREHOUSE_SQL = with_star("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in STAR_TABLES))
+
+DAILY_REFRESH_SQL = with_star("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in (*STAR_TABLES, "datamart")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civmetrics.plans.star import with_star
 from civmetrics.plans.study import study_for
 
 #: Rank error allowed for the approximate quartiles: 1/accuracy of the sketch.
@@ -78,3 +79,36 @@ def approx_describe(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("gdp").alias("max"))
     return agg.select("year", "count", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
                       F.col("_q")[2].alias("q75"), "max")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the exact panel reports.
+
+_SPENDING_WITH_STATUS_SQL = """spending_with_status AS (
+  SELECT g.country, g.year, g.gdp, p.gni, p.country_status
+  FROM (SELECT * FROM fact_gdp WHERE gdp IS NOT NULL) g
+  LEFT JOIN income_status_panel p ON g.country = p.country AND g.year = p.year)"""
+
+SPENDING_BY_STATUS_YEAR_SQL = with_star("""
+SELECT year, country_status, CAST(count(DISTINCT country) AS BIGINT) AS areas, CAST(count(*) AS BIGINT) AS value_count,
+       avg(gdp) AS mean_gdp, min(gdp) AS min_gdp, max(gdp) AS max_gdp
+FROM spending_with_status GROUP BY year, country_status""", _SPENDING_WITH_STATUS_SQL)
+
+STATUS_COUNTS_BY_YEAR_SQL = with_star("""
+SELECT year, country_status, CAST(count(*) AS BIGINT) AS rows, CAST(count(gni) AS BIGINT) AS with_income
+FROM income_status_panel GROUP BY year, country_status""")
+
+STATUS_CHANGES_BY_YEAR_SQL = with_star("""
+SELECT cur.year, prev.country_status AS from_status, cur.country_status AS to_status,
+       CAST(count(DISTINCT cur.country) AS BIGINT) AS changes
+FROM (SELECT * FROM income_status_panel WHERE gni IS NOT NULL) cur
+JOIN (SELECT * FROM income_status_panel WHERE gni IS NOT NULL) prev
+  ON cur.country = prev.country AND cur.year = prev.year + 1
+WHERE cur.country_status <> prev.country_status
+GROUP BY cur.year, prev.country_status, cur.country_status""")
+
+SPENDING_INCOME_CORRELATION_BY_YEAR_SQL = with_star("""
+SELECT year, CAST(count(*) AS BIGINT) AS n,
+       CASE WHEN count(*) >= 2 AND regr_sxx(gdp, gni) > 0 AND regr_syy(gdp, gni) > 0
+            THEN greatest(-1.0, least(1.0, regr_sxy(gdp, gni) / sqrt(regr_sxx(gdp, gni) * regr_syy(gdp, gni)))) END AS r
+FROM spending_with_status WHERE gni IS NOT NULL GROUP BY year""", _SPENDING_WITH_STATUS_SQL)

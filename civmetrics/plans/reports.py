@@ -14,7 +14,8 @@ from civmetrics.functions.columns import HIGH_INCOME, LOW_INCOME, MIDDLE_INCOME,
 from civmetrics.operators.impute import fill_median
 from civmetrics.operators.profiling import box_stats, describe, histogram
 from civmetrics.operators.reshape import bottom_k, extremes, ordered_rank, top_k
-from civmetrics.plans.analysis import COHORTS, cohort, cohort_condition
+from civmetrics.plans.analysis import COHORTS, cohort, cohort_condition, with_frame
+from civmetrics.plans.star import with_star
 from civmetrics.plans.study import study_for
 
 #: Income tiers compared in the tier reports, in report order.
@@ -221,3 +222,140 @@ def scatter_series(spark: SparkSession, source_dir: str) -> DataFrame:
         for name, x, y, c in SCATTER_SERIES
     ])).alias("_p")).select("_p.*")
     return points.where(F.col("_keep") & F.col("x").isNotNull() & F.col("y").isNotNull()).drop("_keep")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the reports, over the raw input views.
+
+def _cohort_sql(name: str) -> str:
+    gdp_ok = "gdp IS DISTINCT FROM 0"
+    comp_ok = "completion_rate IS DISTINCT FROM 0"
+    return {"all": "TRUE", "gdp_nonzero": gdp_ok, "completion_nonzero": comp_ok,
+            "both_nonzero": f"{gdp_ok} AND {comp_ok}"}[name]
+
+
+MEDIAN_FILL_SQL = with_star("SELECT country, " + ", ".join(
+    f"COALESCE(CAST({c} AS DOUBLE), (SELECT median(CAST({c} AS DOUBLE)) FROM datamart)) AS {c}"
+    if c in MEDIAN_FILLED else c
+    for c in ("completion_rate", "dropout_rate", "unemployment_rate", "year", "latitude", "longitude", "region",
+              "subregion", "country_code", "country_status", "gdp", "number_convicted_for_intentional_homicide",
+              "rate_per_100k_population")) + " FROM datamart")
+
+COHORT_SIZES_SQL = with_frame(" UNION ALL ".join(
+    f"SELECT '{c}' AS cohort, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT country) AS BIGINT) "
+    f"AS distinct_countries FROM analysis_frame_knn WHERE {_cohort_sql(c)}" for c in COHORTS))
+
+STATUS_COUNTS_SQL = with_frame(
+    "SELECT country_status, count(*) AS rows, count(DISTINCT country) AS distinct_countries "
+    "FROM analysis_frame_knn GROUP BY country_status")
+
+ZERO_COMPLETION_AREAS_SQL = with_frame(f"""
+SELECT country, gdp, dropout_rate, unemployment_rate, country_status,
+       count(DISTINCT country) OVER () AS zero_countries
+FROM analysis_frame_knn WHERE {_cohort_sql('gdp_nonzero')} AND completion_rate = 0""")
+
+AREA_LOOKUP_SQL = with_frame(f"""
+SELECT * FROM analysis_frame_knn
+WHERE country = lower(regexp_replace('{DEFAULT_LOOKUP_NAME}', '^\\s+|\\s+$', '', 'g'))""")
+
+_MART_COLUMNS = ("country", "completion_rate", "dropout_rate", "unemployment_rate", "year", "latitude", "longitude",
+                 "region", "subregion", "country_code", "country_status", "gdp",
+                 "number_convicted_for_intentional_homicide", "rate_per_100k_population")
+DATAMART_PREVIEW_SQL = with_star(
+    "SELECT CAST(row_number() OVER (ORDER BY " + ", ".join(f"{c} ASC NULLS FIRST" for c in _MART_COLUMNS)
+    + ") AS INTEGER) AS row_number, * FROM datamart ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in _MART_COLUMNS) + " LIMIT 5")
+
+DESCRIBE_FRAME_SQL = with_frame(" UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
+       CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, min({c}) AS min,
+       quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75,
+       max({c}) AS max
+FROM analysis_frame_knn""" for c in DESCRIBED_MEASURES))
+
+
+def _ranked_sql(cols, by: str, desc: bool, tiebreak) -> str:
+    order = ", ".join([f"{by} {'DESC' if desc else 'ASC'} NULLS LAST"] + [f"{c} ASC NULLS FIRST" for c in tiebreak])
+    return with_frame(f"""
+SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, {", ".join(cols)}
+FROM analysis_frame_knn WHERE {_cohort_sql('both_nonzero')} ORDER BY {order} LIMIT 5""")
+
+
+_SPENDER_TIES = [c for c in SPENDER_COLUMNS if c != "gdp"]
+TOP_SPENDERS_SQL = _ranked_sql(SPENDER_COLUMNS, "gdp", True, _SPENDER_TIES)
+BOTTOM_SPENDERS_SQL = _ranked_sql(SPENDER_COLUMNS, "gdp", False, _SPENDER_TIES)
+TOP_COMPLETION_SQL = _ranked_sql(COMPLETION_COLUMNS, "completion_rate", True, ["country", "gdp", "dropout_rate"])
+BOTTOM_COMPLETION_SQL = _ranked_sql(COMPLETION_COLUMNS, "completion_rate", False, ["country", "gdp", "dropout_rate"])
+
+
+def _spending_extremes_sql() -> str:
+    parts = []
+    for side, desc in (("top", True), ("bottom", False)):
+        order = ", ".join([f"gdp {'DESC' if desc else 'ASC'} NULLS LAST"]
+                          + [f"{c} ASC NULLS FIRST" for c in _SPENDER_TIES])
+        parts.append(f"""(SELECT '{side}' AS side, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank,
+        {", ".join(SPENDER_COLUMNS)}
+ FROM analysis_frame_knn WHERE {_cohort_sql('both_nonzero')} ORDER BY {order} LIMIT 5)""")
+    return with_frame("\nUNION ALL\n".join(parts))
+
+
+SPENDING_EXTREMES_SQL = _spending_extremes_sql()
+
+SPENDING_BIN_MEANS_SQL = with_frame(f"""
+SELECT b.band_order, b.band, CAST(count(f.country) AS BIGINT) AS rows,
+       avg(f.completion_rate) AS mean_completion_rate, avg(f.unemployment_rate) AS mean_unemployment_rate
+FROM (VALUES (1, 'Low', 0.0, 3.0), (2, 'Medium', 3.0, 6.0), (3, 'High', 6.0, 15.0)) b(band_order, band, lo, hi)
+LEFT JOIN (SELECT * FROM analysis_frame_knn WHERE {_cohort_sql('gdp_nonzero')}) f
+  ON f.gdp > b.lo AND f.gdp <= b.hi
+GROUP BY b.band_order, b.band""")
+
+SPENDING_HISTOGRAM_SQL = with_frame("""
+SELECT b.bin,
+       CASE WHEN hi = lo THEN lo ELSE lo + (b.bin - 1) * ((hi - lo) / 15.0) END AS lower,
+       CASE WHEN hi = lo THEN lo WHEN b.bin = 15 THEN hi ELSE lo + b.bin * ((hi - lo) / 15.0) END AS upper,
+       CAST((SELECT count(*) FROM placed p WHERE p.bin = b.bin) AS BIGINT) AS rows
+FROM hist_bins b, hist_bounds""", f"""hist_values AS (
+  SELECT gdp FROM analysis_frame_knn WHERE {_cohort_sql('gdp_nonzero')} AND gdp IS NOT NULL),
+hist_bounds AS (SELECT min(gdp) AS lo, max(gdp) AS hi FROM hist_values HAVING count(*) > 0),
+hist_bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, 16) t(i)),
+placed AS (
+  SELECT CASE WHEN hi = lo THEN 1
+              ELSE least(CAST(floor((gdp - lo) / ((hi - lo) / 15.0)) AS INTEGER) + 1, 15) END AS bin
+  FROM hist_values, hist_bounds)""")
+
+COMPLETION_BOX_STATS_SQL = with_frame("""
+SELECT t.tier_order, t.country_status, CAST(count(v.c) AS BIGINT) AS n, q.q1, q.median, q.q3,
+       min(CASE WHEN v.c >= q.q1 - 1.5 * (q.q3 - q.q1) THEN v.c END) AS whisker_low,
+       max(CASE WHEN v.c <= q.q3 + 1.5 * (q.q3 - q.q1) THEN v.c END) AS whisker_high,
+       CAST(count(CASE WHEN v.c < q.q1 - 1.5 * (q.q3 - q.q1) OR v.c > q.q3 + 1.5 * (q.q3 - q.q1) THEN 1 END)
+            AS BIGINT) AS outliers
+FROM (VALUES (1, 'Low Income'), (2, 'Middle Income'), (3, 'High Income')) t(tier_order, country_status)
+LEFT JOIN box_values v ON v.country_status = t.country_status
+LEFT JOIN box_quartiles q ON q.country_status = t.country_status
+GROUP BY t.tier_order, t.country_status, q.q1, q.median, q.q3""", f"""box_values AS (
+  SELECT country_status, completion_rate AS c FROM analysis_frame_knn
+  WHERE {_cohort_sql('completion_nonzero')} AND completion_rate IS NOT NULL),
+box_quartiles AS (
+  SELECT country_status, quantile_cont(c, 0.25) AS q1, quantile_cont(c, 0.5) AS median,
+         quantile_cont(c, 0.75) AS q3 FROM box_values GROUP BY country_status)""")
+
+INCOME_TIER_SUMMARY_SQL = with_star("""
+SELECT country_status, CAST(count(DISTINCT country) AS BIGINT) AS entities,
+       CAST(count(DISTINCT CASE WHEN gdp IS NOT NULL THEN country END) AS BIGINT) AS with_spending,
+       avg(completion_rate) AS mean_completion,
+       CASE WHEN regr_count(completion_rate, gdp) >= 2 AND regr_sxx(completion_rate, gdp) > 0
+                 AND regr_syy(completion_rate, gdp) > 0
+            THEN greatest(-1.0, least(1.0, regr_sxy(completion_rate, gdp)
+                 / sqrt(regr_sxx(completion_rate, gdp) * regr_syy(completion_rate, gdp)))) END AS r
+FROM datamart GROUP BY country_status""")
+
+REGION_EDUCATION_SUMMARY_SQL = with_frame("""
+SELECT region, count(*) AS rows, avg(completion_rate) AS mean_completion_rate, avg(dropout_rate) AS mean_dropout_rate,
+       avg(unemployment_rate) AS mean_unemployment_rate, avg(gdp) AS mean_gdp,
+       avg(rate_per_100k_population) AS mean_rate_per_100k
+FROM analysis_frame_knn GROUP BY region""")
+
+SCATTER_SERIES_SQL = with_frame("\nUNION ALL\n".join(
+    f"SELECT '{name}' AS series, country, CAST({x} AS DOUBLE) AS x, CAST({y} AS DOUBLE) AS y "
+    f"FROM analysis_frame_knn WHERE {_cohort_sql(c)} AND {x} IS NOT NULL AND {y} IS NOT NULL"
+    for name, x, y, c in SCATTER_SERIES))

@@ -7,39 +7,44 @@ import math
 import pandas as pd
 
 
-def _norm(v, digits: int):
-    if v is None:
+def _clean(v):
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.{digits}g}")
     if hasattr(v, "item"):
-        return _norm(v.item(), digits)
+        v = v.item()
+    if isinstance(v, float) and math.isnan(v):
+        return None
     return v
 
 
-def rows_of(df: pd.DataFrame, digits: int) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(v if not (isinstance(v, float) and math.isnan(v)) else None, digits) for v in rec))
-    return out
+def _sort_key(row, digits: int = 6):
+    key = []
+    for v in row:
+        if isinstance(v, float):
+            v = float(f"{v:.{digits}g}")
+        key.append((v is None, str(type(v)), v if v is not None else 0))
+    return tuple(key)
+
 
+def _same(a, b, rel: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
+    return a == b
 
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
+def assert_same_rows(spark_df, duck_rel, digits: int = 9) -> None:
+    """Same column names, same number of rows and the same multiset of rows.
 
-def assert_same_rows(spark_df, duck_rel, digits: int = 9, columns: list[str] | None = None) -> None:
+    Numbers are compared with a relative tolerance of 10^-digits.
+    """
     left = spark_df.toPandas()
     right = duck_rel.df()
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
-    if columns:
-        left, right = left[columns], right[columns]
-    left = left.astype(object).where(left.notna(), None)
-    right = right.astype(object).where(right.notna(), None)
-    lrows = sorted(rows_of(left, digits), key=_key)
-    rrows = sorted(rows_of(right, digits), key=_key)
+    lrows = sorted((tuple(_clean(v) for v in r) for r in left.astype(object).itertuples(index=False)), key=_sort_key)
+    rrows = sorted((tuple(_clean(v) for v in r) for r in right.astype(object).itertuples(index=False)), key=_sort_key)
     assert len(lrows) == len(rrows), (len(lrows), len(rrows))
-    bad = [(a, b) for a, b in zip(lrows, rrows) if a != b]
+    rel = 10.0 ** (-digits)
+    bad = [(a, b) for a, b in zip(lrows, rrows) if not all(_same(x, y, rel) for x, y in zip(a, b))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
