@@ -27,8 +27,12 @@ def checkpoint_dir(df: DataFrame) -> str | None:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a frame that reads the stored result."""
-    if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_dir(df):
+        # Persisting first lets the checkpoint write reuse the computed blocks
+        # instead of running the plan a second time.
+        saved = stored.checkpoint(eager=True)
+        stored.unpersist()
+        return saved
     stored.count()
     return stored

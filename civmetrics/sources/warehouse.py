@@ -49,6 +49,7 @@ class Warehouse:
         self.spark = spark
         self.root = warehouse_root(spark, root)
         self.run_id = uuid.uuid4().hex
+        self._published: dict[str, dict] = {}
 
     @property
     def _manifest_path(self) -> str:
@@ -78,11 +79,18 @@ class Warehouse:
         )
 
     def _current_entry(self, name: str):
-        current = self.current()
-        if current is None:
+        if name in self._published:
+            return self._published[name]
+        manifest = self._manifest()
+        if manifest is None:
+            return None
+        # The manifest holds one small row per publish of this table; the
+        # latest one wins.
+        rows = manifest.where(F.col("table_name") == name).collect()
+        if not rows:
             return None
-        rows = current.where(F.col("table_name") == name).collect()
-        return rows[0] if rows else None
+        latest = max(rows, key=lambda r: (r["published_ns"], r["run_id"]))
+        return latest.asDict()
 
     def _current_slot(self, name: str) -> str | None:
         entry = self._current_entry(name)
@@ -112,6 +120,7 @@ class Warehouse:
             [(name, slot, rows, time.time_ns(), self.run_id, tag)], _MANIFEST_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
+        self._published[name] = {"slot": slot, "row_count": rows, "tag": tag}
         return rows
 
     def table(self, name: str) -> DataFrame:
