@@ -192,3 +192,15 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.union(f)
     return out
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; give ``order_by`` for a repeatable choice."""
+    if order_by:
+        return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+    return df.limit(n)
+
+
+def lookup(df: DataFrame, key: str, value) -> DataFrame:
+    """Rows of one entity (the equality filter reaches the Parquet scan)."""
+    return df.where(F.col(key) == F.lit(value))

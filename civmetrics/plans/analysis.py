@@ -88,7 +88,7 @@ def cohort(frame: DataFrame, name: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the analysis frames. The nearest-row fill is
+# SQL statements (DuckDB dialect) of the analysis frames. The nearest-row fill is
 # stated by brute force over all row pairs; fine for test-sized inputs only.
 
 def _clean_key(expr: str) -> str:

@@ -196,7 +196,7 @@ def sentinel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the checks, over the raw input views.
+# SQL statements (DuckDB dialect) of the checks, over the raw input views.
 
 def _check_sql(table: str, check: str, col: str, unexpected: str | None, missing_divisor: bool) -> str:
     if unexpected is None:

@@ -63,7 +63,7 @@ def approx_reporting_areas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the exact homicide reports.
+# SQL statements (DuckDB dialect) of the exact homicide reports.
 
 HOMICIDE_BY_REGION_YEAR_SQL = f"""
 SELECT region, subregion, year,

@@ -112,7 +112,7 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the row counts the loading jobs report.
+# SQL statements (DuckDB dialect) of the row counts the loading jobs report.
 
 STAGE_RAW_SOURCES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS source_table, CAST({len(RAW_SCHEMAS[name].fields)} AS INTEGER) AS staged_columns, "

@@ -82,7 +82,7 @@ def approx_describe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the exact panel reports.
+# SQL statements (DuckDB dialect) of the exact panel reports.
 
 _SPENDING_WITH_STATUS_SQL = """spending_with_status AS (
   SELECT g.country, g.year, g.gdp, p.gni, p.country_status

@@ -225,7 +225,7 @@ def scatter_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the reports, over the raw input views.
+# SQL statements (DuckDB dialect) of the reports, over the raw input views.
 
 def _cohort_sql(name: str) -> str:
     gdp_ok = "gdp IS DISTINCT FROM 0"

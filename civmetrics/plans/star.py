@@ -2,7 +2,7 @@
 
 Builders take DataFrames and return DataFrames; nothing runs until a sink or
 a report asks for rows. Names are joined exactly as written (case and outer
-spaces matter) and every join keeps bag semantics, as the warehouse contract
+spaces matter) and every join keeps bag semantics, as the warehouse definition
 of the study requires.
 """
 
@@ -147,7 +147,7 @@ def datamart(fact_edu: DataFrame, dim: DataFrame, gdp: DataFrame, homicide: Data
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what each star table holds. The raw
+# SQL statements (DuckDB dialect) stating what each star table holds. The raw
 # inputs are views named after the input tables. Used by the tests to check
 # the Spark builders; ``STAR_CTES_SQL`` is shared by the reports' SQL.
 
