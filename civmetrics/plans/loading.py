@@ -34,11 +34,8 @@ def staged_name(source: str) -> str:
 
 def stage_sources(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
     """Land the four raw sources unchanged (declared schemas, every row) as Parquet."""
-    out = []
-    for name in STAGED_SOURCES:
-        df = read_source(spark, source_dir, name)
-        rows = warehouse.replace(staged_name(name), df)
-        out.append((name, len(RAW_SCHEMAS[name].fields), rows))
+    counts = warehouse.replace_all({staged_name(n): read_source(spark, source_dir, n) for n in STAGED_SOURCES})
+    out = [(n, len(RAW_SCHEMAS[n].fields), counts[staged_name(n)]) for n in STAGED_SOURCES]
     return spark.createDataFrame(out, _STAGE_SCHEMA)
 
 
@@ -47,9 +44,12 @@ def stage_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_sources(spark, source_dir, Warehouse(spark))
 
 
-def _write_star(study: Study, warehouse: Warehouse) -> list[tuple[str, int]]:
+def _write_star(study: Study, warehouse: Warehouse, with_mart: bool = False) -> list[tuple[str, int]]:
     tables = study.star_tables()
-    return [(name, warehouse.replace(name, tables[name])) for name in STAR_TABLES]
+    if with_mart:
+        tables["datamart"] = study.datamart()
+    counts = warehouse.replace_all(tables)
+    return [(name, counts[name]) for name in tables]
 
 
 def build_income_status_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,15 +100,14 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage, build and load the star tables, then the mart, as one rerunnable job.
 
     The star is built from the staged copies, so a restart works from the
-    same landed inputs; each table is published atomically.
+    same landed inputs; the four star tables and the mart are published
+    together in one atomic step.
     """
     warehouse = Warehouse(spark)
     stage_sources(spark, source_dir, warehouse)
     frames = {name: warehouse.table(staged_name(name)) for name in STAGED_SOURCES}
     staged = Study(spark, source_dir, sources=SourceTables(spark, source_dir, frames))
-    counts = _write_star(staged, warehouse)
-    counts.append(("datamart", warehouse.replace("datamart", staged.datamart())))
-    return spark.createDataFrame(counts, _COUNT_SCHEMA)
+    return spark.createDataFrame(_write_star(staged, warehouse, with_mart=True), _COUNT_SCHEMA)
 
 
 # ----------------------------------------------------------------------------

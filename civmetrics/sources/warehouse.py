@@ -14,7 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,18 +110,28 @@ class Warehouse:
         ``tag`` is stored with the published version (for example the last
         stream batch folded into it) and read back with :meth:`tag`.
         """
-        slot = "b" if self._current_slot(name) == "a" else "a"
-        path = self._slot_path(name, slot)
-        df.write.mode("overwrite").parquet(path)
-        # The count comes from the committed files (Parquet footers), so it is
-        # exactly what readers will see, whatever task retries happened.
-        rows = self.spark.read.parquet(path).count()
-        entry = self.spark.createDataFrame(
-            [(name, slot, rows, time.time_ns(), self.run_id, tag)], _MANIFEST_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
-        self._published[name] = {"slot": slot, "row_count": rows, "tag": tag}
-        return rows
+        return self.replace_all({name: df}, tag=tag)[name]
+
+    def replace_all(self, tables: dict[str, DataFrame], tag: str | None = None) -> dict[str, int]:
+        """Write several tables, then publish them together in one manifest file.
+
+        Readers see either all previous versions or all new ones. Row counts
+        are observed while writing (metrics of the write's own tasks, counted
+        once per successful task), so no second pass over the data runs.
+        """
+        entries, counts = [], {}
+        for name, df in tables.items():
+            slot = "b" if self._current_slot(name) == "a" else "a"
+            observed = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+            df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+                self._slot_path(name, slot))
+            counts[name] = int(observed.get["rows"])
+            entries.append((name, slot, counts[name], time.time_ns(), self.run_id, tag))
+        self.spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self._manifest_path)
+        for name, slot, rows, _ns, _run, _tag in entries:
+            self._published[name] = {"slot": slot, "row_count": rows, "tag": tag}
+        return counts
 
     def table(self, name: str) -> DataFrame:
         """Read the last published version of table ``name``."""
