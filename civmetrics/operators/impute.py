@@ -120,7 +120,8 @@ def knn_impute(
     cols: Sequence[str],
     k: int = 5,
     tiebreak: str = "country",
-    block_rows: int = 2048,
+    block_rows: int = 1024,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Fill NULLs of ``cols`` with the mean of the ``k`` nearest rows that have the value.
 
@@ -137,15 +138,21 @@ def knn_impute(
     and the per-block winners are merged per cell. Work grows with receivers x
     donors, but no pair is ever materialised as a row and no block pair holds
     more than ``block_rows`` rows from each side.
+
+    ``partition_by`` names a column (for example a region) to which the donor
+    search is restricted. That makes the work grow with the sum of squared
+    group sizes instead of the square of the total, at the price of a
+    different (within-group) answer; the default searches all rows.
     """
-    spark = df.sparkSession
     cols = list(cols)
     original = df.columns
     typed = df.select(*[F.col(c).cast("double").alias(c) if c in cols else F.col(c) for c in original])
     ident = F.to_json(F.struct(*original))
+    group = F.col(partition_by).cast("string") if partition_by else F.lit("")
     distinct = materialize(
         typed.groupBy(*original).agg(F.count(F.lit(1)).alias("_mult"))
         .withColumn("_rid", F.xxhash64(ident)).withColumn("_rid2", F.hash(ident))
+        .withColumn("_grp", group)
     )
     missing_any = F.lit(False)
     present_any = F.lit(False)
@@ -154,22 +161,39 @@ def knn_impute(
         present_any = present_any | F.col(c).isNotNull()
     receivers = distinct.where(missing_any)
     donors = distinct.where(present_any)
-    n_recv, n_donor = receivers.count(), donors.count()
-    if n_recv == 0:
+    # Blocks per group from the receiver and donor counts (one small row per group).
+    sizes = distinct.groupBy("_grp").agg(
+        F.count_if(missing_any).alias("_nr"), F.count_if(present_any).alias("_nd"),
+    ).where(F.col("_nr") > 0).select(
+        "_grp",
+        F.greatest(F.lit(1), F.ceil(F.col("_nr") / block_rows)).cast("int").alias("_n_rb"),
+        F.greatest(F.lit(1), F.ceil(F.col("_nd") / block_rows)).cast("int").alias("_n_db"),
+    )
+    sizes = materialize(sizes)
+    pairs = sizes.agg(F.sum(F.col("_n_rb") * F.col("_n_db")).alias("p")).collect()[0]["p"]
+    if not pairs:
         return typed
-    n_rb = max(1, -(-n_recv // block_rows))
-    n_db = max(1, -(-n_donor // block_rows))
-
-    recv_b = receivers.select(
-        "_rid", "_rid2", *cols, F.pmod(F.col("_rid"), F.lit(n_rb)).cast("int").alias("rb"),
-    ).withColumn("db", F.explode(F.sequence(F.lit(0), F.lit(n_db - 1))))
-    donor_b = donors.select(
-        F.col(tiebreak).cast("string").alias("_dkey"), *cols, "_mult",
-        F.pmod(F.col("_rid"), F.lit(n_db)).cast("int").alias("db"),
-    ).withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_rb - 1))))
+
+    sizes = sizes.withColumnRenamed("_grp", "_sgrp").alias("s")
+    same_group = F.col("r._grp").eqNullSafe(F.col("s._sgrp"))
+    recv_b = receivers.alias("r").join(sizes, same_group).select(
+        F.col("r._grp").alias("_grp"), F.col("r._rid").alias("_rid"), F.col("r._rid2").alias("_rid2"),
+        *[F.col(f"r.{c}").alias(c) for c in cols],
+        F.pmod(F.col("r._rid"), F.col("s._n_rb")).cast("int").alias("rb"),
+        F.explode(F.sequence(F.lit(0), F.col("s._n_db") - 1)).alias("db"),
+    )
+    donor_b = donors.alias("r").join(sizes, same_group).select(
+        F.col("r._grp").alias("_grp"), F.col(f"r.{tiebreak}").cast("string").alias("_dkey"),
+        *[F.col(f"r.{c}").alias(c) for c in cols], F.col("r._mult").alias("_mult"),
+        F.pmod(F.col("r._rid"), F.col("s._n_db")).cast("int").alias("db"),
+        F.explode(F.sequence(F.lit(0), F.col("s._n_rb") - 1)).alias("rb"),
+    )
+    # One shuffle partition per block pair, fixed by hand: the scoring is CPU
+    # work on small inputs, which adaptive coalescing would pack into a few tasks.
+    keys = ["_grp", "rb", "db"]
     candidates = (
-        recv_b.groupBy("rb", "db")
-        .cogroup(donor_b.groupBy("rb", "db"))
+        recv_b.repartition(int(pairs), *keys).groupBy(*keys)
+        .cogroup(donor_b.repartition(int(pairs), *keys).groupBy(*keys))
         .applyInPandas(_nearest_in_block(cols, k), _CANDIDATE_SCHEMA)
     )
 

@@ -70,3 +70,13 @@ def test_fill_median(spark):
     got = fill_median(df, ["a", "b"]).collect()
     assert [r["a"] for r in got] == [1.0, 3.0, 3.0, 10.0]
     assert [r["b"] for r in got] == [3.0, 2.0, 4.0, 3.0]
+
+
+def test_knn_impute_within_groups(spark):
+    rows = [("a1", "north", 1.0, 10.0), ("a2", "north", 1.1, None),
+            ("b1", "south", 1.05, 99.0), ("b2", "south", 5.0, None)]
+    df = spark.createDataFrame(rows, "country string, region string, x double, y double")
+    everywhere = {r["country"]: r["y"] for r in knn_impute(df, ["x", "y"], k=1).collect()}
+    grouped = {r["country"]: r["y"] for r in knn_impute(df, ["x", "y"], k=1, partition_by="region").collect()}
+    assert everywhere["a2"] == 99.0 and grouped["a2"] == 10.0
+    assert grouped["b2"] == 99.0
