@@ -89,3 +89,36 @@ FROM homicide_records h
 JOIN top t ON h.indicator IS NOT DISTINCT FROM t.indicator AND h.dimension IS NOT DISTINCT FROM t.dimension
   AND h.category IS NOT DISTINCT FROM t.category AND h.unit_of_measurement IS NOT DISTINCT FROM t.unit_of_measurement
 GROUP BY h.indicator, h.dimension, h.category, h.unit_of_measurement, t.top_area, t.top_area_rows"""
+
+
+def homicide_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per area, the least-squares yearly slope of its total conviction rate.
+
+    Uses the Total/Total conviction rate rows with a value; every row counts
+    (repeats and revisions included). slope is NULL with fewer than two
+    distinct years. One grouped aggregation: no per-area ordering is needed.
+    """
+    hom = SourceTables(spark, source_dir).homicide.where(
+        (F.col("indicator") == CONVICTED_INDICATOR) & (F.col("category") == TOTAL) & (F.col("sex") == TOTAL)
+        & (F.col("unit_of_measurement") == RATE_UNIT) & F.col("value").isNotNull())
+    year = F.col("year").cast("double")
+    agg = hom.groupBy("country").agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.count_distinct("year").cast("long").alias("n_years"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.regr_slope("value", year).alias("_slope"), F.regr_sxx("value", year).alias("_sxx"),
+        F.avg("value").alias("mean_rate"),
+    )
+    return agg.select("country", "n_rows", "n_years", "first_year", "last_year", "mean_rate",
+                      F.when((F.col("n_years") >= 2) & (F.col("_sxx") > 0), F.col("_slope")).alias("slope_per_year"))
+
+
+HOMICIDE_RATE_TREND_SQL = f"""
+SELECT country, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT year) AS BIGINT) AS n_years,
+       min(year) AS first_year, max(year) AS last_year, avg(value) AS mean_rate,
+       CASE WHEN count(DISTINCT year) >= 2 AND regr_sxx(value, CAST(year AS DOUBLE)) > 0
+            THEN regr_slope(value, CAST(year AS DOUBLE)) END AS slope_per_year
+FROM homicide_records
+WHERE indicator = '{CONVICTED_INDICATOR}' AND category = '{TOTAL}' AND sex = '{TOTAL}'
+  AND unit_of_measurement = '{RATE_UNIT}' AND value IS NOT NULL
+GROUP BY country"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from civmetrics.plans.star import with_star
 from civmetrics.plans.study import study_for
@@ -112,3 +113,36 @@ SELECT year, CAST(count(*) AS BIGINT) AS n,
        CASE WHEN count(*) >= 2 AND regr_sxx(gdp, gni) > 0 AND regr_syy(gdp, gni) > 0
             THEN greatest(-1.0, least(1.0, regr_sxy(gdp, gni) / sqrt(regr_sxx(gdp, gni) * regr_syy(gdp, gni)))) END AS r
 FROM spending_with_status WHERE gni IS NOT NULL GROUP BY year""", _SPENDING_WITH_STATUS_SQL)
+
+
+def spending_gap_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per spending name with a gap, the longest run of consecutive years without a readable figure.
+
+    Gaps and islands over the melted panel: within a name, years without a
+    value are numbered in order and ``year - row_number`` is constant along
+    each run. A window per name holds at most the 64 panel years, so no
+    group grows with the data.
+    """
+    gdp = study_for(spark, source_dir).fact_gdp().where(F.col("gdp").isNull()).select("country", "year")
+    order = Window.partitionBy("country").orderBy("year")
+    runs = gdp.withColumn("_run", F.col("year") - F.row_number().over(order)).groupBy("country", "_run").agg(
+        F.count(F.lit(1)).alias("_len"), F.min("year").alias("_from"), F.max("year").alias("_to"))
+    best = runs.groupBy("country").agg(
+        F.max_by(F.struct("_len", "_from", "_to"), F.struct("_len", -F.col("_from"))).alias("_b"),
+        F.sum("_len").alias("missing_years"))
+    return best.select("country", F.col("missing_years").cast("long"),
+                       F.col("_b._len").cast("long").alias("longest_gap"),
+                       F.col("_b._from").alias("gap_from"), F.col("_b._to").alias("gap_to"))
+
+
+SPENDING_GAP_YEARS_SQL = with_star("""
+SELECT country, CAST(total AS BIGINT) AS missing_years, CAST(len AS BIGINT) AS longest_gap, gap_from, gap_to
+FROM (
+  SELECT country, len, gap_from, gap_to,
+         row_number() OVER (PARTITION BY country ORDER BY len DESC, gap_from ASC) AS pick,
+         sum(len) OVER (PARTITION BY country) AS total
+  FROM (SELECT country, count(*) AS len, min(year) AS gap_from, max(year) AS gap_to
+        FROM (SELECT country, year, year - row_number() OVER (PARTITION BY country ORDER BY year) AS run
+              FROM fact_gdp WHERE gdp IS NULL)
+        GROUP BY country, run))
+WHERE pick = 1""")
