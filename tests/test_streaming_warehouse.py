@@ -5,7 +5,6 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from civmetrics.plans import star
 from civmetrics.sources.schemas import HOMICIDE_RECORDS
