@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,9 @@ def fill_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ])
 
 
+# The block scorer travels to the Python workers by value (no install needed there).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CANDIDATE_SCHEMA = T.StructType([
     T.StructField("_rid", T.LongType()),
     T.StructField("_rid2", T.IntegerType()),
