@@ -6,11 +6,15 @@ slot. Readers always resolve a table through the manifest, so they see either
 the previous complete table or the new complete one, never a half-written
 folder. A write stopped part-way leaves the manifest untouched; running it
 again rewrites the same spare slot and publishes it, so a restart gives the
-result of one clean run. One writer per warehouse is assumed.
+result of one clean run. Publishes from one Spark application are serialised
+per warehouse; separate applications must not publish to the same warehouse
+at the same time. A reader that resolved a version keeps working until the
+second publish after it reuses that slot.
 """
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -20,6 +24,14 @@ from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "spark.civmetrics.warehouse.dir"
 
+_PUBLISH_LOCKS: dict[str, threading.RLock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _publish_lock(root: str) -> threading.RLock:
+    with _LOCKS_GUARD:
+        return _PUBLISH_LOCKS.setdefault(root, threading.RLock())
+
 _MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("slot", T.StringType()),
@@ -119,6 +131,11 @@ class Warehouse:
         are observed while writing (metrics of the write's own tasks, counted
         once per successful task), so no second pass over the data runs.
         """
+        with _publish_lock(self.root):
+            return self._replace_all(tables, tag)
+
+    def _replace_all(self, tables: dict[str, DataFrame], tag: str | None) -> dict[str, int]:
+        self._published.clear()  # another writer of this application may have published since
         entries, counts = [], {}
         for name, df in tables.items():
             slot = "b" if self._current_slot(name) == "a" else "a"
