@@ -174,7 +174,6 @@ def knn_impute(
         F.greatest(F.lit(1), F.ceil(F.col("_nr") / block_rows)).cast("int").alias("_n_rb"),
         F.greatest(F.lit(1), F.ceil(F.col("_nd") / block_rows)).cast("int").alias("_n_db"),
     )
-    sizes = materialize(sizes)
     pairs = sizes.agg(F.sum(F.col("_n_rb") * F.col("_n_db")).alias("p")).collect()[0]["p"]
     if not pairs:
         return typed
