@@ -59,7 +59,7 @@ def build_income_status_panel(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _build_and_write(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     warehouse = Warehouse(spark)
-    warehouse.replace(name, study_for(spark, source_dir).star_tables()[name])
+    warehouse.replace(name, getattr(study_for(spark, source_dir), name)())
     return warehouse.table(name)
 
 

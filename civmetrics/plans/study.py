@@ -1,9 +1,11 @@
 """One study over one source folder: the star tables, the mart and the frames.
 
 Reports share the star build and the analysis frames. A ``Study`` builds each
-of them lazily; the two analysis frames, which every analysis report reads,
-are computed once per Spark application and source folder and kept with
-:func:`~civmetrics.operators.materialize.materialize`.
+of them lazily. With ``share=True`` (the study returned by :func:`study_for`)
+each star table, the mart and both analysis frames are computed once per
+Spark application and source folder and kept with
+:func:`~civmetrics.operators.materialize.materialize`, so the reports that read
+them do not rescan and rejoin the raw files.
 """
 
 from __future__ import annotations
@@ -21,29 +23,50 @@ from civmetrics.sources.tables import SourceTables
 
 class Study:
     def __init__(self, spark: SparkSession, source_dir: str, year: int = star.SNAPSHOT_YEAR,
-                 sources: SourceTables | None = None):
+                 sources: SourceTables | None = None, share: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.year = year
         self.src = sources or SourceTables(spark, source_dir)
-        self._lock = threading.Lock()
+        self.share = share
+        self._lock = threading.RLock()
+        self._frames: dict[str, DataFrame] = {}
+
+    def _shared(self, key: str, build) -> DataFrame:
+        if not self.share:
+            return build()
+        with self._lock:
+            if key not in self._frames:
+                from civmetrics.operators.materialize import materialize
+                self._frames[key] = materialize(build())
+            return self._frames[key]
 
     # ------------------------------------------------------------- star tables
     def income_panel(self, years: Iterable[int] = YEARS) -> DataFrame:
-        return star.income_status_panel(self.src.income, self.src.overrides, years)
+        years = tuple(years)
+
+        def build() -> DataFrame:
+            return star.income_status_panel(self.src.income, self.src.overrides, years)
+
+        return self._shared("income_panel", build) if years == YEARS else build()
 
     def dim_country(self) -> DataFrame:
-        return star.dim_country(self.src.education, self.src.homicide, self.src.income,
-                                self.src.overrides, self.year)
+        return self._shared("dim_country", lambda: star.dim_country(
+            self.src.education, self.src.homicide, self.src.income, self.src.overrides, self.year))
 
     def fact_education(self) -> DataFrame:
-        return star.fact_education(self.src.education, self.year)
+        return self._shared("fact_education", lambda: star.fact_education(self.src.education, self.year))
 
     def fact_gdp(self, years: Iterable[int] = YEARS) -> DataFrame:
-        return star.fact_gdp(self.src.spending, years)
+        years = tuple(years)
+
+        def build() -> DataFrame:
+            return star.fact_gdp(self.src.spending, years)
+
+        return self._shared("fact_gdp", build) if years == YEARS else build()
 
     def fact_homicide(self) -> DataFrame:
-        return star.fact_homicide(self.src.homicide)
+        return self._shared("fact_homicide", lambda: star.fact_homicide(self.src.homicide))
 
     def star_tables(self) -> dict[str, DataFrame]:
         return {
@@ -54,8 +77,8 @@ class Study:
         }
 
     def datamart(self) -> DataFrame:
-        return star.datamart(self.fact_education(), self.dim_country(),
-                             self.fact_gdp([self.year]), self.fact_homicide(), self.year)
+        return self._shared("datamart", lambda: star.datamart(
+            self.fact_education(), self.dim_country(), self.fact_gdp([self.year]), self.fact_homicide(), self.year))
 
     # --------------------------------------------------------- analysis frames
     @cached_property
@@ -81,6 +104,6 @@ def study_for(spark: SparkSession, source_dir: str, year: int = star.SNAPSHOT_YE
     with _STUDIES_LOCK:
         found = _STUDIES.get(key)
         if found is None or found.spark is not spark:
-            found = Study(spark, source_dir, year)
+            found = Study(spark, source_dir, year, share=True)
             _STUDIES[key] = found
         return found
