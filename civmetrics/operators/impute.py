@@ -68,15 +68,20 @@ def _nearest_in_block(cols: Sequence[str], k: int):
         r = recv[list(cols)].to_numpy(dtype="float64", na_value=np.nan)
         d = donors[list(cols)].to_numpy(dtype="float64", na_value=np.nan)
         r_has, d_has = ~np.isnan(r), ~np.isnan(d)
-        sumsq = np.zeros((len(r), len(d)))
-        shared = np.zeros((len(r), len(d)))
-        for j in range(p):  # squared differences over the columns both rows have
-            both = r_has[:, j, None] & d_has[None, :, j]
-            diff = r[:, j, None] - d[None, :, j]
-            sumsq += np.where(both, diff * diff, 0.0)
-            shared += both
-        with np.errstate(divide="ignore", invalid="ignore"):
-            dist = np.where(shared > 0, (p * sumsq) / shared, np.inf)
+        r0, d0 = np.where(r_has, r, 0.0), np.where(d_has, d, 0.0)
+        r_one, d_one = r_has.astype("float64"), d_has.astype("float64")
+        shared = r_one @ d_one.T  # columns both rows have (exact small integers)
+        dist = np.zeros((len(r), len(d)))
+        buf = np.empty_like(dist)
+        for j in range(p):  # squared differences, zeroed unless both rows have column j
+            np.subtract(r0[:, j, None], d0[None, :, j], out=buf)
+            np.multiply(buf, buf, out=buf)
+            buf *= r_one[:, j, None]
+            buf *= d_one[None, :, j]
+            dist += buf
+        dist *= p
+        np.divide(dist, shared, out=dist, where=shared > 0)
+        dist[shared == 0] = np.inf
         keys = donors["_dkey"].fillna("").astype(str).to_numpy()
         _, key_rank = np.unique(keys, return_inverse=True)
         out = []
