@@ -107,25 +107,25 @@ class HomicideFactMaintainer:
 
 def maintain_fact_homicide(
     spark: SparkSession,
-    records_dir: str,
-    file_glob: str = "*.parquet",
+    records_path: str,
     warehouse: Warehouse | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Consume every available homicide file under ``records_dir`` and return the fact.
+    """Consume every available homicide file matching ``records_path`` and return the fact.
 
-    Files are read in arrival order; the query runs with an available-now
-    trigger, so it stops once caught up, and a later call resumes from its
-    checkpoint with only the new files.
+    ``records_path`` is a folder or a glob of Parquet files. Files are read in
+    arrival order; the query runs with an available-now trigger, so it stops
+    once caught up, and a later call resumes from its checkpoint with only the
+    new files.
     """
     warehouse = warehouse or Warehouse(spark)
-    suffix = _stream_id(f"{records_dir.rstrip('/')}/{file_glob}")
+    suffix = _stream_id(records_path.rstrip("/"))
     maintainer = HomicideFactMaintainer(warehouse, suffix)
     maintainer.heal()
-    reader = spark.readStream.schema(HOMICIDE_RECORDS).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(HOMICIDE_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(records_dir)
+    stream = reader.parquet(records_path)
     query = (
         stream.writeStream.foreachBatch(maintainer)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{suffix}/checkpoint")
@@ -145,5 +145,9 @@ def maintain_fact_homicide(
 
 
 def fact_homicide_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The conviction fact maintained from ``homicide_records`` read as a stream."""
-    return maintain_fact_homicide(spark, source_dir, "homicide_records.parquet")
+    """The conviction fact maintained from ``homicide_records`` read as a stream.
+
+    The glob matches the table whether it is one Parquet file or a folder of
+    part files.
+    """
+    return maintain_fact_homicide(spark, f"{source_dir.rstrip('/')}/homicide_records{{.parquet}}")

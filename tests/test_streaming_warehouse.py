@@ -52,14 +52,14 @@ def test_stream_pairs_late_rows_and_restarts_without_repeats(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     wh = fresh_warehouse(spark)
     _write_parts(folder, [rates, counts[:half]])
-    first = maintain_fact_homicide(spark, folder, "*.parquet", wh, max_files_per_trigger=1)
+    first = maintain_fact_homicide(spark, folder, wh, max_files_per_trigger=1)
     assert first.count() > 0
     _write_parts(folder, [counts[half:]])
-    final = maintain_fact_homicide(spark, folder, "*.parquet", wh, max_files_per_trigger=1)
+    final = maintain_fact_homicide(spark, folder, wh, max_files_per_trigger=1)
     expected = star.fact_homicide(records)
     assert sorted(final.collect()) == sorted(expected.collect())
     # A restart with nothing new neither loses nor repeats rows.
-    again = maintain_fact_homicide(spark, folder, "*.parquet", Warehouse(spark, wh.root))
+    again = maintain_fact_homicide(spark, folder, Warehouse(spark, wh.root))
     assert sorted(again.collect()) == sorted(expected.collect())
 
 
@@ -96,3 +96,13 @@ def spark_sql_free(spark, src):
             return self._df.toPandas()
 
     return Rel(Study(spark, src).datamart())
+
+
+def test_stream_reads_a_folder_of_part_files(spark):
+    from civmetrics.streaming.homicide_stream import fact_homicide_stream
+    records = read_source(spark, sample_dir("sf0.001"), "homicide_records")
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records.repartition(3).write.parquet(f"{src}/homicide_records.parquet")
+    got = fact_homicide_stream(spark, src)
+    want = star.fact_homicide(records)
+    assert sorted(got.collect()) == sorted(want.collect())
