@@ -75,6 +75,14 @@ def is_unreadable_number(c: ColumnLike) -> Column:
     return _col(c).isNotNull() & parse_decimal_text(c).isNull()
 
 
+def whole_number(c: ColumnLike) -> Column:
+    """Nearest whole number as a long (halves away from zero); NULL stays NULL.
+
+    Revised counts can carry fractions; they are rounded, not truncated.
+    """
+    return F.round(_col(c).cast("double"), 0).cast("long")
+
+
 def nan_to_null(c: ColumnLike) -> Column:
     col = _col(c)
     return F.when(~F.isnan(col), col)

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civmetrics.functions.columns import composite_key, income_status, parse_decimal_text, row_mean
+from civmetrics.functions.columns import composite_key, income_status, parse_decimal_text, row_mean, whole_number
 from civmetrics.operators.reshape import filter_equals, melt_years, pair_measures
 from civmetrics.sources.schemas import YEARS, year_column
 
@@ -117,7 +117,7 @@ def fact_homicide(homicide: DataFrame) -> DataFrame:
     return paired.select(
         "country",
         "year",
-        F.col("_count").cast("long").alias("number_convicted_for_intentional_homicide"),
+        whole_number(F.col("_count")).alias("number_convicted_for_intentional_homicide"),
         F.col("_rate").alias("rate_per_100k_population"),
         composite_key(F.col("country"), F.col("year")).alias("country_year"),
     )
@@ -201,7 +201,7 @@ fact_gdp AS (
   )
 ),
 fact_homicide AS (
-  SELECT c.country, c.year, CAST(trunc(c.value) AS BIGINT) AS number_convicted_for_intentional_homicide,
+  SELECT c.country, c.year, CAST(round(c.value) AS BIGINT) AS number_convicted_for_intentional_homicide,
          r.value AS rate_per_100k_population, c.country || '_' || CAST(c.year AS VARCHAR) AS country_year
   FROM conviction_counts c
   LEFT JOIN conviction_rates r

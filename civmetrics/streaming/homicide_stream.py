@@ -21,7 +21,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civmetrics.functions.columns import composite_key
+from civmetrics.functions.columns import composite_key, whole_number
 from civmetrics.operators.reshape import replicate
 from civmetrics.plans.star import CONVICTED_INDICATOR, COUNT_UNIT, HOMICIDE_KEYS, RATE_UNIT, TOTAL
 from civmetrics.sources.schemas import HOMICIDE_RECORDS
@@ -54,7 +54,7 @@ def fact_from_state(state: DataFrame) -> DataFrame:
     rows = replicate(joined, F.col("_nl") * F.coalesce(F.col("_nr"), F.lit(1)))
     return rows.select(
         "country", "year",
-        F.col("_count").cast("long").alias("number_convicted_for_intentional_homicide"),
+        whole_number(F.col("_count")).alias("number_convicted_for_intentional_homicide"),
         F.col("_rate").alias("rate_per_100k_population"),
         composite_key(F.col("country"), F.col("year")).alias("country_year"),
         "region", "subregion",
