@@ -17,6 +17,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -136,14 +137,20 @@ class Warehouse:
 
     def _replace_all(self, tables: dict[str, DataFrame], tag: str | None) -> dict[str, int]:
         self._published.clear()  # another writer of this application may have published since
-        entries, counts = [], {}
-        for name, df in tables.items():
-            slot = "b" if self._current_slot(name) == "a" else "a"
+        slots = {name: "b" if self._current_slot(name) == "a" else "a" for name in tables}
+
+        def write(name: str) -> int:
             observed = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-            df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-                self._slot_path(name, slot))
-            counts[name] = int(observed.get["rows"])
-            entries.append((name, slot, counts[name], time.time_ns(), self.run_id, tag))
+            tables[name].observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+                self._slot_path(name, slots[name]))
+            return int(observed.get["rows"])
+
+        # Independent tables are written as concurrent Spark jobs, so a small
+        # table's write does not wait behind a large one's.
+        with ThreadPoolExecutor(max_workers=min(len(tables), 4) or 1) as pool:
+            counts = dict(zip(tables, pool.map(write, tables)))
+        now = time.time_ns()
+        entries = [(name, slots[name], counts[name], now, self.run_id, tag) for name in tables]
         self.spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._manifest_path)
         for name, slot, rows, _ns, _run, _tag in entries:
