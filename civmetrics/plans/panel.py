@@ -146,3 +146,53 @@ FROM (
               FROM fact_gdp WHERE gdp IS NULL)
         GROUP BY country, run))
 WHERE pick = 1""")
+
+
+def income_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transition matrix of income status between consecutive reported years, over 1960-2023.
+
+    Every (from_status, to_status) pair seen from year y - 1 to year y of the
+    same name (both years with an income) is counted, staying in a status
+    included: transitions (name-year pairs) and distinct names.
+    """
+    panel = study_for(spark, source_dir).income_panel().where(F.col("gni").isNotNull()).select(
+        "country", "year", "country_status")
+    prev = panel.select("country", (F.col("year") + 1).alias("year"), F.col("country_status").alias("from_status"))
+    pairs = panel.select("country", "year", F.col("country_status").alias("to_status")).join(
+        prev, ["country", "year"])
+    return pairs.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).cast("long").alias("transitions"),
+        F.count_distinct("country").cast("long").alias("countries"))
+
+
+def region_spending_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region of the country dimension and year: areas reporting spending and their mean.
+
+    Spending names are matched exactly to the dimension; names without a
+    region fall under 'unknown'. A name listed under two regions counts in both.
+    """
+    study = study_for(spark, source_dir)
+    regions = study.dim_country().select("country", F.coalesce("region", F.lit("unknown")).alias("region")).distinct()
+    gdp = study.fact_gdp().where(F.col("gdp").isNotNull()).select("country", "year", "gdp")
+    joined = gdp.join(regions, "country", "left").withColumn("region", F.coalesce("region", F.lit("unknown")))
+    return joined.groupBy("region", "year").agg(
+        F.count_distinct("country").cast("long").alias("areas"),
+        F.count(F.lit(1)).cast("long").alias("value_count"),
+        F.avg("gdp").alias("mean_gdp"),
+    )
+
+
+INCOME_STATUS_TRANSITIONS_SQL = with_star("""
+SELECT prev.country_status AS from_status, cur.country_status AS to_status, CAST(count(*) AS BIGINT) AS transitions,
+       CAST(count(DISTINCT cur.country) AS BIGINT) AS countries
+FROM (SELECT * FROM income_status_panel WHERE gni IS NOT NULL) cur
+JOIN (SELECT * FROM income_status_panel WHERE gni IS NOT NULL) prev
+  ON cur.country = prev.country AND cur.year = prev.year + 1
+GROUP BY prev.country_status, cur.country_status""")
+
+REGION_SPENDING_TREND_SQL = with_star("""
+SELECT COALESCE(r.region, 'unknown') AS region, g.year, CAST(count(DISTINCT g.country) AS BIGINT) AS areas,
+       CAST(count(*) AS BIGINT) AS value_count, avg(g.gdp) AS mean_gdp
+FROM (SELECT country, year, gdp FROM fact_gdp WHERE gdp IS NOT NULL) g
+LEFT JOIN (SELECT DISTINCT country, COALESCE(region, 'unknown') AS region FROM dim_country) r ON g.country = r.country
+GROUP BY COALESCE(r.region, 'unknown'), g.year""")
