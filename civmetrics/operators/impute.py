@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from civmetrics.operators.materialize import materialize
 from civmetrics.operators.ranking import exact_quantiles
+from civmetrics.operators.reshape import replicate
 
 
 def fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -229,4 +230,4 @@ def knn_impute(
         if c in cols else F.col(c)
         for c in original
     ], "_mult")
-    return filled.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mult").cast("int")))).select(*original)
+    return replicate(filled, "_mult").select(*original)

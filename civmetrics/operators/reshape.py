@@ -60,10 +60,27 @@ def snapshot(df: DataFrame, year: int, year_col: str = "year") -> DataFrame:
     return df.where(F.col(year_col) == F.lit(year))
 
 
-def replicate(df: DataFrame, times: Column | str) -> DataFrame:
-    """Repeat each row ``times`` times (a positive integer column)."""
-    n = F.col(times) if isinstance(times, str) else times
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), n.cast("int")))).drop("_copy")
+def replicate(df: DataFrame, times: Column | str, chunk: int = 100_000) -> DataFrame:
+    """Repeat each row ``times`` times (a non-negative integer column).
+
+    Rows repeated at most ``chunk`` times are expanded where they are. A row
+    with a larger count (a hot group of copies) is first cut into chunks that
+    are hash-spread over the shuffle partitions, so its copies are generated by
+    many tasks instead of one.
+    """
+    n = (F.col(times) if isinstance(times, str) else times).cast("long")
+    tagged = df.withColumn("_times", n)
+    small = tagged.where((F.col("_times") > 0) & (F.col("_times") <= chunk))
+    large = tagged.where(F.col("_times") > chunk)
+    pieces = large.withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_times") / chunk) - 1))
+    ).withColumn(
+        "_times", F.least(F.lit(chunk).cast("long"), F.col("_times") - F.col("_piece") * chunk)
+    )
+    pieces = pieces.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_piece"))).drop("_piece")
+    both = small.unionByName(pieces)
+    return both.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).drop(
+        "_copy", "_times")
 
 
 def pair_measures(

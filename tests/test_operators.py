@@ -137,3 +137,12 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     assert [(r["name"], r["v"]) for r in got] == [(r["name"], r["v"]) for r in want]
     assert [r["note"] for r in got if r["name"] == "World, total"] == ['say "hi"']
     assert [r["note"] for r in got if r["name"] == "  padded  "] == ["line\nbreak"]
+
+
+def test_replicate_spreads_large_counts(spark):
+    from civmetrics.operators.reshape import replicate
+    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 25)], "k string, n int")
+    out = replicate(df, "n", chunk=4)
+    got = {r["k"]: r["cnt"] for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("cnt")).collect()}
+    assert got == {"a": 3, "c": 25}
+    assert out.columns == ["k", "n"]
