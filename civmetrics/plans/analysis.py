@@ -1,9 +1,12 @@
-"""The 2021 analysis frame and the reports that read it.
+"""The 2021 analysis frame and its cohorts.
 
 The frame joins the star tables on a cleaned name key (lower-cased, outer
-white space removed), parses and rounds spending and fills gaps either with
-zeros or from the nearest rows. Labels missing after the joins become
-``unknown`` (``none`` for the code).
+white space removed), so case and padding variants of a name meet; repeated
+matches multiply rows. Spending is rounded to two decimals (halves to even)
+and gaps are filled either with zeros or from the nearest rows. Labels
+missing after the joins become ``unknown`` (``none`` for the code). The
+cohorts used by the reports drop rows whose spending or completion is
+recorded as 0 (the sources' "not reported"), letting missing values pass.
 """
 
 from __future__ import annotations
