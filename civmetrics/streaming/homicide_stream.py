@@ -93,13 +93,18 @@ class HomicideFactMaintainer:
             self.heal()
             return
         incoming = measures(batch).groupBy(*_STATE_COLS).agg(F.count(F.lit(1)).alias("copies"))
+        touched = incoming.select(*HOMICIDE_KEYS).distinct()
         if self.warehouse.exists(self.state_name):
             previous = self.warehouse.table(self.state_name)
-            state = previous.unionByName(incoming).groupBy(*_STATE_COLS).agg(
-                F.sum("copies").cast("long").alias("copies"))
+            # Only the keys this batch touched are re-aggregated; the rest of
+            # the state is carried over row for row (the batch's keys are few,
+            # so adaptive execution broadcasts them instead of shuffling the state).
+            kept = previous.join(touched, list(HOMICIDE_KEYS), "left_anti")
+            merged = previous.join(touched, list(HOMICIDE_KEYS), "left_semi").unionByName(incoming).groupBy(
+                *_STATE_COLS).agg(F.sum("copies").cast("long").alias("copies"))
+            state = kept.unionByName(merged)
         else:
             state = incoming.withColumn("copies", F.col("copies").cast("long"))
-        touched = incoming.select(*HOMICIDE_KEYS).distinct()
         self.warehouse.replace(self.state_name, state, tag=str(batch_id))
         state = self.warehouse.table(self.state_name)
         self._refresh_fact(state, touched, str(batch_id))
