@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from civmetrics.plans.star import with_star
 from civmetrics.plans.study import Study, study_for
+from civmetrics.sources.files import read_csv
 from civmetrics.sources.schemas import RAW_SCHEMAS
 from civmetrics.sources.tables import SourceTables, read_source
 from civmetrics.sources.warehouse import Warehouse
@@ -39,6 +40,32 @@ def stage_sources(spark: SparkSession, source_dir: str, warehouse: Warehouse) ->
     return spark.createDataFrame(out, _STAGE_SCHEMA)
 
 
+def stage_csv_sources(
+    spark: SparkSession,
+    sources: dict[str, tuple[str, str]],
+    warehouse: Warehouse | None = None,
+    multiline: bool = False,
+    null_value: str = "",
+) -> DataFrame:
+    """Land raw CSV exports (name -> (path, separator)) as staged Parquet tables.
+
+    Each file is read with the declared schema of its input (columns by
+    position, header line skipped), so exports whose headers are spelled
+    differently ("Countries and areas", "Unit of measurement") land under the
+    staged column names. ``multiline`` is only needed for quoted values with
+    line breaks; such files are read by one task each.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    frames = {
+        staged_name(name): read_csv(spark, path, schema=RAW_SCHEMAS[name], sep=sep, multiline=multiline,
+                                    null_value=null_value)
+        for name, (path, sep) in sources.items()
+    }
+    counts = warehouse.replace_all(frames)
+    out = [(n, len(RAW_SCHEMAS[n].fields), counts[staged_name(n)]) for n in sources]
+    return spark.createDataFrame(out, _STAGE_SCHEMA)
+
+
 def stage_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the raw sources; one row per source with column and row counts."""
     return stage_sources(spark, source_dir, Warehouse(spark))

@@ -21,14 +21,20 @@ def read_csv(
     sep: str = ",",
     multiline: bool = False,
     encoding: str = "UTF-8",
+    null_value: str = "",
 ) -> DataFrame:
     """Read headed CSV from a file, a directory of part files or a glob.
 
     With ``schema`` the columns are typed as declared and no inference pass
     runs; without it types are inferred, which costs one extra scan.
+    ``null_value`` is the text standing for NULL; with the default (empty)
+    an empty text cannot be told from NULL, so files written by
+    :func:`write_csv` for a later read back should use a marker such as ``\\N``.
     """
     reader = (
         spark.read.options(**_DIALECT)
+        .option("nullValue", null_value)
+        .option("emptyValue", "")
         .option("sep", sep)
         .option("multiLine", str(bool(multiline)).lower())
         .option("encoding", encoding)
@@ -42,16 +48,19 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",", null_value: str = "") -> None:
     """Replace the directory ``path`` with headed CSV part files.
 
     ``single_file`` funnels all rows through one task; use it only for small
-    exports that a person opens by hand.
+    exports that a person opens by hand. Empty texts are written as ``""``
+    and NULLs as ``null_value``.
     """
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
         .options(**_DIALECT)
+        .option("nullValue", null_value)
+        .option("emptyValue", '""')
         .option("sep", sep)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -106,3 +106,21 @@ def test_stream_reads_a_folder_of_part_files(spark):
     got = fact_homicide_stream(spark, src)
     want = star.fact_homicide(records)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_csv_exports_stage_like_the_parquet_inputs(spark):
+    from civmetrics.plans.loading import STAGED_SOURCES, stage_csv_sources, staged_name
+    from civmetrics.sources.files import write_csv
+    src = sample_dir("odd")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    seps = {"education_spending": ";"}
+    for name in STAGED_SOURCES:
+        write_csv(read_source(spark, src, name), f"{folder}/{name}", sep=seps.get(name, ","), null_value="\\N")
+    wh = fresh_warehouse(spark)
+    counts = stage_csv_sources(spark, {n: (f"{folder}/{n}", seps.get(n, ",")) for n in STAGED_SOURCES}, wh,
+                               null_value="\\N")
+    for row in counts.collect():
+        original = read_source(spark, src, row["source_table"])
+        staged = wh.table(staged_name(row["source_table"]))
+        assert row["staged_rows"] == original.count()
+        assert staged.exceptAll(original).count() == 0 and original.exceptAll(staged).count() == 0
