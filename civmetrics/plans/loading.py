@@ -8,12 +8,14 @@ so a rerun or a restart after a stop leaves the result of one clean run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civmetrics.plans.star import with_star
 from civmetrics.plans.study import Study, study_for
 from civmetrics.sources.files import read_csv
+from civmetrics.sources.jdbc import write_jdbc
 from civmetrics.sources.schemas import RAW_SCHEMAS
 from civmetrics.sources.tables import SourceTables, read_source
 from civmetrics.sources.warehouse import Warehouse
@@ -123,6 +125,33 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, _COUNT_SCHEMA)
 
 
+def load_to_database(
+    spark: SparkSession,
+    source_dir: str,
+    url: str,
+    properties: dict[str, str] | None = None,
+    truncate: bool = True,
+    with_mart: bool = True,
+) -> DataFrame:
+    """Copy the star tables (and the mart) to a relational database over JDBC.
+
+    Keys are checked in Spark beforehand (see ``checks.star_primary_keys``);
+    ``truncate`` keeps the database's own table definitions and constraints.
+    Row counts are observed while writing. The caller supplies the URL and
+    credentials; nothing here holds a host or login.
+    """
+    study = study_for(spark, source_dir)
+    tables = study.star_tables()
+    if with_mart:
+        tables["datamart"] = study.datamart()
+    counts = []
+    for name, df in tables.items():
+        observed = Observation(f"jdbc_rows_{name}")
+        write_jdbc(df.observe(observed, F.count(F.lit(1)).alias("rows")), url, name, properties, truncate)
+        counts.append((name, int(observed.get["rows"])))
+    return spark.createDataFrame(counts, _COUNT_SCHEMA)
+
+
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage, build and load the star tables, then the mart, as one rerunnable job.
 
