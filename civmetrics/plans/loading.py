@@ -8,6 +8,8 @@ so a rerun or a restart after a stop leaves the result of one clean run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,7 +148,7 @@ def load_to_database(
         tables["datamart"] = study.datamart()
     counts = []
     for name, df in tables.items():
-        observed = Observation(f"jdbc_rows_{name}")
+        observed = Observation(f"jdbc_rows_{name}_{uuid.uuid4().hex[:8]}")
         write_jdbc(df.observe(observed, F.count(F.lit(1)).alias("rows")), url, name, properties, truncate)
         counts.append((name, int(observed.get["rows"])))
     return spark.createDataFrame(counts, _COUNT_SCHEMA)
