@@ -17,3 +17,13 @@ def test_zero_frame_matches_sql(spark, folder):
 def test_knn_frame_matches_brute_force_sql(spark, folder):
     src = sample_dir(folder)
     assert_same_rows(reports.analysis_frame_knn(spark, src), duck_for(src).sql(analysis.ANALYSIS_FRAME_KNN_SQL))
+
+
+def test_knn_answer_does_not_depend_on_block_size(spark):
+    from civmetrics.operators.impute import knn_impute
+    from civmetrics.plans.study import Study
+    merged = analysis.merged_snapshot(Study(spark, sample_dir("odd")))
+    small = knn_impute(merged, analysis.KNN_MEASURES, block_rows=150)
+    whole = knn_impute(merged, analysis.KNN_MEASURES, block_rows=100_000)
+    assert small.count() == whole.count()
+    assert small.exceptAll(whole).count() == 0 and whole.exceptAll(small).count() == 0
