@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from civmetrics.operators.materialize import materialize
 from civmetrics.operators.ranking import exact_quantiles
-from civmetrics.operators.reshape import replicate
+from civmetrics.operators.reshape import replicate, with_scalars
 
 
 def fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -30,15 +30,15 @@ def fill_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill each NULL of ``cols`` with the exact median of that column.
 
     The medians come from the distributed exact-quantile operator (no column
-    is gathered in one task); the one-row result is joined back by broadcast.
+    is gathered in one task); the one-row result is attached as a scalar.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols
     ])).alias("cell")).select("cell.*").where(F.col("value").isNotNull())
     med = exact_quantiles(long, ["column_name"], "value", {"median": 0.5})
     wide = med.groupBy().pivot("column_name", list(cols)).agg(F.first("median"))
-    wide = wide.select(*[F.col(c).alias(f"_median_{c}") for c in cols]).withColumn("_one", F.lit(1))
-    out = df.withColumn("_one", F.lit(1)).join(F.broadcast(wide), "_one", "left").drop("_one")
+    wide = wide.select(*[F.col(c).alias(f"_median_{c}") for c in cols])
+    out = with_scalars(df, wide)
     return out.select(*[
         F.coalesce(F.col(c).cast("double"), F.col(f"_median_{c}")).alias(c) if c in cols else F.col(c)
         for c in df.columns
@@ -219,12 +219,8 @@ def knn_impute(
     means = distinct.agg(*[
         (F.sum(F.col(c) * F.col("_mult")) / F.sum(F.when(F.col(c).isNotNull(), F.col("_mult")))).alias(f"_mean_{j}")
         for j, c in enumerate(cols)
-    ]).withColumn("_one", F.lit(1))
-    filled = (
-        distinct.join(wide, ["_rid", "_rid2"], "left")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(means), "_one", "left")
-    )
+    ])
+    filled = with_scalars(distinct.join(wide, ["_rid", "_rid2"], "left"), means)
     filled = filled.select(*[
         F.coalesce(F.col(c), F.col(f"_fill_{cols.index(c)}"), F.col(f"_mean_{cols.index(c)}")).alias(c)
         if c in cols else F.col(c)

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civmetrics.operators.reshape import with_scalars
+
 RESULT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("check_name", T.StringType()),
@@ -101,7 +103,7 @@ def validate_table(table: str, df: DataFrame, rules: Sequence[Rule]) -> DataFram
                 df.where(F.col(rule.column).isNotNull()).groupBy(rule.column).agg(F.count(F.lit(1)).alias("_c"))
                 .agg(F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0)).alias(f"_bad{i}"))
             )
-            wide = wide.withColumn("_one", F.lit(1)).join(repeated.withColumn("_one", F.lit(1)), "_one").drop("_one")
+            wide = with_scalars(wide, repeated)
     results: list[Column] = []
     for i, rule in enumerate(rules):
         if rule.kind == "exists" or rule.column not in present:

@@ -48,6 +48,19 @@ def melt_years(
     return long.select(*ids, F.col("year").cast("int").alias("year"), value_name)
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add every column of a one-row aggregate to each row of ``df``.
+
+    The aggregate becomes one scalar subquery (computed once, its value
+    inlined into the projection), so no join of any kind is planned; with no
+    row the added columns are NULL.
+    """
+    names = one_row.columns
+    packed = one_row.select(F.struct(*names).alias("_scalars")).scalar()
+    return df.withColumn("_scalars", packed).select(
+        *df.columns, *[F.col("_scalars").getField(n).alias(n) for n in names])
+
+
 def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
     """Keep rows where every listed column equals its value."""
     cond = F.lit(True)

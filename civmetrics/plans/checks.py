@@ -18,6 +18,7 @@ from civmetrics.operators.quality import (
     unique,
     validate,
 )
+from civmetrics.operators.reshape import with_scalars
 from civmetrics.plans.star import with_star
 from civmetrics.plans.study import study_for
 from civmetrics.sources.schemas import EDUCATION_MEASURES, YEARS, year_column
@@ -162,7 +163,7 @@ def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
         rep = df.groupBy(first).agg(F.count(F.lit(1)).alias("_c")).agg(
             F.coalesce(F.sum(F.when(F.col("_c") >= 2, F.col("_c"))), F.lit(0)).cast("long")
             .alias("repeated_first_column"))
-        parts.append(dup.withColumn("_one", F.lit(1)).join(rep.withColumn("_one", F.lit(1)), "_one").select(
+        parts.append(with_scalars(dup, rep).select(
             F.lit(table).alias("table_name"), "row_count", "distinct_rows", "duplicate_rows",
             "repeated_first_column"))
     return _union(parts)

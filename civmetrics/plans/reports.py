@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from civmetrics.functions.columns import HIGH_INCOME, LOW_INCOME, MIDDLE_INCOME, cut, normalize_key
 from civmetrics.operators.impute import fill_median
 from civmetrics.operators.profiling import box_stats, describe, histogram
-from civmetrics.operators.reshape import bottom_k, extremes, ordered_rank, top_k
+from civmetrics.operators.reshape import bottom_k, extremes, ordered_rank, top_k, with_scalars
 from civmetrics.plans.analysis import COHORTS, cohort, cohort_condition, with_frame
 from civmetrics.plans.star import with_star
 from civmetrics.plans.study import study_for
@@ -87,8 +87,8 @@ def zero_completion_areas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spending-reporting rows whose completion rate is recorded as zero."""
     rows = cohort(_knn(spark, source_dir), "gdp_nonzero").where(F.col("completion_rate") == 0.0).select(
         "country", "gdp", "dropout_rate", "unemployment_rate", "country_status")
-    total = rows.agg(F.count_distinct("country").alias("zero_countries")).withColumn("_one", F.lit(1))
-    return rows.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    total = rows.agg(F.count_distinct("country").alias("zero_countries"))
+    return with_scalars(rows, total)
 
 
 def area_lookup(spark: SparkSession, source_dir: str, name: str = DEFAULT_LOOKUP_NAME) -> DataFrame:
