@@ -53,8 +53,12 @@ def encoder(definition: str) -> Encode:
     """
     import tiktoken
 
-    library = load_tokenizer(definition)
-    slow = lambda text: library.encode(text, add_special_tokens=False).ids
+    library = []  # seldom needed and large, so loaded at first use
+
+    def slow(text: str) -> list[int]:
+        library[:] = library or [load_tokenizer(definition)]
+        return library[0].encode(text, add_special_tokens=False).ids
+
     parsed = json.loads(definition)
     model, before = parsed["model"], parsed["pre_tokenizer"] or {}
     special = {t["content"]: t["id"] for t in parsed["added_tokens"]}

@@ -72,7 +72,7 @@ def super_min_hash(elements: np.ndarray, bounds: np.ndarray, registers: int = RE
     for step in range(registers):
         order = mixed(elements ^ GOLDEN)
         place = ((order | np.uint64(1)) * np.uint64(step) + (order >> np.uint64(32))) & np.uint64(registers - 1)
-        value = np.uint64(step) << np.uint64(64 - int(bits)) | mixed(elements + np.uint64(step + 1) * GOLDEN) >> bits
+        value = np.uint64(step) << np.uint64(64 - int(bits)) | mixed(elements + np.uint64((step + 1) * int(GOLDEN) % 2**64)) >> bits
         np.minimum.at(out, owner * registers + place.astype(np.int64), value)
         open_sets = out.reshape(sets, registers).max(axis=1) >> np.uint64(64 - int(bits)) > np.uint64(step)
         left = open_sets[owner]

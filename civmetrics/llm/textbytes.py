@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(texts: pa.Array, limit: int = 2_000_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, limit: int = 400_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first, end, data, offsets) for runs of texts of about ``limit`` bytes.
 
     ``data`` holds the UTF-8 bytes of texts first..end-1, text i from
