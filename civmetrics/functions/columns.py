@@ -148,8 +148,8 @@ def verdict(p: ColumnLike, alpha: float = 0.05, below: str = "significant",
 
 
 def format_stat(c: ColumnLike, digits: int = 2) -> Column:
-    """Fixed-point text of a statistic, e.g. r to two decimals, p to four."""
-    return F.format_string(f"%.{digits}f", _col(c))
+    """Fixed-point text of a statistic, e.g. r to two decimals, p to four; NULL stays NULL."""
+    return F.when(_col(c).isNotNull(), F.format_string(f"%.{digits}f", _col(c)))
 
 
 def not_equal_null_safe(c: ColumnLike, value) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civmetrics.plans.star import with_star
-from civmetrics.plans.study import Study, study_for
+from civmetrics.plans.study import Study
 from civmetrics.sources.files import read_csv
 from civmetrics.sources.jdbc import write_jdbc
 from civmetrics.sources.schemas import RAW_SCHEMAS
@@ -85,12 +85,12 @@ def _write_star(study: Study, warehouse: Warehouse, with_mart: bool = False) ->
 
 def build_income_status_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Income per head melted to (name, year) with each year's income status."""
-    return study_for(spark, source_dir).income_panel()
+    return Study(spark, source_dir).income_panel()
 
 
 def _build_and_write(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     warehouse = Warehouse(spark)
-    warehouse.replace(name, getattr(study_for(spark, source_dir), name)())
+    warehouse.replace(name, getattr(Study(spark, source_dir), name)())
     return warehouse.table(name)
 
 
@@ -117,13 +117,13 @@ def build_fact_homicide(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_datamart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return the reporting data mart."""
     warehouse = Warehouse(spark)
-    warehouse.replace("datamart", study_for(spark, source_dir).datamart())
+    warehouse.replace("datamart", Study(spark, source_dir).datamart())
     return warehouse.table("datamart")
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the four star tables, replace them in the warehouse, report row counts."""
-    counts = _write_star(study_for(spark, source_dir), Warehouse(spark))
+    counts = _write_star(Study(spark, source_dir), Warehouse(spark))
     return spark.createDataFrame(counts, _COUNT_SCHEMA)
 
 
@@ -142,7 +142,7 @@ def load_to_database(
     Row counts are observed while writing. The caller supplies the URL and
     credentials; nothing here holds a host or login.
     """
-    study = study_for(spark, source_dir)
+    study = Study(spark, source_dir)
     tables = study.star_tables()
     if with_mart:
         tables["datamart"] = study.datamart()

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from civmetrics.plans import star
-from civmetrics.sources.schemas import YEARS
+from civmetrics.sources.schemas import RAW_SCHEMAS, YEARS
 from civmetrics.sources.tables import SourceTables
 
 
@@ -31,6 +31,7 @@ class Study:
         self.share = share
         self._lock = threading.RLock()
         self._frames: dict[str, DataFrame] = {}
+        self.state: tuple = ()
 
     def _shared(self, key: str, build) -> DataFrame:
         if not self.share:
@@ -98,12 +99,26 @@ _STUDIES: dict[tuple[str, str, int], Study] = {}
 _STUDIES_LOCK = threading.Lock()
 
 
+def source_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Path, size and modification time of every input file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in RAW_SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{name}.parquet")
+        files = path.getFileSystem(conf)
+        if files.exists(path):
+            found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files.listStatus(path)]
+    return tuple(sorted(found))
+
+
 def study_for(spark: SparkSession, source_dir: str, year: int = star.SNAPSHOT_YEAR) -> Study:
-    """The shared study of this Spark application for ``source_dir``."""
+    """The shared study of this Spark application for ``source_dir``; a new one when the input files have changed."""
+    state = source_state(spark, source_dir)
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), year)
     with _STUDIES_LOCK:
         found = _STUDIES.get(key)
-        if found is None or found.spark is not spark:
+        if found is None or found.spark is not spark or found.state != state:
             found = Study(spark, source_dir, year, share=True)
+            found.state = state
             _STUDIES[key] = found
         return found

@@ -1,15 +1,14 @@
 """A folder of Parquet tables that are replaced atomically.
 
-Each table has two slot folders. A replace writes the slot that readers are
-not using, then appends one row to a small append-only manifest naming the new
-slot. Readers always resolve a table through the manifest, so they see either
-the previous complete table or the new complete one, never a half-written
-folder. A write stopped part-way leaves the manifest untouched; running it
-again rewrites the same spare slot and publishes it, so a restart gives the
-result of one clean run. Publishes from one Spark application are serialised
-per warehouse; separate applications must not publish to the same warehouse
-at the same time. A reader that resolved a version keeps working until the
-second publish after it reuses that slot.
+Every replace writes a new version of the table in a folder of its own, then
+adds one manifest entry, also in a folder of its own, that names the version.
+Readers always resolve a table through the manifest, so they see either the
+previous complete table or the new complete one, never a half-written folder.
+A write stopped part-way leaves the manifest untouched, and running it again
+gives the result of one clean run. No two writes share a folder, so several
+applications may publish at once; of the same table, the last entry counts.
+Versions that are no longer current stay readable for frames that use them;
+removing them is left to the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,9 +73,10 @@ class Warehouse:
 
     def _manifest(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest_path)
-        except Exception as exc:  # the manifest does not exist before the first publish
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return (self.spark.read.schema(_MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
+                    .parquet(self._manifest_path))
+        except AnalysisException as exc:  # the manifest does not exist before the first publish
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
 
@@ -97,13 +98,9 @@ class Warehouse:
         manifest = self._manifest()
         if manifest is None:
             return None
-        # The manifest holds one small row per publish of this table; the
-        # latest one wins.
-        rows = manifest.where(F.col("table_name") == name).collect()
-        if not rows:
-            return None
-        latest = max(rows, key=lambda r: (r["published_ns"], r["run_id"]))
-        return latest.asDict()
+        latest = F.max_by(F.struct("slot", "row_count", "tag"), F.struct("published_ns", "run_id"))
+        entry = manifest.where(F.col("table_name") == name).agg(latest.alias("entry")).first()["entry"]
+        return entry.asDict() if entry else None
 
     def _current_slot(self, name: str) -> str | None:
         entry = self._current_entry(name)
@@ -137,11 +134,12 @@ class Warehouse:
 
     def _replace_all(self, tables: dict[str, DataFrame], tag: str | None) -> dict[str, int]:
         self._published.clear()  # another writer of this application may have published since
-        slots = {name: "b" if self._current_slot(name) == "a" else "a" for name in tables}
+        version = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        slots = dict.fromkeys(tables, version)
 
         def write(name: str) -> int:
             observed = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-            tables[name].observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            tables[name].observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(
                 self._slot_path(name, slots[name]))
             return int(observed.get["rows"])
 
@@ -151,8 +149,8 @@ class Warehouse:
             counts = dict(zip(tables, pool.map(write, tables)))
         now = time.time_ns()
         entries = [(name, slots[name], counts[name], now, self.run_id, tag) for name in tables]
-        self.spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._manifest_path)
+        self.spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.parquet(
+            f"{self._manifest_path}/{version}")
         for name, slot, rows, _ns, _run, _tag in entries:
             self._published[name] = {"slot": slot, "row_count": rows, "tag": tag}
         return counts
