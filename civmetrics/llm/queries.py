@@ -81,7 +81,10 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all pages to archives in the shared folder and list the records read back from them."""
     folder = shared_folder(spark, "archives")
-    warc.write_archives(warc.record_plan(_table(spark, source_dir, "pages")), folder)
+    pages = _table(spark, source_dir, "pages")
+    payload = F.col("html").cast("binary")
+    samples = pages.select(payload.alias("payload"), F.sha1(payload).alias("digest"), F.lit(None).alias("refers_to"))
+    warc.write_archives(warc.record_plan(pages), folder, dictionary=warc.train_dictionary(samples))
     return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

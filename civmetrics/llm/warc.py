@@ -67,9 +67,13 @@ def _record(page: int, url: str | None, payload: bytes, digest: str, refers_to:
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", level: int = 3) -> None:
-    """Write the rows of ``record_plan`` as one archive for each partition of ``records``."""
-    dictionary = train_dictionary(records)
+def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", level: int = 3,
+                   dictionary: bytes | None = None) -> None:
+    """Write the rows of ``record_plan`` as one archive for each partition of ``records``.
+
+    A ``dictionary`` trained before saves planning the records twice.
+    """
+    dictionary = train_dictionary(records) if dictionary is None else dictionary
     shared = records.sparkSession.sparkContext.broadcast(dictionary)
 
     def frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
