@@ -42,12 +42,15 @@ def record_plan(pages: DataFrame, least: int = 1000, page_id: str = "page_id", u
 def train_dictionary(records: DataFrame, size: int = 64_000, sample: int = 600, longest: int = 16_000) -> bytes:
     """A Zstandard dictionary from at most ``sample`` payloads of up to ``longest`` bytes, chosen by digest.
 
-    Empty when there are too few payloads to learn from.
+    Equal payloads count once. Digests are chosen first, so that only the chosen
+    payloads travel. Empty when there are too few payloads to learn from.
     """
     import zstandard
 
-    rows = (records.where("refers_to is null and length(payload) > 0").select(F.substring("payload", 1, longest).alias("p"), "digest")
-            .orderBy("digest").limit(sample).collect())
+    useful = records.where("refers_to is null and length(payload) > 0")
+    last = useful.select("digest").distinct().orderBy("digest").limit(sample).agg(F.max("digest")).first()[0]
+    rows = (useful.where(F.col("digest") <= F.lit(last)).select(F.substring("payload", 1, longest).alias("p"), "digest")
+            .dropDuplicates(["digest"]).orderBy("digest").collect())
     try:
         return zstandard.train_dictionary(size, [bytes(r["p"]) for r in rows]).as_bytes()
     except zstandard.ZstdError:
