@@ -150,12 +150,13 @@ def foreign_key_check(table: str, df: DataFrame, col: str, parent: DataFrame, pa
     """Fact rows, rows whose non-NULL key is absent from the parent, and distinct such keys."""
     keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn(
         "_in_parent", F.lit(True))
-    flagged = df.select(col).join(keys, col, "left")
+    # Counted per key first, so a busy key is one row in the join.
+    per_key = df.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
     orphan = F.col(col).isNotNull() & F.col("_in_parent").isNull()
-    agg = flagged.agg(
-        F.count(F.lit(1)).cast("long").alias("fact_rows"),
-        F.count_if(orphan).cast("long").alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col(col))).cast("long").alias("orphan_countries"),
+    agg = per_key.join(keys, col, "left").agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("fact_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_c"))), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.count_if(orphan).cast("long").alias("orphan_countries"),
     )
     return agg.select(F.lit(table).alias("table_name"), "fact_rows", "orphan_rows", "orphan_countries",
                       (F.col("orphan_rows") == 0).alias("success"))

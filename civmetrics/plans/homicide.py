@@ -38,19 +38,16 @@ def homicide_breakdown_profile(spark: SparkSession, source_dir: str) -> DataFram
     per_area = hom.groupBy(*BREAKDOWN, "country").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("year").alias("_first"), F.max("year").alias("_last"),
         F.count_if(F.col("value").isNull()).alias("_nulls"))
-    agg = per_area.groupBy(*BREAKDOWN).agg(
+    busiest = F.min(F.struct((-F.col("_rows")).alias("less"), F.col("country").alias("area")))
+    return per_area.groupBy(*BREAKDOWN).agg(
         F.sum("_rows").cast("long").alias("rows"),
         F.count("country").cast("long").alias("areas"),
         F.min("_first").cast("int").alias("first_year"),
         F.max("_last").cast("int").alias("last_year"),
         F.sum("_nulls").cast("long").alias("null_values"),
-        F.max("_rows").alias("_top_rows"),
+        busiest["area"].alias("top_area"),
+        (-busiest["less"]).cast("long").alias("top_area_rows"),
     )
-    top = per_area.join(agg.select(*BREAKDOWN, "_top_rows"), list(BREAKDOWN)).where(
-        F.col("_rows") == F.col("_top_rows")).groupBy(*BREAKDOWN).agg(F.min("country").alias("top_area"))
-    return agg.join(top, list(BREAKDOWN), "left").select(
-        *BREAKDOWN, "rows", "areas", "first_year", "last_year", "null_values", "top_area",
-        F.col("_top_rows").cast("long").alias("top_area_rows"))
 
 
 def approx_reporting_areas(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ so a rerun or a restart after a stop leaves the result of one clean run.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from pyspark.sql import types as T
 
 from civmetrics.plans.star import with_star
 from civmetrics.plans.study import Study
+from civmetrics.sources.catalog import point_table, scan_table
 from civmetrics.sources.files import read_csv
 from civmetrics.sources.jdbc import write_jdbc
-from civmetrics.sources.schemas import RAW_SCHEMAS
+from civmetrics.sources.schemas import CURATED_SCHEMAS, RAW_SCHEMAS
 from civmetrics.sources.tables import SourceTables, read_source
 from civmetrics.sources.warehouse import Warehouse
 
@@ -127,6 +129,24 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, _COUNT_SCHEMA)
 
 
+def publish_named_tables(spark: SparkSession, source_dir: str, database: str = "default") -> DataFrame:
+    """Publish the star tables and the mart as typed tables of ``database``; describe them as read back by name.
+
+    Returns type, rows and non-NULL values of every column.
+    """
+    warehouse = Warehouse(spark)
+    _write_star(Study(spark, source_dir), warehouse, with_mart=True)
+    described = []
+    for name, schema in CURATED_SCHEMAS.items():
+        point_table(spark, f"{database}.{name}", schema, warehouse.location(name))
+        rows = scan_table(spark, f"{database}.{name}")
+        counts = rows.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(c).alias(c) for c in rows.columns])
+        described.append(counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"), F.col("row_count"),
+                     F.col(c).alias("non_null_count")) for c, kind in rows.dtypes]))))
+    return reduce(DataFrame.unionByName, described)
+
+
 def load_to_database(
     spark: SparkSession,
     source_dir: str,

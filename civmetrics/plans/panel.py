@@ -6,18 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from civmetrics.functions.columns import income_status, parse_decimal_text
 from civmetrics.plans.star import with_star
 from civmetrics.plans.study import study_for
+from civmetrics.sources.schemas import YEARS, year_column
+from civmetrics.sources.tables import SourceTables
 
 #: Rank error allowed for the approximate quartiles: 1/accuracy of the sketch.
 QUANTILE_ACCURACY = 10000
 
 
+def _income_rows(sources: SourceTables) -> DataFrame:
+    """Income rows, one column per year, with a flag for names whose status is set by hand."""
+    flags = sources.overrides.select(F.col("country").alias("country_name")).distinct().withColumn("_override", F.lit(True))
+    return sources.income.join(flags, "country_name", "left").withColumn(
+        "_override", F.coalesce("_override", F.lit(False)))
+
+
 def _spending_with_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    study = study_for(spark, source_dir)
-    gdp = study.fact_gdp().where(F.col("gdp").isNotNull()).select("country", "year", "gdp")
-    panel = study.income_panel().select("country", "year", "gni", "country_status")
-    return gdp.join(panel, ["country", "year"], "left")
+    """Reported spending with the name's income and status of the year; wide rows are joined, then melted once."""
+    sources = SourceTables(spark, source_dir)
+    names = {y: year_column(y) for y in YEARS}
+    income = _income_rows(sources).select("country_name", "_override", F.array(*names.values()).alias("_gni"))
+    spending = sources.spending.select("country_name", F.array(*names.values()).alias("_raw"))
+    rows = spending.join(income, "country_name", "left").select(
+        "country_name", "_override", "_gni", F.posexplode("_raw").alias("_at", "_text"))
+    gni = F.get("_gni", "_at")
+    return rows.select(
+        F.col("country_name").alias("country"), (F.col("_at") + YEARS[0]).alias("year"),
+        parse_decimal_text("_text").alias("gdp"), gni.alias("gni"),
+        F.when(F.col("_override").isNotNull(), income_status(gni, "_override")).alias("country_status"),
+    ).where(F.col("gdp").isNotNull())
+
+
+def _status_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status of each name in every pair of neighbouring years that both carry an income, read off the wide row."""
+    steps = F.array(*[
+        F.struct(F.lit(y).alias("year"), F.col(year_column(y - 1)).alias("before"), F.col(year_column(y)).alias("now"))
+        for y in YEARS[1:]])
+    rows = _income_rows(SourceTables(spark, source_dir)).select(
+        F.col("country_name").alias("country"), "_override", F.inline(steps))
+    return rows.where("before is not null and now is not null").select(
+        "country", "year", income_status("before", "_override").alias("from_status"),
+        income_status("now", "_override").alias("to_status"))
 
 
 def spending_by_status_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,19 +69,9 @@ def status_counts_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_changes_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Countries whose income status changed from year y - 1 to y, by old and new status.
-
-    Each reported year is paired with the previous calendar year by an
-    equi-join on (country, year - 1), so no per-country ordering window is
-    needed and gaps longer than a year are never compared.
-    """
-    panel = study_for(spark, source_dir).income_panel().where(F.col("gni").isNotNull()).select(
-        "country", "year", "country_status")
-    prev = panel.select("country", (F.col("year") + 1).alias("year"), F.col("country_status").alias("from_status"))
-    pairs = panel.select("country", "year", F.col("country_status").alias("to_status")).join(
-        prev, ["country", "year"])
-    return pairs.where(F.col("from_status") != F.col("to_status")).groupBy("year", "from_status", "to_status").agg(
-        F.count_distinct("country").cast("long").alias("changes"))
+    """Countries whose income status changed from year y - 1 to y, by old and new status."""
+    return _status_steps(spark, source_dir).where("from_status != to_status").groupBy(
+        "year", "from_status", "to_status").agg(F.count_distinct("country").cast("long").alias("changes"))
 
 
 def spending_income_correlation_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,12 +176,7 @@ def income_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame
     same name (both years with an income) is counted, staying in a status
     included: transitions (name-year pairs) and distinct names.
     """
-    panel = study_for(spark, source_dir).income_panel().where(F.col("gni").isNotNull()).select(
-        "country", "year", "country_status")
-    prev = panel.select("country", (F.col("year") + 1).alias("year"), F.col("country_status").alias("from_status"))
-    pairs = panel.select("country", "year", F.col("country_status").alias("to_status")).join(
-        prev, ["country", "year"])
-    return pairs.groupBy("from_status", "to_status").agg(
+    return _status_steps(spark, source_dir).groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).cast("long").alias("transitions"),
         F.count_distinct("country").cast("long").alias("countries"))
 

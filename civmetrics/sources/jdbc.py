@@ -28,22 +28,30 @@ def write_jdbc(
     )
 
 
+def jdbc_source(table: str | None, query: str | None) -> str:
+    """What the database is asked for: a table by name, or a query as an aliased subquery."""
+    if (table is None) == (query is None):
+        raise ValueError("give either a table or a query")
+    return table if query is None else f"({query.strip().rstrip(';')}) AS q"
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
-    query: str,
+    table: str | None = None,
+    query: str | None = None,
     properties: dict[str, str] | None = None,
     column: str | None = None,
     lower_bound: int | None = None,
     upper_bound: int | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Read a table name or a SQL query (run as an aliased subquery).
+    """Read either a table or the result of a SQL query.
 
     Give ``column`` with bounds and ``num_partitions`` to read in parallel
     ranges instead of one task.
     """
-    source = query if not query.lstrip().lower().startswith("select") else f"({query}) AS q"
+    source = jdbc_source(table, query)
     props = dict(properties or {})
     if column is not None:
         return spark.read.jdbc(

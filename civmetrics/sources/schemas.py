@@ -72,6 +72,16 @@ HOMICIDE_RECORDS = T.StructType([
     T.StructField("source", T.StringType()),
 ])
 
+EDUCATION_HISTORY = T.StructType([
+    T.StructField("country_name", T.StringType()),
+    T.StructField("country_code", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("completion_rate_upper_secondary_male", T.IntegerType()),
+    T.StructField("completion_rate_upper_secondary_female", T.IntegerType()),
+    T.StructField("oosr_upper_secondary_age_male", T.IntegerType()),
+    T.StructField("oosr_upper_secondary_age_female", T.IntegerType()),
+])
+
 STATUS_OVERRIDES = T.StructType([
     T.StructField("country", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -82,6 +92,7 @@ RAW_SCHEMAS = {
     "income_per_head": INCOME_PER_HEAD,
     "education_spending": EDUCATION_SPENDING,
     "homicide_records": HOMICIDE_RECORDS,
+    "education_history": EDUCATION_HISTORY,
     "status_overrides": STATUS_OVERRIDES,
 }
 

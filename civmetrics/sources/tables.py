@@ -1,4 +1,4 @@
-"""Access to the five raw input tables of a source folder.
+"""Access to the raw input tables of a source folder.
 
 A source folder holds one Parquet table per input, named after the input
 (``education_indicators.parquet`` and so on). Every read uses the declared
@@ -57,6 +57,10 @@ class SourceTables:
     def homicide(self) -> DataFrame:
         return self.read("homicide_records")
 
+    @cached_property
+    def history(self) -> DataFrame:
+        return self.read("education_history")
+
     @cached_property
     def overrides(self) -> DataFrame:
         return self.read("status_overrides")

@@ -155,12 +155,16 @@ class Warehouse:
             self._published[name] = {"slot": slot, "row_count": rows, "tag": tag}
         return counts
 
-    def table(self, name: str) -> DataFrame:
-        """Read the last published version of table ``name``."""
+    def location(self, name: str) -> str:
+        """Folder of the last published version of table ``name``."""
         slot = self._current_slot(name)
         if slot is None:
             raise KeyError(f"table {name!r} has not been published under {self.root}")
-        return self.spark.read.parquet(self._slot_path(name, slot))
+        return self._slot_path(name, slot)
+
+    def table(self, name: str) -> DataFrame:
+        """Read the last published version of table ``name``."""
+        return self.spark.read.parquet(self.location(name))
 
     def register_views(self) -> list[str]:
         """Expose every published table as a temporary view of the same name."""

@@ -17,7 +17,7 @@ if str(REPO) not in sys.path:
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (str(REPO), os.environ.get("PYTHONPATH", "")) if p)
 
 RAW_TABLES = ("education_indicators", "income_per_head", "education_spending", "homicide_records",
-              "status_overrides")
+              "status_overrides", "education_history")
 
 
 def data_root() -> Path:
