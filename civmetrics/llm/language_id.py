@@ -121,8 +121,10 @@ def training_sample(docs: DataFrame, label: str = "lang", text: str = "text", do
         return [], []
     weight = F.create_map(*[F.lit(x) for r in counts for x in (r[0], float(r[1]))])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("train"), doc_id), 11) * F.try_element_at(weight, F.col(label))
-    rows = (labelled.select(F.substring(text, 1, characters).alias("text"), F.col(label).alias("label"), draw.alias("draw"))
-            .where("draw is not null").orderBy("draw").limit(documents).collect())
+    drawn = labelled.select(F.substring(text, 1, characters).alias("text"), F.col(label).alias("label"), draw.alias("draw"))
+    # The draw alone is sorted first, so that only the texts it picks reach the driver.
+    last = drawn.select("draw").where("draw is not null").orderBy("draw").limit(documents).agg(F.max("draw")).first()[0]
+    rows = drawn.where(F.col("draw") <= F.lit(last)).orderBy("draw").limit(documents).collect()
     return [r["text"] for r in rows], [r["label"] for r in rows]
 
 
