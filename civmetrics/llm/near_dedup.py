@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,6 +181,100 @@ def _verifier(words: int, percent: int):
     return verify
 
 
+PAIRS = "a long, b long, part int, place string, band long, sketch_a long, sketch_b long"
+
+
+def _pairer(most: int):
+    """Candidate pairs in rows sorted by band and sketch: each row with the one before it and with its band's first.
+
+    The ends of the partition come out as rows of their own, since a band may go on in the next partition.
+    """
+    names = [c.split()[0] for c in PAIRS.split(", ")]
+
+    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last, top = TaskContext.get().partitionId(), None, None
+
+        def edge(place: str, row: np.ndarray) -> pa.RecordBatch:
+            band, sketch_a, sketch_b, doc = row.tolist()
+            return pa.RecordBatch.from_pylist([dict(zip(names, (doc, None, part, place, band, sketch_a, sketch_b)))], schema)
+
+        schema = pa.schema([(n, pa.string() if n == "place" else pa.int32() if n == "part" else pa.int64()) for n in names])
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = np.stack([c.to_numpy() for c in batch.columns])
+            if last is None:
+                last = top = rows[:, 0]
+                yield edge("first", last)
+            rows = np.concatenate([last[:, None], rows], axis=1)
+            new = np.append(False, rows[0, 1:] != rows[0, :-1])
+            start = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            tops = np.where(start > 0, rows[:, start], top[:, None])
+            before = rows[:, np.maximum(np.arange(len(new)) - 1, 0)]
+            found = []
+            for other in (before, tops):
+                apart = np.bitwise_count((rows[1:3] ^ other[1:3]).view(np.uint64)).sum(axis=0)
+                near = (rows[0] == other[0]) & (rows[3] != other[3]) & (apart <= most)
+                found.append(np.stack([rows[3][near], other[3][near]]))
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+            none = [pa.nulls(len(a), f.type) for f in schema][2:]
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *none], schema=schema)
+            last, top = rows[:, -1], tops[:, -1]
+        if last is not None:
+            yield edge("last", last)
+            yield edge("top", top)
+    return pair
+
+
+def _candidates(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents that share a band and may be similar, a few for each document and band.
+
+    Bands are cut at partition borders, so one that holds a third of all
+    documents is spread over many tasks. Only the ends of the partitions meet in one task.
+    """
+    # Sets of 75 % similarity differ in 16 of 128 sketch bits on average, unrelated ones in 64.
+    most = round(REGISTERS * (1 - percent / 100) / 2 + 14)
+    order = ["band", "sketch_a", "sketch_b", "doc_id"]
+    found = stored(members.select(order).repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInArrow(_pairer(most), PAIRS), "candidates")
+    row = F.struct("band", "sketch_a", "sketch_b", "a")
+    at = lambda place: F.max(F.when(F.col("place") == place, row)).alias(place)
+    ends = found.where("part is not null").groupBy("part").agg(at("first"), at("last"), at("top"))
+    earlier = Window.orderBy("part")
+    apart = lambda p: (F.bit_count(F.col("first.sketch_a").bitwiseXOR(p["sketch_a"]))
+                       + F.bit_count(F.col("first.sketch_b").bitwiseXOR(p["sketch_b"])))
+    borders = (ends.select("first", F.array(F.lag("last").over(earlier), F.lag("top").over(earlier)).alias("earlier"))
+               .select("first", F.explode("earlier").alias("y"))
+               .where((F.col("y.band") == F.col("first.band")) & (apart(F.col("y")) <= most))
+               .select(F.col("first.a").alias("a"), F.col("y.a").alias("b")))
+    return found.where("part is null").select("a", "b").union(borders).distinct()
+
+
+def _rest_of_wide_families(family: DataFrame, linked_so_far: DataFrame, block: int) -> DataFrame:
+    """Rows (doc_id, task) that compare what the first pass left open in families of several blocks.
+
+    Members that are linked already need no comparison with each other. A linked
+    group of over ``block`` characters has blocks of its own, which meet only
+    those of other groups; all smaller groups share blocks, which meet all.
+    """
+    parts = (family.join(linked_so_far.withColumnRenamed("root", "linked"), "node", "left")
+             .withColumn("linked", F.coalesce("linked", "node")))
+    large = parts.groupBy("root", "linked").agg(F.sum("n").alias("size")).where(F.col("size") > block).drop("size")
+    parts = stored(parts.join(large.withColumn("own", F.col("linked")), ["root", "linked"], "left")
+                   .select("node", "root", "n", F.col("own").isNull().alias("small"), F.coalesce("own", F.lit(0)).alias("own")),
+                   "parts")
+    units = parts.groupBy("root", "small", "own").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"))
+    parts = parts.join(units, ["root", "small", "own"]).withColumn("mine", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    x, y = (units.select("root", F.struct("small", "own").alias(k), F.col("blocks").alias(f"{k}_blocks")) for k in "xy")
+    every = lambda k: F.explode(F.sequence(F.lit(0), F.col(f"{k}_blocks") - 1)).alias(f"{k}_block")
+    tasks = (x.join(y, "root").where("x < y or (x = y and x.small)").select("*", every("x")).select("*", every("y"))
+             .where("x < y or x_block <= y_block")
+             .withColumn("task", F.xxhash64("root", "x", "x_block", "y", "y_block")))
+    sides = [tasks.select("root", f"{k}.small", f"{k}.own", F.col(f"{k}_block").alias("mine"), "task") for k in "xy"]
+    return (parts.join(sides[0].union(sides[1]).distinct(), ["root", "small", "own", "mine"])
+            .select(F.col("node").alias("doc_id"), "task"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75,
                     block: int = 4_000_000) -> DataFrame:
     """Groups of texts whose sets of word shingles are similar, directly or through others.
@@ -196,8 +291,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
        with the first one if the sketches allow for similarity. These few pairs
        for each member join candidates into families.
     3. Each family's texts are compared on their full sets. A family of over
-       ``block`` characters is split into blocks and every two blocks meet in a
-       task of their own, so no task holds a whole large family.
+       ``block`` characters is split into blocks, and a few of its members visit
+       all of them. That links a large group of copies in one pass; a second one
+       compares only blocks whose members are not linked yet.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = stored(texts.mapInArrow(_signer(words), SIGNED), "signatures")
@@ -205,29 +301,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = stored(usable.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first")), "classes")
     members = (usable.join(classes, ["set_a", "set_b", "n_shingles"]).where("doc_id = first")
                .select("doc_id", "sketch_a", "sketch_b", F.explode("bands").alias("band")))
-
-    bucket = Window.partitionBy("band").orderBy("sketch_a", "sketch_b", "doc_id")
-    me = F.struct("doc_id", "sketch_a", "sketch_b")
-    pairs = members.select(me.alias("x"), F.lag(me).over(bucket).alias("before"), F.first(me).over(bucket).alias("top"))
-    differing = lambda p: (F.bit_count(F.col("x.sketch_a").bitwiseXOR(p["sketch_a"]))
-                           + F.bit_count(F.col("x.sketch_b").bitwiseXOR(p["sketch_b"])))
-    # Sets of 75 % similarity differ in 16 of 128 sketch bits on average, unrelated ones in 64.
-    most = round(REGISTERS * (1 - percent / 100) / 2 + 14)
-    candidates = (pairs.where("before is not null").select("x", F.explode(F.array("before", "top")).alias("y"))
-                  .where((differing(F.col("y")) <= most) & (F.col("x.doc_id") != F.col("y.doc_id")))
-                  .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    roots = components(candidates)
-    family = stored(roots.union(roots.select("root", "root").distinct()), "families")
-
-    size = family.join(texts.select(F.col("doc_id").alias("node"), F.length("text").alias("n")), "node")
-    blocks = size.groupBy("root").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = (family.join(blocks, "root").withColumn("mine", mine).select(
-        F.col("node").alias("doc_id"), F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(
-            "root", F.least("mine", other), F.greatest("mine", other)))).alias("task")))
-    links = (texts.join(placed, "doc_id").select("task", "doc_id", "text").repartition("task")
-             .sortWithinPartitions("task").mapInArrow(_verifier(words, percent), "a long, b long"))
+    roots = components(_candidates(members, percent))
+    family = stored(roots.union(roots.select("root", "root").distinct())
+                    .join(texts.select(F.col("doc_id").alias("node"), F.length("text").alias("n")), "node"), "families")
+
+    def compared(placed: DataFrame) -> DataFrame:
+        return stored(texts.join(placed, "doc_id").select("task", "doc_id", "text").repartition("task")
+                      .sortWithinPartitions("task").mapInArrow(_verifier(words, percent), "a long, b long"), "links")
+
+    blocks = stored(family.groupBy("root").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"),
+                                               F.count(F.lit(1)).alias("members")), "blocks")
+    visits = F.pmod(F.xxhash64(F.lit("visit"), "node"), F.greatest(F.lit(1), F.expr("members div 8"))) == 0
+    mine = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    where = F.when(visits, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(mine))
+    links = compared(family.join(blocks, "root").select("node", "root", F.explode(where).alias("block")).select(
+        F.col("node").alias("doc_id"), F.xxhash64("root", "block").alias("task")))
     groups = components(links)
+    wide = blocks.where("blocks > 1")
+    if not wide.isEmpty():
+        links = links.union(compared(_rest_of_wide_families(family.join(wide, "root", "left_semi"), groups, block)))
+        groups = components(links)
     owned = classes.join(groups, F.col("first") == F.col("node"), "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("root", "first").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -118,10 +118,15 @@ def _frames(content: memoryview) -> Iterator[bytes]:
                 reader = zstandard.ZstdDecompressor(dict_data=known)
             at += 8 + size
             continue
-        frame = reader.decompressobj()
-        out = frame.decompress(content[at:])
-        at = len(content) - len(frame.unused_data)
-        yield out
+        frame, out = reader.decompressobj(), []
+        while not frame.eof:  # in small steps, since the reader copies what follows the frame
+            step = content[at:at + (1 << 16)]
+            if not step:
+                raise ValueError("the archive ends within a record")
+            out.append(frame.decompress(step))
+            at += len(step)
+        at -= len(frame.unused_data)
+        yield b"".join(out)
 
 
 def _parsed(record: bytes) -> tuple:
