@@ -151,8 +151,8 @@ def _padded(nodes: np.ndarray, width: int) -> np.ndarray:
 
 
 def links_between(queries: np.ndarray, graph: SmallWorld, exact: np.ndarray, least: float, beam: int,
-                  recall: float, audit: int = 200) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) with a cosine of ``least`` or more.
+                  recall: float, audit: int = 200) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, node) with a cosine of ``least`` or more, in runs of bounded size.
 
     Before the search, up to ``audit`` queries spread over the block are compared
     with the whole shard; the beam doubles until the search finds the share
@@ -169,23 +169,23 @@ def links_between(queries: np.ndarray, graph: SmallWorld, exact: np.ndarray, lea
         if hits >= recall * truth[~full].sum():
             break
         beam *= 2
-    left, right, step = [], [], max(16, min(1024, 50_000_000 // len(exact)))
+    step, few = (max(1, min(1024, cells // len(exact))) for cells in (50_000_000, 4_000_000))
     for at in range(0, len(queries), step):
         nodes, near = graph.search(rough[at:at + step], beam)
         full = near.min(axis=1) >= least - 1e-5
         q, k = np.nonzero((near >= least - 1e-5) & ~full[:, None])
         a, b = q + at, nodes[q, k]
         sure = np.einsum("kd,kd->k", queries[a], exact[b]) >= least
+        yield a[sure], b[sure]
         whole = np.flatnonzero(full) + at
-        x, y = np.nonzero(queries[whole] @ exact.T >= least)
-        left += [a[sure], whole[x]]
-        right += [b[sure], y]
-    return np.concatenate(left), np.concatenate(right)
+        for some in np.split(whole, range(few, len(whole), few)):
+            x, y = np.nonzero(queries[some] @ exact.T >= least)
+            yield some[x], y
 
 
-def _spanning(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """The smallest node that each node reaches over the links."""
-    label = np.arange(size)
+def _spanning(links: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray) -> np.ndarray:
+    """The smallest node that each node reaches over the links and those that gave ``label``."""
+    a, b = (np.concatenate(side) for side in zip(*links, (np.arange(len(label)), label), strict=True))
     while True:
         low = np.minimum(label[a], label[b])
         new = label.copy()
@@ -198,7 +198,7 @@ def _spanning(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
 
 
 def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", least: float = 0.95,
-                 beam: int = 24, recall: float = 0.98, shards: int = 8, shard_rows: int = 500_000) -> DataFrame:
+                 beam: int = 24, recall: float = 0.98, shards: int = 8, shard_values: int = 16_000_000) -> DataFrame:
     """Vectors linked by a cosine of ``least`` or more, and their groups.
 
     Returns vec_id, n_links (other vectors linked directly), component_id
@@ -206,27 +206,35 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     zero or hold null or non-finite components have no links, as have rows
     without an id. Only vectors of one length are compared.
 
-    Ids are hashed over ``shards`` shards, more if they would exceed
-    ``shard_rows`` rows. One graph is built for each, and every shard's vectors
-    are searched in every graph. Search finds candidates; the cosine in double
-    precision decides.
+    Equal vectors are one class: its smallest id stands for all, and its copies
+    only add to the counts. These ids are hashed over ``shards`` shards, more if
+    a shard would exceed ``shard_values`` numbers. One graph is built for each,
+    and every shard's vectors are searched in every graph. Search finds
+    candidates; the cosine in double precision decides. Rows that repeat an id
+    count as one vector.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("v"))
     fine = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    usable = rows.where(F.col("vec_id").isNotNull() & F.coalesce(fine, F.lit(False)))
-    count = max(shards, -(-usable.count() // shard_rows))
+    usable = F.col("vec_id").isNotNull() & F.coalesce(fine, F.lit(False))
+    keys = [F.when(usable, F.xxhash64(F.lit(seed), "v")).alias(seed) for seed in ("key_a", "key_b")]
+    keyed = rows.select("vec_id", *keys)
+    classes = stored(keyed.where("key_a is not null").groupBy("key_a", "key_b").agg(
+        F.min("vec_id").alias("first"), F.count_distinct("vec_id").alias("copies")), "classes")
+    single = (rows.select("*", *keys).join(classes, ["key_a", "key_b"]).where("vec_id = first")
+              .select("vec_id", "v", "copies"))
+    count = max(shards, -(-(single.agg(F.sum(F.size("v"))).first()[0] or 0) // shard_values))
 
     def build(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("order")
+        block = block.sort_values("order").drop_duplicates("vec_id")
         points = np.stack(block["v"].to_numpy()).astype(np.float64)
         points /= np.abs(points).max(axis=1, keepdims=True)
         points /= np.linalg.norm(points, axis=1, keepdims=True)
         graph = SmallWorld(points)
-        data = pickle.dumps((block["vec_id"].to_numpy(), points, graph.layers), protocol=5)
+        data = pickle.dumps((block["vec_id"].to_numpy(), block["copies"].to_numpy(), points, graph.layers), protocol=5)
         return pd.DataFrame({"length": [len(points[0])], "shard": [block["shard"].iloc[0]], "graph": [data]})
 
     graphs = stored(
-        usable.select("vec_id", "v", F.size("v").alias("length"), F.xxhash64(F.lit("order"), "vec_id").alias("order"),
+        single.select("vec_id", "v", "copies", F.size("v").alias("length"), F.xxhash64(F.lit("order"), "vec_id").alias("order"),
                       F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias("shard"))
         .groupBy("length", "shard").applyInPandas(build, "length int, shard int, graph binary"), "graphs")
 
@@ -238,17 +246,23 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
                 pair[role.as_py()] = data
                 if len(pair) == 2:
                     del waiting[key]
-                    ids, points, _ = pickle.loads(pair["asks"].as_buffer())
-                    others, exact, layers = pickle.loads(pair["holds"].as_buffer())
+                    ids, _, points, _ = pickle.loads(pair["asks"].as_buffer())
+                    others, copies, exact, layers = pickle.loads(pair["holds"].as_buffer())
                     graph = SmallWorld.__new__(SmallWorld)
                     graph.layers = layers
                     graph.vectors = np.concatenate([exact, np.zeros((1, exact.shape[1]))]).astype(np.float32)
-                    a, b = links_between(points, graph, exact, least, beam, recall)
-                    if key[1] == key[2]:
-                        a, b = a[a != b], b[a != b]
                     names = np.concatenate([ids, others])
-                    root = _spanning(a, b + len(ids), len(names))
-                    n = np.concatenate([np.bincount(a, minlength=len(ids)), np.zeros(len(others), np.int64)])
+                    n, root = np.zeros(len(names), np.int64), np.arange(len(names))
+                    waiting_links, size = [], 0
+                    for a, b in links_between(points, graph, exact, least, beam, recall):
+                        if key[1] == key[2]:
+                            a, b = a[a != b], b[a != b]
+                        n[:len(ids)] += np.bincount(a, copies[b], len(ids)).astype(np.int64)
+                        waiting_links.append((a, b + len(ids)))
+                        size += len(a)
+                        if size > 4_000_000:
+                            root, waiting_links, size = _spanning(waiting_links, root), [], 0
+                    root = _spanning(waiting_links, root)
                     told = (n > 0) | (root != np.arange(len(names)))
                     yield pa.RecordBatch.from_arrays([pa.array(names[told]), pa.array(n[told]), pa.array(names[root[told]])],
                                                      ["vec_id", "n", "root"])
@@ -260,7 +274,11 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
                    .mapInArrow(search, "vec_id long, n long, root long"), "links")
     groups = components(found, "vec_id", "root").withColumnRenamed("node", "vec_id")
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    component = F.coalesce("root", "vec_id")
-    return (rows.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left").select(
+    told = (classes.join(counts, F.col("first") == counts["vec_id"], "left").drop("vec_id")
+            .join(groups, F.col("first") == groups["vec_id"], "left")
+            .select("key_a", "key_b", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                    F.coalesce("root", "first").alias("component")))
+    component = F.coalesce("component", "vec_id")
+    return keyed.join(told, ["key_a", "key_b"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept")))
+        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))

@@ -28,7 +28,8 @@ def test_archives_round_trip(spark):
 def test_vector_links_match_all_pairs(spark):
     random = np.random.default_rng(5)
     centres = random.normal(size=(250, 16))
-    vectors = np.concatenate([centres, centres[:60] + random.normal(size=(60, 16)) * 0.05, centres[:1] + random.normal(size=(80, 16)) * 0.02])
+    vectors = np.concatenate([centres, centres[:60] + random.normal(size=(60, 16)) * 0.05, centres[:1] + random.normal(size=(80, 16)) * 0.02,
+                              np.repeat(centres[1:2], 150, axis=0)])
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (901, []), (902, [0.0] * 16), (903, [None] + [1.0] * 15), (904, [float("nan")] * 16)]
     found = {r.vec_id: r for r in vector_links.link_vectors(
