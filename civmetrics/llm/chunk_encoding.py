@@ -15,6 +15,10 @@ from civmetrics.llm.bpe import Encode, encoder, load_tokenizer
 from civmetrics.llm.textbytes import SpanHasher, text_slices
 
 
+#: White space of two or three UTF-8 bytes, as numbers.
+WIDE_BLANKS = np.array([int.from_bytes(c.encode(), "big") for c in map(chr, range(128, 1 << 16)) if c.isspace()])
+
+
 class ChunkStore:
     """Ids of chunks by 64-bit key: an open-addressing table over flat arrays."""
 
@@ -60,11 +64,13 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk, sharing the chunks of all texts it sees.
 
     The content alone defines the chunks: one starts at every space that follows
-    a visible character. A chunk is known by a rolling hash of its bytes and goes
-    to ``encode`` the first time it is met. Joins are checked the same way:
-    for every pair of bytes around a joining space, the first two neighbours met
-    are encoded together, and if that differs from their separate ids, such
-    places are no longer cut and the longer chunks are encoded instead.
+    a visible character. No run of white space is cut, whichever Unicode spaces
+    it holds, since its split depends on what ends it. A chunk is known by a
+    rolling hash of its bytes and goes to ``encode`` the first time it is met.
+    Joins are checked the same way: for every pair of bytes around a joining
+    space, the first two neighbouring chunks met are encoded together, and if
+    that differs from their separate ids, such places are no longer cut and the
+    longer chunks are encoded instead.
 
     The store holds up to ``0.6 * 2**bits`` chunks and then starts anew, which
     bounds the memory.
@@ -85,23 +91,29 @@ class ChunkEncoder:
         cut[offsets[:-1][offsets[:-1] < len(data)]] = False
         cut[-1:] = False
         at = np.flatnonzero(cut)
+        at = at[~self._after_wide_blank(data, at)]
         kind = data[at - 1].astype(np.int64) << 8 | data[at + 1]
-        new = ~self.tested[kind]
-        if new.any():
-            self._test(data, offsets, at[new], kind[new])
+        new = np.flatnonzero(~self.tested[kind])
+        if len(new):
+            edges = np.union1d(at, offsets)
+            kinds, example = np.unique(kind[new], return_index=True)
+            place = np.searchsorted(edges, at[new[example]])
+            for k, low, p, high in zip(kinds, edges[place - 1], edges[place], edges[place + 1], strict=True):
+                left, right = data[low:p].tobytes().decode(), data[p:high].tobytes().decode()
+                self.joined[k] = [*self.encode_one(left), *self.encode_one(right)] != [*self.encode_one(left + right)]
+                self.tested[k] = True
         starts = np.concatenate([at[~self.joined[kind]], offsets[:-1][np.diff(offsets) > 0]])
         starts.sort()
         return starts
 
-    def _test(self, data: np.ndarray, offsets: np.ndarray, at: np.ndarray, kind: np.ndarray) -> None:
-        kinds, example = np.unique(kind, return_index=True)
-        owner = np.searchsorted(offsets, at[example], side="right")
-        for k, p, low, high in zip(kinds, at[example], offsets[owner - 1], offsets[owner], strict=True):
-            left, right = data[low:p].tobytes(), data[p + 1:high].tobytes()
-            left = left[left.rfind(b" ") + 1:].decode()
-            right = " " + right.split(b" ", 1)[0].decode()
-            self.joined[k] = [*self.encode_one(left), *self.encode_one(right)] != [*self.encode_one(left + right)]
-            self.tested[k] = True
+    def _after_wide_blank(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Whether the character before each place is white space of several bytes."""
+        after = data[at - 1] >= 128
+        end = at[after]
+        two = data[end - 2].astype(np.int64) << 8 | data[end - 1]
+        three = data[np.maximum(end - 3, 0)].astype(np.int64) << 16 | two
+        after[after] = np.isin(two, WIDE_BLANKS) | np.isin(three, WIDE_BLANKS)
+        return after
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """The ids of each text."""
