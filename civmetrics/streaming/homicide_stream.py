@@ -12,12 +12,18 @@ warehouse replace tagged with the batch id. A batch replayed after a restart
 finds its id already folded in and is skipped; the fact is re-derived
 whenever its tag lags the state's, so a stop between the two writes heals on
 the next run. Progress itself lives in the streaming checkpoint.
+
+The checkpoint knows files by their path only. A list of the files with size
+and modification time is therefore kept beside it: added files go on from the
+state, but if a file was replaced or removed, a new state is built from all files.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +35,7 @@ from civmetrics.sources.warehouse import Warehouse
 
 STATE_TABLE = "homicide_measure_state"
 FACT_TABLE = "fact_homicide_stream"
+FILES_TABLE = "homicide_stream_files"
 _STATE_COLS = (*HOMICIDE_KEYS, "unit_of_measurement", "value")
 
 
@@ -36,6 +43,45 @@ def _stream_id(path: str) -> str:
     return hashlib.md5(path.encode("utf-8")).hexdigest()[:16]
 
 
+def _files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Size and modification time of every file that matches ``path``."""
+    try:
+        found = spark.read.format("binaryFile").load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    return {r[0]: (r[1], r[2]) for r in found.select("path", "length", F.unix_micros("modificationTime")).collect()}
+
+
+class _StreamFiles:
+    """The recorded input files of a path, tagged with the id of the state built from them."""
+
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, path: str):
+        self.spark, self.warehouse, self.path = spark, warehouse, path
+        self.name = f"{FILES_TABLE}_{_stream_id(path)}"
+        self.stream = warehouse.tag(self.name)
+        known = {r[0]: (r[1], r[2]) for r in warehouse.table(self.name).collect()} if self.stream else {}
+        self.files = _files(spark, path)
+        fresh = not self.stream or not known.items() <= self.files.items()
+        if fresh:
+            self.stream = uuid.uuid4().hex[:16]
+        if fresh or known != self.files:
+            self._record()
+
+    def _record(self) -> None:
+        rows = [(path, *state) for path, state in self.files.items()]
+        self.warehouse.replace(self.name, self.spark.createDataFrame(rows, "path string, length long, modified long"),
+                               tag=self.stream)
+
+    def add_arrived(self) -> None:
+        """Record files that came while the stream ran; it may have read them already."""
+        now = _files(self.spark, self.path)
+        if now.keys() - self.files.keys():
+            self.files = now | self.files
+            self._record()
+
+
 def measures(records: DataFrame) -> DataFrame:
     """Total-by-total conviction rows of either unit, reduced to the state columns."""
     return records.where(
@@ -121,10 +167,11 @@ def maintain_fact_homicide(
     ``records_path`` is a folder or a glob of Parquet files. Files are read in
     arrival order; the query runs with an available-now trigger, so it stops
     once caught up, and a later call resumes from its checkpoint with only the
-    new files.
+    new files. After a file was replaced or removed, all files are read again.
     """
     warehouse = warehouse or Warehouse(spark)
-    suffix = _stream_id(records_path.rstrip("/"))
+    inputs = _StreamFiles(spark, warehouse, records_path.rstrip("/"))
+    suffix = inputs.stream
     maintainer = HomicideFactMaintainer(warehouse, suffix)
     maintainer.heal()
     reader = spark.readStream.schema(HOMICIDE_RECORDS)
@@ -140,6 +187,7 @@ def maintain_fact_homicide(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    inputs.add_arrived()
     if not warehouse.exists(maintainer.fact_name):
         empty = fact_from_state(spark.createDataFrame([], measures(spark.createDataFrame([], HOMICIDE_RECORDS))
                                                       .schema.add("copies", "long")))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -108,6 +109,21 @@ def test_stream_reads_a_folder_of_part_files(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_stream_reads_replaced_and_removed_files_anew(spark):
+    records = read_source(spark, sample_dir("sf0.001"), "homicide_records")
+    rows = records.collect()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = fresh_warehouse(spark)
+    _write_parts(folder, [rows[::2], rows[1::2]])
+    maintain_fact_homicide(spark, folder, wh)
+    first, second = sorted(Path(folder).glob("*.parquet"))
+    pq.write_table(pq.read_table(first).slice(0, len(rows) // 4), first)
+    for _ in range(2):
+        got = maintain_fact_homicide(spark, folder, wh)
+        assert sorted(got.collect()) == sorted(star.fact_homicide(spark.read.parquet(folder)).collect())
+        second.unlink(missing_ok=True)
+
+
 def test_csv_exports_stage_like_the_parquet_inputs(spark):
     from civmetrics.plans.loading import STAGED_SOURCES, stage_csv_sources, staged_name
     from civmetrics.sources.files import write_csv
