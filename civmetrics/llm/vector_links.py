@@ -150,25 +150,45 @@ def _padded(nodes: np.ndarray, width: int) -> np.ndarray:
     return np.pad(nodes, ((0, 0), (0, width - nodes.shape[1])), constant_values=-1)
 
 
+def audited_beam(queries: np.ndarray, selves: np.ndarray | None, graph: SmallWorld, exact: np.ndarray, least: float,
+                 beam: int, recall: float, nearest: int = 4) -> int:
+    """The beam, doubled from ``beam`` on, that finds the share ``recall`` of what a comparison with the whole shard finds.
+
+    This must hold for the queries' links and for their ``nearest`` neighbours,
+    linked or not, so that a shard with few links or none tests the search too.
+    ``selves`` are the queries' own nodes, which do not count.
+    """
+    truth = queries @ exact.T
+    if selves is not None:
+        truth[np.arange(len(queries)), selves] = -2
+    nearest = min(nearest, len(exact) - (selves is not None))
+    if not nearest:
+        return beam
+    bounds = np.partition(truth, -nearest, axis=1)[:, -nearest], np.full(len(queries), least)
+    while beam < len(exact):
+        nodes, near = graph.search(queries.astype(np.float32), beam)
+        part = near.min(axis=1) < least - 1e-5  # the others are compared with the whole shard anyway
+        if selves is not None:
+            near = np.where(nodes == selves[:, None], -2, near)
+        wanted = [(truth >= bound[:, None]).sum(axis=1) for bound in bounds]
+        found = [np.minimum((near >= bound[:, None] - 1e-5).sum(axis=1), n) for bound, n in zip(bounds, wanted, strict=True)]
+        if all(f[part].sum() >= recall * n[part].sum() for f, n in zip(found, wanted, strict=True)):
+            break
+        beam *= 2
+    return beam
+
+
 def links_between(queries: np.ndarray, graph: SmallWorld, exact: np.ndarray, least: float, beam: int,
-                  recall: float, audit: int = 200) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                  recall: float, own: bool = False, audit: int = 200) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, node) with a cosine of ``least`` or more, in runs of bounded size.
 
-    Before the search, up to ``audit`` queries spread over the block are compared
-    with the whole shard; the beam doubles until the search finds the share
-    ``recall`` of their links. A query whose beam holds nothing but links may have
+    ``own`` says that the queries are the graph's own vectors, in the same order.
+    The beam is set by ``audited_beam``. A query whose beam holds nothing but links may have
     more: its beam is widened to the whole shard.
     """
     rough = queries.astype(np.float32)
     some = np.unique(np.linspace(0, len(queries) - 1, min(audit, len(queries))).astype(int))
-    truth = queries[some] @ exact.T >= least
-    while beam < len(exact) and truth.any():
-        nodes, near = graph.search(rough[some], beam)
-        full = near.min(axis=1) >= least
-        hits = ((near >= least - 1e-5).sum(axis=1) * ~full)[~full].sum()
-        if hits >= recall * truth[~full].sum():
-            break
-        beam *= 2
+    beam = audited_beam(queries[some], some if own else None, graph, exact, least, beam, recall)
     step, few = (max(1, min(1024, cells // len(exact))) for cells in (50_000_000, 4_000_000))
     for at in range(0, len(queries), step):
         nodes, near = graph.search(rough[at:at + step], beam)
@@ -254,7 +274,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
                     names = np.concatenate([ids, others])
                     n, root = np.zeros(len(names), np.int64), np.arange(len(names))
                     waiting_links, size = [], 0
-                    for a, b in links_between(points, graph, exact, least, beam, recall):
+                    for a, b in links_between(points, graph, exact, least, beam, recall, key[1] == key[2]):
                         if key[1] == key[2]:
                             a, b = a[a != b], b[a != b]
                         n[:len(ids)] += np.bincount(a, copies[b], len(ids)).astype(np.int64)

@@ -41,6 +41,20 @@ def test_vector_links_match_all_pairs(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_beam_is_audited_without_links():
+    random = np.random.default_rng(9)
+    vectors = random.normal(size=(3000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph, some = vector_links.SmallWorld(vectors[:2000]), np.arange(0, 1000, 5)
+    for queries, selves in ((vectors[2000:][some], None), (vectors[some], some)):
+        beam = vector_links.audited_beam(queries, selves, graph, vectors[:2000], 0.95, 2, 0.98)
+        truth = queries @ vectors[:2000].T
+        if selves is not None:
+            truth[np.arange(len(some)), selves] = -2
+        nodes, _ = graph.search(queries.astype(np.float32), beam)
+        assert (nodes == truth.argmax(axis=1)[:, None]).any(axis=1).mean() >= 0.95
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(500).selectExpr("id + 1 a", "id b").repartition(7)
     assert {r.root for r in components(links).collect()} == {0}
