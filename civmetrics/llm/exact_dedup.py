@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -154,11 +154,11 @@ def digest_of(text: Column) -> Column:
 NO_ID = -(1 << 62)
 
 
-def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", also: Sequence[str] = ()) -> DataFrame:
     """Which row of each group of equal texts stays: the one with the largest id.
 
-    Returns doc_id, keep_id, group_size, kept and text_sha256 for every row. Null
-    counts as empty text. A row without an id stays only if its whole group has
+    Returns doc_id, keep_id, group_size, kept and text_sha256 for every row, and
+    the columns of ``docs`` named in ``also``. Null counts as empty text. A row without an id stays only if its whole group has
     none (keep_id is then null). Rows that repeat both id and text each get a
     row; all of them carry the same verdict.
 
@@ -168,11 +168,11 @@ def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     table thus costs one row for each input partition.
     """
     rows = stored(docs.select(F.spark_partition_id().alias("part"), digest_of(F.col(text)).alias("digest"),
-                              F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id")), "digests")
-    verdicts = (rows.mapInArrow(_combine, LOCAL).repartition("digest").mapInArrow(_judge, VERDICT))
+                              F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), *also), "digests")
+    verdicts = (rows.select("part", "digest", "id").mapInArrow(_combine, LOCAL).repartition("digest").mapInArrow(_judge, VERDICT))
     return rows.join(verdicts, ["part", "digest"]).select(
         F.expr(f"nullif(id, {NO_ID})").alias("doc_id"), F.expr(f"nullif(keep_id, {NO_ID})").alias("keep_id"), "group_size",
-        (F.col("id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+        (F.col("id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"), *also)
 
 
 def update_index(index: DataFrame | None, added: DataFrame | None, removed: DataFrame | None,

@@ -4,6 +4,9 @@
 what the one before kept, and its result is stored as Parquet in the session's
 shared folder before the next one starts, so a restart or a lost executor
 repeats one stage at most.
+
+Document ids may be missing or repeated. The first stage therefore gives each
+row a key of its own, ``ROW``, by which deduplication chooses rows.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from civmetrics.llm import exact_dedup, language_id, near_dedup, packing, secret
 from civmetrics.llm.queries import tokenizer_definition
 from civmetrics.llm.storage import stored
 
+ROW = "_row_key"
+
 
 def _plain(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with neutral column names, which no operator adds, and the new name of each column."""
@@ -22,29 +27,39 @@ def _plain(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     return docs.toDF(*names.values()), names
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored key for each row; a key that is there already stays."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "row-keys")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep documents whose language the model tells; texts that are null or without letters go.
 
-    Where no document has a label to learn from, all documents stay.
+    Where no document has a label to learn from, all documents stay. Each row gets its key here.
     """
     texts, labels = language_id.training_sample(docs)
     if not texts:
-        return docs
+        return docs.withColumn(ROW, F.monotonically_increasing_id())
     plain, names = _plain(docs)
     told = language_id.identify(plain, language_id.train(texts, labels), names["text"])
-    return told.where("not rejected").select(*[F.col(new).alias(old) for old, new in names.items()])
+    return told.where("not rejected").select(*[F.col(new).alias(old) for old, new in names.items() if old != ROW],
+                                             F.monotonically_increasing_id().alias(ROW))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document, that with the largest id, of each group of equal texts; rows without an id go."""
-    kept = exact_dedup.deduplicate(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep exactly one row of each group of equal texts: one with the largest id, or any if none has an id."""
+    docs = _keyed(docs)
+    kept = exact_dedup.deduplicate(docs, also=[ROW]).where("kept").groupBy("text_sha256").agg(F.min(ROW).alias(ROW))
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep exactly one row of each group of near copies: one with the smallest id, or any if none has an id."""
+    docs = _keyed(docs)
+    groups = near_dedup.near_duplicates(docs, doc_id=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+    kept = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
