@@ -104,15 +104,17 @@ def log_ratios(samples: DataFrame, prior: float = 3000.0) -> list[float]:
 def random_spans(text: Column, ratios: list[float], least: float = 12.0) -> Column:
     """Spans of long strings whose summed log-likelihood ratio is ``least`` or more.
 
-    A string of one character kind only (a long word, a row of signs) is ordinary.
+    A string of letters needs capital and small ones, any other a letter and a digit:
+    one character kind only (a long word, a row of signs) is ordinary.
     """
     text, table = F.coalesce(text, F.lit("")), F.lit(ratios)
     step = lambda a, b: F.get(table, a * len(CLASSES) + b)
     score = lambda c: F.aggregate(F.zip_with(c, F.slice(c, 2, 1 << 20), step), F.lit(0.0),
                                   lambda total, x: total + F.coalesce(x, F.lit(0.0)))
-    spans = _matches(text, "[0-9]", CANDIDATE, "random", len(PATTERNS))
+    spans = _matches(text, CANDIDATE, CANDIDATE, "random", len(PATTERNS))
     string = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
-    return F.filter(spans, lambda s: string(s).rlike("[0-9]") & string(s).rlike("[A-Za-z]") & (score(_classes(string(s))) >= least))
+    mixed = lambda s: s.rlike("[A-Za-z]") & s.rlike("[0-9]") | s.rlike("[A-Z]") & s.rlike("[a-z]")
+    return F.filter(spans, lambda s: mixed(string(s)) & (score(_classes(string(s))) >= least))
 
 
 def scan(docs: DataFrame, samples: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
