@@ -86,7 +86,7 @@ def log_ratios(samples: DataFrame, prior: float = 3000.0) -> list[float]:
     model of secrets, so a few samples, or none, still give a usable model.
     """
     steps = (samples.where("value is not null and secret is not null").select("secret", _classes(F.col("value")).alias("c"))
-             .select("secret", F.explode_outer(F.zip_with("c", F.slice("c", 2, 1 << 20), lambda a, b: a * len(CLASSES) + b)).alias("step"))
+             .select("secret", F.explode_outer(F.zip_with("c", F.slice("c", 2, F.size("c")), lambda a, b: a * len(CLASSES) + b)).alias("step"))
              .where("step is not null").groupBy("secret", "step").count())
     counts = {(r["secret"], r["step"]): r["count"] for r in steps.collect()}  # at most 2 * 29 * 29 rows
 
@@ -109,7 +109,7 @@ def random_spans(text: Column, ratios: list[float], least: float = 12.0) -> Colu
     """
     text, table = F.coalesce(text, F.lit("")), F.lit(ratios)
     step = lambda a, b: F.get(table, a * len(CLASSES) + b)
-    score = lambda c: F.aggregate(F.zip_with(c, F.slice(c, 2, 1 << 20), step), F.lit(0.0),
+    score = lambda c: F.aggregate(F.zip_with(c, F.slice(c, 2, F.size(c)), step), F.lit(0.0),
                                   lambda total, x: total + F.coalesce(x, F.lit(0.0)))
     spans = _matches(text, CANDIDATE, CANDIDATE, "random", len(PATTERNS))
     string = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
