@@ -233,7 +233,7 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
     documents is spread over many tasks. Only the ends of the partitions meet in one task.
     """
     # Sets of 75 % similarity differ in 16 of 128 sketch bits on average, unrelated ones in 64.
-    most = round(REGISTERS * (1 - percent / 100) / 2 + 14)
+    most = round(REGISTERS * (1 - percent / 100) / 2 + 24)
     order = ["band", "sketch_a", "sketch_b", "doc_id"]
     found = stored(members.select(order).repartitionByRange(*order).sortWithinPartitions(*order)
                    .mapInArrow(_pairer(most), PAIRS), "candidates")
