@@ -108,17 +108,19 @@ def train(texts: list[str], labels: list[str], buckets: int = 1 << 16, size: int
 
 
 def training_sample(docs: DataFrame, label: str = "lang", text: str = "text", doc_id: str = "doc_id",
-                    documents: int = 2400, characters: int = 3000) -> tuple[list[str], list[str]]:
-    """Texts and labels of at most ``documents`` labelled documents, the languages about equally often.
+                    documents: int = 2400, each: int = 50, characters: int = 3000) -> tuple[list[str], list[str]]:
+    """Texts and labels of labelled documents, every language about equally often.
+
+    There are at most ``documents`` of them, or ``each`` for each language if that is more.
 
     A hash of the id, weighted by how frequent the document's language is, picks them;
-    of a longer text the first ``characters`` are learned from. The 200 most
-    frequent labels are languages to learn.
+    of a longer text the first ``characters`` are learned from.
     """
     labelled = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    counts = labelled.groupBy(label).count().orderBy(F.desc("count"), label).limit(200).collect()
+    counts = labelled.groupBy(label).count().orderBy(F.desc("count"), label).collect()
     if not counts:
         return [], []
+    documents = max(documents, each * len(counts))
     weight = F.create_map(*[F.lit(x) for r in counts for x in (r[0], float(r[1]))])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("train"), doc_id), 11) * F.try_element_at(weight, F.col(label))
     drawn = labelled.select(F.substring(text, 1, characters).alias("text"), F.col(label).alias("label"), draw.alias("draw"))
