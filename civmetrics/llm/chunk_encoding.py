@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from civmetrics.llm.bpe import Encode, encoder, load_tokenizer
-from civmetrics.llm.textbytes import SpanHasher, text_slices
+from civmetrics.llm.textbytes import SpanHasher, mixed, text_slices
 
 
 #: White space of two or three UTF-8 bytes, as numbers.
@@ -20,7 +20,7 @@ WIDE_BLANKS = np.array([int.from_bytes(c.encode(), "big") for c in map(chr, rang
 
 
 class ChunkStore:
-    """Ids of chunks by 64-bit key: an open-addressing table over flat arrays."""
+    """Ids of chunks by 64-bit key, with the chunks themselves: an open-addressing table over flat arrays."""
 
     def __init__(self, bits: int):
         self.mask = np.uint64((1 << bits) - 1)
@@ -28,7 +28,10 @@ class ChunkStore:
         self.first = np.zeros(1 << bits, np.int32)
         self.count = np.zeros(1 << bits, np.int32)
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.size = self.used = 0
+        self.text_first = np.zeros(1 << bits, np.int64)
+        self.text_length = np.zeros(1 << bits, np.int64)
+        self.text = np.zeros(1 << 20, np.uint8)
+        self.size = self.used = self.text_used = 0
 
     def places(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key, -1 where it is not stored. Keys are never 0."""
@@ -42,8 +45,28 @@ class ChunkStore:
             left, slot = left[on], (slot[on] + np.uint64(1)) & self.mask
         return found
 
-    def add(self, keys: np.ndarray, ids: list[list[int]]) -> None:
-        """Store new, distinct keys."""
+    def holds(self, places: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each place stores exactly the bytes of its span; no span is empty."""
+        lengths = ends - starts
+        same = self.text_length[places] == lengths
+        at = np.flatnonzero(same)
+        if len(at):
+            lengths = lengths[at]
+            first = np.cumsum(lengths) - lengths
+            step = np.arange(first[-1] + lengths[-1]) - np.repeat(first, lengths)
+            equal = data[np.repeat(starts[at], lengths) + step] == self.text[np.repeat(self.text_first[places[at]], lengths) + step]
+            same[at] = np.logical_and.reduceat(equal, first)
+        return same
+
+    def add(self, keys: np.ndarray, chunks: list[bytes], ids: list[list[int]]) -> None:
+        """Store chunks under new, distinct keys."""
+        text = np.frombuffer(b"".join(chunks), np.uint8)
+        if self.text_used + len(text) > len(self.text):
+            self.text = np.concatenate([self.text, np.zeros(len(self.text) + len(text), np.uint8)])
+        self.text[self.text_used:self.text_used + len(text)] = text
+        lengths = np.array([len(c) for c in chunks], np.int64)
+        text_first = self.text_used + np.cumsum(lengths) - lengths
+        self.text_used += len(text)
         counts = np.array([len(x) for x in ids], np.int32)
         flat = np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum()))
         if self.used + len(flat) > len(self.ids):
@@ -57,6 +80,7 @@ class ChunkStore:
             self.keys[slot[free]] = keys[left[free]]
             won = self.keys[slot] == keys[left]
             self.first[slot[won]], self.count[slot[won]] = first[left[won]], counts[left[won]]
+            self.text_first[slot[won]], self.text_length[slot[won]] = text_first[left[won]], lengths[left[won]]
             left, slot = left[~won], (slot[~won] + np.uint64(1)) & self.mask
 
 
@@ -65,8 +89,9 @@ class ChunkEncoder:
 
     The content alone defines the chunks: one starts at every space that follows
     a visible character. No run of white space is cut, whichever Unicode spaces
-    it holds, since its split depends on what ends it. A chunk is known by a
-    rolling hash of its bytes and goes to ``encode`` the first time it is met.
+    it holds, since its split depends on what ends it. A chunk is found by a
+    rolling hash of its bytes, compared with the stored ones, and goes to ``encode``
+    the first time it is met.
     Joins are checked the same way: for every pair of bytes around a joining
     space, the first two neighbouring chunks met are encoded together, and if
     that differs from their separate ids, such places are no longer cut and the
@@ -115,16 +140,10 @@ class ChunkEncoder:
         after[after] = np.isin(two, WIDE_BLANKS) | np.isin(three, WIDE_BLANKS)
         return after
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        starts = self._starts(data, offsets)
-        ends = np.append(starts[1:], len(data))[:len(starts)]
-        keys = self.hasher.spans(data, starts, ends) | np.uint64(1)
+    def _stored(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The place of every key; chunks whose key is new are encoded and stored."""
         place = self.store.places(keys)
         if (place < 0).any():
-            if self.store.size > 0.6 * (1 << self.bits):
-                self.store = ChunkStore(self.bits)
-                place[:] = -1
             missing = np.flatnonzero(place < 0)
             new, first = np.unique(keys[missing], return_index=True)
             while self.store.size + len(new) > 0.8 * (1 << self.bits):  # one run alone may need more room
@@ -132,10 +151,25 @@ class ChunkEncoder:
                 self.store = ChunkStore(self.bits)
                 new, missing = np.unique(keys, return_index=True)
                 first = np.arange(len(new))
-            content, which = data.tobytes(), missing[first]
-            spans = zip(starts[which].tolist(), ends[which].tolist(), strict=True)
-            self.store.add(new, [self.encode_one(content[a:b].decode()) for a, b in spans])
+            which = missing[first]
+            chunks = [data[a:b].tobytes() for a, b in zip(starts[which].tolist(), ends[which].tolist(), strict=True)]
+            self.store.add(new, chunks, [self.encode_one(c.decode()) for c in chunks])
             place = self.store.places(keys)
+        return place
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        starts = self._starts(data, offsets)
+        ends = np.append(starts[1:], len(data))[:len(starts)]
+        keys = self.hasher.spans(data, starts, ends) | np.uint64(1)
+        if self.store.size > 0.6 * (1 << self.bits):
+            self.store = ChunkStore(self.bits)
+        while True:
+            place = self._stored(keys, data, starts, ends)
+            other = ~self.store.holds(place, data, starts, ends)
+            if not other.any():
+                break
+            keys[other] = mixed(keys[other]) | np.uint64(1)  # another chunk has this key: take the next one
         counts = self.store.count[place].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(counts)])
         ids = self.store.ids[np.repeat(self.store.first[place] - total[:-1], counts) + np.arange(total[-1])]

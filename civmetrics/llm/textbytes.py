@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,29 +40,57 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+PRIME = (1 << 61) - 1
+P61, LOW31 = np.uint64(PRIME), np.uint64((1 << 31) - 1)
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """x modulo 2**61 - 1."""
+    x = (x & P61) + (x >> np.uint64(61))
+    return np.where(x >= P61, x - P61, x)
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """a * b modulo 2**61 - 1, from halves of 31 bits."""
+    half, rest = np.uint64(31), np.uint64(30)
+    a1, a0, b1, b0 = a >> half, a & LOW31, b >> half, b & LOW31
+    middle = a0 * b1 + a1 * b0
+    return _reduced((a1 * b1 << np.uint64(1)) + (middle >> rest) + ((middle & (LOW31 >> np.uint64(1))) << half) + a0 * b0)
+
+
 class SpanHasher:
     """Hashes any spans of a byte array by differences of one running sum.
 
-    The sum adds byte code times base**position modulo 2**64; dividing a
-    difference by base**start makes the hash independent of the position.
+    The sum adds byte code times base**position modulo the prime 2**61 - 1;
+    dividing a difference by base**start makes the hash independent of the
+    position. The sum is kept in two halves that may overflow: differences stay
+    right for spans of up to ``longest`` bytes. Longer ones get a digest instead.
     """
 
-    def __init__(self, base: int = 0xD1342543DE82EF95):
+    longest = 1 << 23
+
+    def __init__(self, base: int = 0x1342543DE82EF95):
         self.base = base
-        self.inverse = pow(base, -1, 1 << 64)
-        self.codes = mixed(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
         self.powers = self.inverses = np.ones(1, np.uint64)
 
     def _grow(self, n: int) -> None:
-        if len(self.powers) < n:
-            size = 1 << (n - 1).bit_length()
-            for name, factor in (("powers", self.base), ("inverses", self.inverse)):
-                steps = np.full(size, factor, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.cumprod(steps))
+        while len(self.powers) < n:
+            size = len(self.powers)
+            for name, factor in (("powers", self.base), ("inverses", pow(self.base, -1, PRIME))):
+                known = getattr(self, name)
+                setattr(self, name, np.concatenate([known, _product(known, np.uint64(pow(factor, size, PRIME)))]))
 
     def spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         self._grow(len(data) + 1)
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.codes[data] * self.powers[:len(data)], out=total[1:])
-        return mixed((total[ends] - total[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
+        codes, powers = data.astype(np.uint64) + np.uint64(1), self.powers[:len(data)]
+        halves = []
+        for half in (powers >> np.uint64(31), powers & LOW31):
+            total = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(codes * half, out=total[1:])
+            halves.append(_reduced(total[ends] - total[starts]))
+        high, low = halves
+        value = _product(_reduced(_product(high, np.uint64(1 << 31)) + low), self.inverses[starts])
+        hashed = mixed(value + (ends - starts).astype(np.uint64) * GOLDEN)
+        for i in np.flatnonzero(ends - starts > self.longest):
+            hashed[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), "big")
+        return hashed
