@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civmetrics.llm import chunk_encoding, exact_dedup, language_id, license_scan, near_dedup, packing, secret_scan, sharding, vector_links, warc
+from civmetrics.llm import chunk_encoding, exact_dedup, language_id, license_scan, near_dedup, packing, quality_crf, secret_scan, sharding, vector_links, warc
 from civmetrics.llm.storage import shared_folder
 
 
@@ -91,3 +91,12 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and group of every embedding at a cosine of 0.95."""
     return vector_links.link_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document; every fifth, by a checksum of its id, is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    tables, labels = quality_crf.training_sample(docs, _table(spark, source_dir, "labels").where(~held_out))
+    scored = quality_crf.score_texts(docs, quality_crf.train(tables, labels) if tables else None)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
