@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from civmetrics.operators.materialize import materialize
+from civmetrics.operators.nearest import nearest_donors
 from civmetrics.operators.ranking import exact_quantiles
 from civmetrics.operators.reshape import replicate, with_scalars
 
@@ -45,93 +41,12 @@ def fill_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ])
 
 
-# The block scorer travels to the Python workers by value (no install needed there).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_CANDIDATE_SCHEMA = T.StructType([
-    T.StructField("_rid", T.LongType()),
-    T.StructField("_rid2", T.IntegerType()),
-    T.StructField("_col", T.IntegerType()),
-    T.StructField("_d2", T.DoubleType()),
-    T.StructField("_dkey", T.StringType()),
-    T.StructField("_dval", T.DoubleType()),
-    T.StructField("_dmult", T.LongType()),
-])
-
-
-def _nearest_in_block(cols: Sequence[str], k: int):
-    """Per (receiver block, donor block): the k best donors of every missing cell."""
-    p = len(cols)
-
-    def run(recv: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
-        if recv.empty or donors.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=_PD_TYPES[f.name]) for f in _CANDIDATE_SCHEMA})
-        r = recv[list(cols)].to_numpy(dtype="float64", na_value=np.nan)
-        d = donors[list(cols)].to_numpy(dtype="float64", na_value=np.nan)
-        r_has, d_has = ~np.isnan(r), ~np.isnan(d)
-        r0, d0 = np.where(r_has, r, 0.0), np.where(d_has, d, 0.0)
-        r_one, d_one = r_has.astype("float64"), d_has.astype("float64")
-        shared = r_one @ d_one.T  # columns both rows have (exact small integers)
-        dist = np.zeros((len(r), len(d)))
-        buf = np.empty_like(dist)
-        for j in range(p):  # squared differences, zeroed unless both rows have column j
-            np.subtract(r0[:, j, None], d0[None, :, j], out=buf)
-            np.multiply(buf, buf, out=buf)
-            buf *= r_one[:, j, None]
-            buf *= d_one[None, :, j]
-            dist += buf
-        dist *= p
-        np.divide(dist, shared, out=dist, where=shared > 0)
-        dist[shared == 0] = np.inf
-        keys = donors["_dkey"].fillna("").astype(str).to_numpy()
-        _, key_rank = np.unique(keys, return_inverse=True)
-        out = []
-        for j in range(p):
-            need = np.nonzero(~r_has[:, j])[0]
-            have = np.nonzero(d_has[:, j])[0]
-            if len(need) == 0 or len(have) == 0:
-                continue
-            sub = dist[np.ix_(need, have)]
-            kk = min(k, len(have))
-            kth = np.partition(sub, kk - 1, axis=1)[:, kk - 1]
-            ri, di = np.nonzero((sub <= kth[:, None]) & np.isfinite(sub))
-            if len(ri) == 0:
-                continue
-            d2 = sub[ri, di]
-            donor = have[di]
-            vals = d[donor, j]
-            order = np.lexsort((vals, key_rank[donor], d2, ri))
-            ri, d2, donor, vals = ri[order], d2[order], donor[order], vals[order]
-            starts = np.r_[True, ri[1:] != ri[:-1]]
-            first = np.maximum.accumulate(np.where(starts, np.arange(len(ri)), 0))
-            keep = (np.arange(len(ri)) - first) < k
-            recv_rows = need[ri[keep]]
-            out.append(pd.DataFrame({
-                "_rid": recv["_rid"].to_numpy()[recv_rows],
-                "_rid2": recv["_rid2"].to_numpy()[recv_rows],
-                "_col": np.full(int(keep.sum()), j, dtype="int32"),
-                "_d2": d2[keep],
-                "_dkey": keys[donor[keep]],
-                "_dval": vals[keep],
-                "_dmult": donors["_mult"].to_numpy()[donor[keep]],
-            }))
-        if not out:
-            return pd.DataFrame({f.name: pd.Series(dtype=_PD_TYPES[f.name]) for f in _CANDIDATE_SCHEMA})
-        return pd.concat(out, ignore_index=True)
-
-    return run
-
-
-_PD_TYPES = {"_rid": "int64", "_rid2": "int32", "_col": "int32", "_d2": "float64",
-             "_dkey": "object", "_dval": "float64", "_dmult": "int64"}
-
-
 def knn_impute(
     df: DataFrame,
     cols: Sequence[str],
     k: int = 5,
     tiebreak: str = "country",
-    block_rows: int = 2048,
+    block_rows: int = 512,
     partition_by: str | None = None,
 ) -> DataFrame:
     """Fill NULLs of ``cols`` with the mean of the ``k`` nearest rows that have the value.
@@ -142,70 +57,33 @@ def knn_impute(
     ``tiebreak`` value, then the smaller donor value. Fewer than ``k`` donors:
     their mean; none: the column mean over all rows. Known values never change.
 
-    The search is exact. Identical rows are collapsed first (a donor row with
-    copies counts once per copy), receivers and donors are cut into blocks of
-    about ``block_rows``, each (receiver block, donor block) pair is scored in
-    one vectorised task that keeps only the k best donors per missing cell,
-    and the per-block winners are merged per cell. Work grows with receivers x
-    donors, but no pair is ever materialised as a row and no block pair holds
-    more than ``block_rows`` rows from each side.
+    The search is exact and skips what cannot matter: donors lie in boxes of about
+    ``block_rows`` rows, and a row meets only the boxes that come as near as its
+    k-th best donor so far (see ``operators.nearest``). Rows with equal measures
+    are searched for once, and of equal donors only the first ``k`` take part.
 
     ``partition_by`` names a column (for example a region) to which the donor
-    search is restricted. That makes the work grow with the sum of squared
-    group sizes instead of the square of the total, at the price of a
-    different (within-group) answer; the default searches all rows.
+    search is restricted, which gives a different (within-group) answer; the
+    default searches all rows.
     """
     cols = list(cols)
     original = df.columns
     typed = df.select(*[F.col(c).cast("double").alias(c) if c in cols else F.col(c) for c in original])
-    ident = F.to_json(F.struct(*original))
-    group = F.col(partition_by).cast("string") if partition_by else F.lit("")
+    group = F.coalesce(F.col(partition_by).cast("string"), F.lit("")) if partition_by else F.lit("")
     distinct = materialize(
-        typed.groupBy(*original).agg(F.count(F.lit(1)).alias("_mult"))
-        .withColumn("_rid", F.xxhash64(ident)).withColumn("_rid2", F.hash(ident))
-        .withColumn("_grp", group)
+        typed.groupBy(*original).agg(F.count(F.lit(1)).alias("_mult")).withColumn("_grp", group)
+        .withColumn("_rid", F.xxhash64("_grp", F.to_json(F.struct(*cols)))).withColumn("_rid2", F.hash(F.to_json(F.struct(*cols)), "_grp"))
     )
     missing_any = F.lit(False)
     present_any = F.lit(False)
     for c in cols:
         missing_any = missing_any | F.col(c).isNull()
         present_any = present_any | F.col(c).isNotNull()
-    receivers = distinct.where(missing_any)
-    donors = distinct.where(present_any)
-    # Blocks per group from the receiver and donor counts (one small row per group).
-    sizes = distinct.groupBy("_grp").agg(
-        F.count_if(missing_any).alias("_nr"), F.count_if(present_any).alias("_nd"),
-    ).where(F.col("_nr") > 0).select(
-        "_grp",
-        F.greatest(F.lit(1), F.ceil(F.col("_nr") / block_rows)).cast("int").alias("_n_rb"),
-        F.greatest(F.lit(1), F.ceil(F.col("_nd") / block_rows)).cast("int").alias("_n_db"),
-    )
-    pairs = sizes.agg(F.sum(F.col("_n_rb") * F.col("_n_db")).alias("p")).collect()[0]["p"]
-    if not pairs:
-        return typed
-
-    sizes = sizes.withColumnRenamed("_grp", "_sgrp").alias("s")
-    same_group = F.col("r._grp").eqNullSafe(F.col("s._sgrp"))
-    recv_b = receivers.alias("r").join(sizes, same_group).select(
-        F.col("r._grp").alias("_grp"), F.col("r._rid").alias("_rid"), F.col("r._rid2").alias("_rid2"),
-        *[F.col(f"r.{c}").alias(c) for c in cols],
-        F.pmod(F.col("r._rid"), F.col("s._n_rb")).cast("int").alias("rb"),
-        F.explode(F.sequence(F.lit(0), F.col("s._n_db") - 1)).alias("db"),
-    )
-    donor_b = donors.alias("r").join(sizes, same_group).select(
-        F.col("r._grp").alias("_grp"), F.col(f"r.{tiebreak}").cast("string").alias("_dkey"),
-        *[F.col(f"r.{c}").alias(c) for c in cols], F.col("r._mult").alias("_mult"),
-        F.pmod(F.col("r._rid"), F.col("s._n_db")).cast("int").alias("db"),
-        F.explode(F.sequence(F.lit(0), F.col("s._n_rb") - 1)).alias("rb"),
-    )
-    # One shuffle partition per block pair, fixed by hand: the scoring is CPU
-    # work on small inputs, which adaptive coalescing would pack into a few tasks.
-    keys = ["_grp", "rb", "db"]
-    candidates = (
-        recv_b.repartition(int(pairs), *keys).groupBy(*keys)
-        .cogroup(donor_b.repartition(int(pairs), *keys).groupBy(*keys))
-        .applyInPandas(_nearest_in_block(cols, k), _CANDIDATE_SCHEMA)
-    )
+    receivers = distinct.where(missing_any).select("_grp", "_rid", "_rid2", *cols).dropDuplicates(["_rid", "_rid2"])
+    equal = Window.partitionBy("_rid", "_rid2").orderBy("_dkey")
+    donors = (distinct.where(present_any).select("_grp", "_rid", "_rid2", F.coalesce(F.col(tiebreak).cast("string"), F.lit("")).alias("_dkey"), "_mult", *cols)
+              .withColumn("_place", F.row_number().over(equal)).where(F.col("_place") <= k).drop("_place", "_rid", "_rid2"))
+    candidates = nearest_donors(receivers, donors, cols, k, leaf_rows=block_rows)
 
     cell = Window.partitionBy("_rid", "_rid2", "_col").orderBy("_d2", "_dkey", "_dval")
     before = F.coalesce(F.sum("_dmult").over(cell.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
