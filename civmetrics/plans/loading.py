@@ -8,6 +8,7 @@ so a rerun or a restart after a stop leaves the result of one clean run.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from functools import reduce
 
@@ -15,8 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civmetrics.plans import star
 from civmetrics.plans.star import with_star
-from civmetrics.plans.study import Study
+from civmetrics.plans.study import Study, source_state
 from civmetrics.sources.catalog import point_table, scan_table
 from civmetrics.sources.files import read_csv
 from civmetrics.sources.jdbc import write_jdbc
@@ -77,12 +79,16 @@ def stage_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_sources(spark, source_dir, Warehouse(spark))
 
 
-def _write_star(study: Study, warehouse: Warehouse, with_mart: bool = False) -> list[tuple[str, int]]:
-    tables = study.star_tables()
-    if with_mart:
-        tables["datamart"] = study.datamart()
-    counts = warehouse.replace_all(tables)
-    return [(name, counts[name]) for name in tables]
+def _write_star(study: Study, warehouse: Warehouse, key: str | None = None) -> dict[str, dict]:
+    """Write the star tables, then the mart from the written star; nothing is published yet."""
+    written = warehouse.write_all(study.star_tables(), key)
+    tables = {name: warehouse.version(name, version) for name, version in written.items()}
+    mart = star.datamart(tables["fact_education"], tables["dim_country"], tables["fact_gdp"], tables["fact_homicide"], study.year)
+    return written | warehouse.write_all({"datamart": mart}, key)
+
+
+def _row_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(counts.items()), _COUNT_SCHEMA)
 
 
 def build_income_status_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,8 +131,7 @@ def build_datamart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the four star tables, replace them in the warehouse, report row counts."""
-    counts = _write_star(Study(spark, source_dir), Warehouse(spark))
-    return spark.createDataFrame(counts, _COUNT_SCHEMA)
+    return _row_counts(spark, Warehouse(spark).replace_all(Study(spark, source_dir).star_tables()))
 
 
 def publish_named_tables(spark: SparkSession, source_dir: str, database: str = "default") -> DataFrame:
@@ -135,7 +140,7 @@ def publish_named_tables(spark: SparkSession, source_dir: str, database: str = "
     Returns type, rows and non-NULL values of every column.
     """
     warehouse = Warehouse(spark)
-    _write_star(Study(spark, source_dir), warehouse, with_mart=True)
+    warehouse.publish(_write_star(Study(spark, source_dir), warehouse))
     described = []
     for name, schema in CURATED_SCHEMAS.items():
         point_table(spark, f"{database}.{name}", schema, warehouse.location(name))
@@ -177,15 +182,18 @@ def load_to_database(
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage, build and load the star tables, then the mart, as one rerunnable job.
 
-    The star is built from the staged copies, so a restart works from the
-    same landed inputs; the four star tables and the mart are published
-    together in one atomic step.
+    The star is built from the staged copies and the mart from the written star.
+    Every finished table is noted under the state of the input files, so a job
+    started again after a stop goes on where it was; all tables are published
+    together at the end.
     """
     warehouse = Warehouse(spark)
-    stage_sources(spark, source_dir, warehouse)
-    frames = {name: warehouse.table(staged_name(name)) for name in STAGED_SOURCES}
-    staged = Study(spark, source_dir, sources=SourceTables(spark, source_dir, frames))
-    return spark.createDataFrame(_write_star(staged, warehouse, with_mart=True), _COUNT_SCHEMA)
+    key = hashlib.md5(repr((source_dir, source_state(spark, source_dir))).encode()).hexdigest()
+    staged = warehouse.write_all({staged_name(n): read_source(spark, source_dir, n) for n in STAGED_SOURCES}, key)
+    frames = {name: warehouse.version(staged_name(name), staged[staged_name(name)]) for name in STAGED_SOURCES}
+    written = _write_star(Study(spark, source_dir, sources=SourceTables(spark, source_dir, frames)), warehouse, key)
+    warehouse.publish(staged | written)
+    return _row_counts(spark, {name: version["row_count"] for name, version in written.items()})
 
 
 # ----------------------------------------------------------------------------

@@ -9,6 +9,11 @@ gives the result of one clean run. No two writes share a folder, so several
 applications may publish at once; of the same table, the last entry counts.
 Versions that are no longer current stay readable for frames that use them;
 removing them is left to the storage's retention rules.
+
+Writing and publishing can be separate steps. A version written under a key is
+noted in a journal, and the same key finds it again after a stop, so finished
+tables are not built twice. A table may also consist of parts with a version
+each, so that new rows for one part leave the files of the others alone.
 """
 
 from __future__ import annotations
@@ -80,18 +85,6 @@ class Warehouse:
                 return None
             raise
 
-    def current(self) -> DataFrame | None:
-        """Latest published entry per table: table_name, slot, row_count."""
-        manifest = self._manifest()
-        if manifest is None:
-            return None
-        latest = F.max_by(F.struct("slot", "row_count", "tag"), F.struct("published_ns", "run_id"))
-        return (
-            manifest.groupBy("table_name")
-            .agg(latest.alias("entry"))
-            .select("table_name", "entry.slot", "entry.row_count", "entry.tag")
-        )
-
     def _current_entry(self, name: str):
         if name in self._published:
             return self._published[name]
@@ -133,27 +126,101 @@ class Warehouse:
             return self._replace_all(tables, tag)
 
     def _replace_all(self, tables: dict[str, DataFrame], tag: str | None) -> dict[str, int]:
-        self._published.clear()  # another writer of this application may have published since
-        version = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        slots = dict.fromkeys(tables, version)
+        versions = self.write_all(tables)
+        self.publish(versions, tag)
+        return {name: versions[name]["row_count"] for name in tables}
+
+    def write_all(self, tables: dict[str, DataFrame], key: str | None = None) -> dict[str, dict]:
+        """Write a new version of each table without publishing it; returns slot and row_count of each.
+
+        With ``key``, tables that were written in full under the same key before
+        are not written again: the key should stand for all that their content
+        depends on.
+        """
+        done = self._journal(key) if key else {}
+        version = self._new_version()
 
-        def write(name: str) -> int:
+        def write(name: str) -> dict:
             observed = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-            tables[name].observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(
-                self._slot_path(name, slots[name]))
-            return int(observed.get["rows"])
+            tables[name].observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(self._slot_path(name, version))
+            rows = int(observed.get["rows"])
+            if key:
+                files, path = self._files(f"{self.root}/_journal/{key}/{name}/{version}.{rows}")
+                files.createNewFile(path)
+            return {"slot": version, "row_count": rows}
 
         # Independent tables are written as concurrent Spark jobs, so a small
         # table's write does not wait behind a large one's.
-        with ThreadPoolExecutor(max_workers=min(len(tables), 4) or 1) as pool:
-            counts = dict(zip(tables, pool.map(write, tables)))
-        now = time.time_ns()
-        entries = [(name, slots[name], counts[name], now, self.run_id, tag) for name in tables]
-        self.spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.parquet(
-            f"{self._manifest_path}/{version}")
-        for name, slot, rows, _ns, _run, _tag in entries:
-            self._published[name] = {"slot": slot, "row_count": rows, "tag": tag}
-        return counts
+        missing = [name for name in tables if name not in done]
+        with ThreadPoolExecutor(max_workers=min(len(missing), 4) or 1) as pool:
+            done |= dict(zip(missing, pool.map(write, missing)))
+        return {name: done[name] for name in tables}
+
+    @staticmethod
+    def _new_version() -> str:
+        return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+    def _files(self, path: str):
+        """The file system of ``path``, and the path as it takes it."""
+        where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), where
+
+    def _names_in(self, path: str) -> list[str]:
+        files, where = self._files(path)
+        return sorted(f.getPath().getName() for f in files.listStatus(where)) if files.exists(where) else []
+
+    def _journal(self, key: str) -> dict[str, dict]:
+        """Versions written under ``key`` whose files are still there."""
+        found = {}
+        for name in self._names_in(f"{self.root}/_journal/{key}"):
+            for note in self._names_in(f"{self.root}/_journal/{key}/{name}"):
+                slot, rows = note.rsplit(".", 1)
+                files, success = self._files(f"{self._slot_path(name, slot)}/_SUCCESS")
+                if files.exists(success):
+                    found[name] = {"slot": slot, "row_count": int(rows)}
+        return found
+
+    def version(self, name: str, written: dict) -> DataFrame:
+        """Read a version that :meth:`write_all` returned, published or not."""
+        return self.spark.read.parquet(self._slot_path(name, written["slot"]))
+
+    def publish(self, versions: dict[str, dict], tag: str | None = None) -> None:
+        """Make all ``versions`` current in one step."""
+        with _publish_lock(self.root):
+            self._published.clear()  # another writer of this application may have published since
+            now = time.time_ns()
+            entries = [(name, v["slot"], v["row_count"], now, self.run_id, tag) for name, v in versions.items()]
+            self.spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{self._manifest_path}/{self._new_version()}")
+            self._published.update({name: v | {"tag": tag} for name, v in versions.items()})
+
+    def write_parts(self, name: str, df: DataFrame, by: str, parts: list[int | None]) -> dict[str, dict]:
+        """Write new versions of the ``parts`` of a table: all its rows whose ``by`` column has one of these values.
+
+        The versions are to be published like any others; a part without rows becomes empty.
+        """
+        version = self._new_version()
+        rows = df.withColumn("part", F.coalesce(F.col(by).cast("string"), F.lit("none")))
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(self._slot_path(name, version))
+        there = self._names_in(self._slot_path(name, version))
+        labels = ["none" if p is None else str(p) for p in parts]
+        return {f"{name}/{p}": {"slot": version, "row_count": None if f"part={p}" in there else 0} for p in labels}
+
+    def parts(self, name: str, parts: list[int | None] | None = None, among: dict[str, dict] | None = None) -> DataFrame | None:
+        """Read the current parts of a table, or only the given ones; None if they hold no rows.
+
+        ``among`` names written versions to read instead of the current ones.
+        """
+        if among is None:
+            manifest = self._manifest()
+            if manifest is None:
+                return None
+            latest = F.max_by(F.struct("slot", "row_count"), F.struct("published_ns", "run_id")).alias("entry")
+            among = {r["table_name"]: r["entry"].asDict() for r in manifest.where(F.col("table_name").startswith(f"{name}/"))
+                     .groupBy("table_name").agg(latest).collect()}
+        wanted = None if parts is None else {f"{name}/{'none' if p is None else p}" for p in parts}
+        paths = [f"{self._slot_path(name, v['slot'])}/part={table.rsplit('/', 1)[1]}" for table, v in sorted(among.items())
+                 if table.startswith(f"{name}/") and v["row_count"] != 0 and (wanted is None or table in wanted)]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def location(self, name: str) -> str:
         """Folder of the last published version of table ``name``."""
@@ -165,11 +232,3 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """Read the last published version of table ``name``."""
         return self.spark.read.parquet(self.location(name))
-
-    def register_views(self) -> list[str]:
-        """Expose every published table as a temporary view of the same name."""
-        current = self.current()
-        names = [] if current is None else [r["table_name"] for r in current.select("table_name").collect()]
-        for name in names:
-            self.table(name).createOrReplaceTempView(name)
-        return names

@@ -4,14 +4,13 @@ Records may arrive in any order: a rate can come before its count and rows
 for earlier years can come at any time, so no watermark can ever close a
 key. The stream therefore keeps a compact state table, the multiset of
 conviction measures as (country, region, subregion, year, unit, value,
-copies), and after each micro-batch rewrites the fact rows of the keys the
-batch touched (rows of untouched keys are carried over).
+copies). State and fact are stored by year, and each micro-batch rewrites only
+the years it has rows for.
 
-Exactly-once: each micro-batch publishes the new state in one atomic
-warehouse replace tagged with the batch id. A batch replayed after a restart
-finds its id already folded in and is skipped; the fact is re-derived
-whenever its tag lags the state's, so a stop between the two writes heals on
-the next run. Progress itself lives in the streaming checkpoint.
+Exactly-once: each micro-batch publishes its years of the state and of the fact
+in one atomic step tagged with the batch id. A batch replayed after a restart
+finds its id already folded in and is skipped. Progress itself lives in the
+streaming checkpoint.
 
 The checkpoint knows files by their path only. A list of the files with size
 and modification time is therefore kept beside it: added files go on from the
@@ -103,7 +102,6 @@ def fact_from_state(state: DataFrame) -> DataFrame:
         whole_number(F.col("_count")).alias("number_convicted_for_intentional_homicide"),
         F.col("_rate").alias("rate_per_100k_population"),
         composite_key(F.col("country"), F.col("year")).alias("country_year"),
-        "region", "subregion",
     )
 
 
@@ -119,41 +117,30 @@ class HomicideFactMaintainer:
         tag = self.warehouse.tag(self.state_name)
         return int(tag) if tag is not None else -1
 
-    def _refresh_fact(self, state: DataFrame, touched: DataFrame | None, tag: str) -> None:
-        if touched is None or not self.warehouse.exists(self.fact_name):
-            fact = fact_from_state(state)
-        else:
-            old = self.warehouse.table(self.fact_name).join(touched, list(HOMICIDE_KEYS), "left_anti")
-            new = fact_from_state(state.join(touched, list(HOMICIDE_KEYS), "left_semi"))
-            fact = old.unionByName(new)
-        self.warehouse.replace(self.fact_name, fact, tag=tag)
-
-    def heal(self) -> None:
-        """Re-derive the fact if a stop left it behind the state."""
-        state_tag = self.warehouse.tag(self.state_name)
-        if state_tag is not None and self.warehouse.tag(self.fact_name) != state_tag:
-            self._refresh_fact(self.warehouse.table(self.state_name), None, state_tag)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self._applied():
-            self.heal()
             return
-        incoming = measures(batch).groupBy(*_STATE_COLS).agg(F.count(F.lit(1)).alias("copies"))
-        touched = incoming.select(*HOMICIDE_KEYS).distinct()
-        if self.warehouse.exists(self.state_name):
-            previous = self.warehouse.table(self.state_name)
-            # Only the keys this batch touched are re-aggregated; the rest of
-            # the state is carried over row for row (the batch's keys are few,
-            # so adaptive execution broadcasts them instead of shuffling the state).
-            kept = previous.join(touched, list(HOMICIDE_KEYS), "left_anti")
-            merged = previous.join(touched, list(HOMICIDE_KEYS), "left_semi").unionByName(incoming).groupBy(
-                *_STATE_COLS).agg(F.sum("copies").cast("long").alias("copies"))
-            state = kept.unionByName(merged)
-        else:
-            state = incoming.withColumn("copies", F.col("copies").cast("long"))
-        self.warehouse.replace(self.state_name, state, tag=str(batch_id))
-        state = self.warehouse.table(self.state_name)
-        self._refresh_fact(state, touched, str(batch_id))
+        incoming = measures(batch).groupBy(*_STATE_COLS).agg(F.count(F.lit(1)).alias("copies")).persist()
+        years = [r["year"] for r in incoming.select("year").distinct().collect()]
+        versions = {self.state_name: {"slot": None, "row_count": len(years)}}  # carries the batch id
+        if years:
+            known = self.warehouse.parts(self.state_name, years)
+            rows = incoming if known is None else known.unionByName(incoming)
+            state = rows.groupBy(*_STATE_COLS).agg(F.sum("copies").cast("long").alias("copies"))
+            versions |= self.warehouse.write_parts(self.state_name, state, "year", years)
+            fact = fact_from_state(self.warehouse.parts(self.state_name, among=versions))
+            versions |= self.warehouse.write_parts(self.fact_name, fact, "year", years)
+        self.warehouse.publish(versions, tag=str(batch_id))
+        incoming.unpersist()
+
+    def fact(self) -> DataFrame:
+        """The maintained fact over all years."""
+        rows = self.warehouse.parts(self.fact_name)
+        if rows is None:
+            spark = self.warehouse.spark
+            none = measures(spark.createDataFrame([], HOMICIDE_RECORDS)).withColumn("copies", F.lit(1).cast("long"))
+            rows = fact_from_state(none)
+        return rows.select("country", "year", "number_convicted_for_intentional_homicide", "rate_per_100k_population", "country_year")
 
 
 def maintain_fact_homicide(
@@ -173,7 +160,6 @@ def maintain_fact_homicide(
     inputs = _StreamFiles(spark, warehouse, records_path.rstrip("/"))
     suffix = inputs.stream
     maintainer = HomicideFactMaintainer(warehouse, suffix)
-    maintainer.heal()
     reader = spark.readStream.schema(HOMICIDE_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -188,13 +174,7 @@ def maintain_fact_homicide(
     if query.exception() is not None:
         raise query.exception()
     inputs.add_arrived()
-    if not warehouse.exists(maintainer.fact_name):
-        empty = fact_from_state(spark.createDataFrame([], measures(spark.createDataFrame([], HOMICIDE_RECORDS))
-                                                      .schema.add("copies", "long")))
-        warehouse.replace(maintainer.fact_name, empty, tag="-1")
-    return warehouse.table(maintainer.fact_name).select(
-        "country", "year", "number_convicted_for_intentional_homicide", "rate_per_100k_population",
-        "country_year")
+    return maintainer.fact()
 
 
 def fact_homicide_stream(spark: SparkSession, source_dir: str) -> DataFrame:

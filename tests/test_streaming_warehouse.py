@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from civmetrics.plans import star
-from civmetrics.sources.schemas import HOMICIDE_RECORDS
+from civmetrics.sources.schemas import HOMICIDE_RECORDS, RAW_SCHEMAS
 from civmetrics.sources.tables import read_source
 from civmetrics.sources.warehouse import Warehouse
 from civmetrics.streaming.homicide_stream import maintain_fact_homicide
@@ -140,3 +141,49 @@ def test_csv_exports_stage_like_the_parquet_inputs(spark):
         staged = wh.table(staged_name(row["source_table"]))
         assert row["staged_rows"] == original.count()
         assert staged.exceptAll(original).count() == 0 and original.exceptAll(staged).count() == 0
+
+
+def test_stream_batch_rewrites_only_its_years(spark):
+    records = read_source(spark, sample_dir("sf0.001"), "homicide_records")
+    late = records.where("year = 2005").limit(40).collect()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = fresh_warehouse(spark)
+
+    def files() -> dict[str, set]:
+        found = {}
+        for table in ("homicide_measure_state", "fact_homicide_stream"):
+            [name] = {p.name for p in Path(wh.root).glob(f"{table}_*")}
+            for path in wh.parts(name).inputFiles():
+                found.setdefault(path.split("part=")[1].split("/")[0], set()).add(path)
+        return found
+
+    _write_parts(folder, [records.collect()])
+    maintain_fact_homicide(spark, folder, wh)
+    before = files()
+    _write_parts(folder, [late])
+    got = maintain_fact_homicide(spark, folder, wh)
+    assert {year for year, paths in files().items() if paths != before[year]} == {"2005"}
+    assert sorted(got.collect()) == sorted(star.fact_homicide(spark.read.parquet(folder)).collect())
+
+
+def test_refresh_goes_on_after_a_stop(spark, monkeypatch):
+    """Stopped while the mart is built, the next run writes the mart alone; changed inputs start anew."""
+    from civmetrics.plans import loading
+
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in RAW_SCHEMAS:
+        pq.write_table(pq.read_table(f"{sample_dir('sf0.001')}/{name}.parquet"), f"{src}/{name}.parquet")
+    wh = fresh_warehouse(spark)
+    monkeypatch.setattr(loading, "Warehouse", lambda _: Warehouse(spark, wh.root))
+    written = lambda: {p.parent.name: len(list(p.parent.glob("slot=*"))) for p in Path(wh.root).glob("*/slot=*")}
+    with monkeypatch.context() as stopped:
+        stopped.setattr(star, "datamart", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loading.daily_refresh(spark, src)
+    assert not wh.exists("dim_country") and len(written()) == 8
+    counts = sorted(loading.daily_refresh(spark, src).collect())
+    assert set(written().values()) == {1} and len(written()) == 9
+    assert [(n, wh.table(n).count()) for n, _ in counts] == [tuple(r) for r in counts]
+    table = pq.read_table(f"{src}/education_indicators.parquet")
+    pq.write_table(table.slice(0, len(table) // 2), f"{src}/education_indicators.parquet")
+    assert dict(loading.daily_refresh(spark, src).collect())["fact_education"] == len(table) // 2
