@@ -62,48 +62,47 @@ def scan(docs: DataFrame, phrases: Sequence[Template] = PHRASES, notices: Sequen
 
     All rolling pairs of words are joined to the positions of the same pairs in
     the templates. A match votes for its diagonal, the difference of the two
-    positions: one diagonal with a vote for every pair is a literal copy. For
-    notices, diagonals at most ``drift`` words apart are merged, so that inserted
-    or missing words do not split a match, and the merged span counts if it
-    covers ``least_share`` of the template's pairs; a phrase needs them all. Pairs
-    are compared by 64-bit hashes of their words.
+    positions: one diagonal with a vote for every pair is a literal copy, as a
+    phrase needs it. For notices, neighbouring diagonals are merged, so that
+    inserted or missing words do not split a match. A merged span is verified by
+    place: only pairs that stand within ``drift`` words of where the notice has
+    them count, and they must be ``least_share`` of all its pairs, so its words
+    elsewhere in the text prove nothing. Pairs are compared by 64-bit hashes of
+    their words.
 
     Returns doc_id, n_words, n_base (places of ``phrases``), first_word and
     last_word (smallest and largest start of those, from 0), base_labels, labels
     (with those of ``notices``; sorted, comma-joined) and score (best covered
     share of any template). Null counts as empty text; documents without a place
-    have empty labels. Rows that repeat both id and text are returned once.
+    have empty labels. Every row is returned, repeated ones too.
     """
     templates = [*phrases, *notices]
-    words = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("content"),
+    words = docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
                         F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), BREAKS), "").alias("words"))
     # The last word has no successor; its hash and that of the closing null belong to no template pair.
     pairs = F.transform("words", lambda w, i: F.xxhash64(F.lower(w), F.lower(F.get("words", i + 1))))
-    rolled = words.select("doc_id", "content", F.size("words").cast("long").alias("n_words"),
+    rolled = words.select("doc_id", "row", F.size("words").cast("long").alias("n_words"),
                           F.array_append(pairs, F.xxhash64(F.lit(None).cast("string"), F.lit(None).cast("string"))).alias("pairs"))
     # The outer form: for the inner one Spark infers a filter that would split each text again for every word.
-    votes = (rolled.select("doc_id", "content", "n_words", F.posexplode_outer("pairs").alias("pos", "hash"))
+    votes = (rolled.select("doc_id", "row", "n_words", F.posexplode_outer("pairs").alias("pos", "hash"))
              .join(F.broadcast(_pair_table(docs, templates)), "hash")
-             .select("doc_id", "content", "n_words", "template", (F.col("pos") - F.col("at")).alias("diagonal"), "at")
-             .groupBy("doc_id", "content", "n_words", "template", "diagonal")
+             .select("doc_id", "row", "n_words", "template", (F.col("pos") - F.col("at")).alias("diagonal"), "at")
+             .groupBy("doc_id", "row", "n_words", "template", "diagonal")
              .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("votes")))
 
     facts = docs.sparkSession.createDataFrame(
         [(-1, "", True, False, 1)] + [(i, t.label, t.exact, i < len(phrases), len(t.pairs()))
                                       for i, t in enumerate(templates)],
         "template int, label string, exact boolean, base boolean, pairs int")
-    line = Window.partitionBy("doc_id", "content", "template").orderBy("diagonal")
-    far = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(line) > drift, F.lit(True))
-    spans = (votes.join(F.broadcast(facts), "template").withColumn("new", far.cast("int"))
-             .withColumn("run", F.sum("new").over(line))
-             .groupBy("doc_id", "content", "n_words", "template", "label", "exact", "base", "pairs", "run")
-             .agg(F.min("diagonal").cast("long").alias("start"), F.bit_count(F.bit_or("votes")).alias("covered"))
-             .withColumn("share", F.col("covered") / F.col("pairs")))
+    near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, drift)
+    covered = F.bit_count(F.when(F.col("exact"), F.col("votes")).otherwise(F.bit_or("votes").over(near)))
+    spans = (votes.join(F.broadcast(facts), "template").withColumn("start", F.col("diagonal").cast("long"))
+             .withColumn("share", covered / F.col("pairs")))
     found = (F.col("template") >= 0) & (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(least_share))
     base = found & F.col("base")
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
-    return spans.groupBy("doc_id", "content", "n_words").agg(
+    return spans.groupBy("doc_id", "row", "n_words").agg(
         F.count(F.when(base, 1)).alias("n_base"), F.min(F.when(base, F.col("start"))).alias("first_word"),
         F.max(F.when(base, F.col("start"))).alias("last_word"), labels(base).alias("base_labels"),
         labels(found).alias("labels"),
-        F.coalesce(F.max(F.when(F.col("template") >= 0, F.col("share"))), F.lit(0.0)).alias("score")).drop("content")
+        F.coalesce(F.max(F.when(F.col("template") >= 0, F.col("share"))), F.lit(0.0)).alias("score")).drop("row")
