@@ -198,12 +198,16 @@ class Warehouse:
 
         The versions are to be published like any others; a part without rows becomes empty.
         """
+        written = self.write_outcomes(name, df.withColumn("outcome", F.coalesce(F.col(by).cast("string"), F.lit("none"))))
+        labels = [f"{name}/{'none' if p is None else p}" for p in parts]
+        return {p: {"slot": None, "row_count": 0} for p in labels} | written
+
+    def write_outcomes(self, name: str, df: DataFrame) -> dict[str, dict]:
+        """Write ``df`` in one pass, split by its ``outcome`` column; returns a version of each part that has rows."""
         version = self._new_version()
-        rows = df.withColumn("part", F.coalesce(F.col(by).cast("string"), F.lit("none")))
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(self._slot_path(name, version))
-        there = self._names_in(self._slot_path(name, version))
-        labels = ["none" if p is None else str(p) for p in parts]
-        return {f"{name}/{p}": {"slot": version, "row_count": None if f"part={p}" in there else 0} for p in labels}
+        df.withColumnRenamed("outcome", "part").hint("rebalance", "part").write.partitionBy("part").parquet(self._slot_path(name, version))
+        there = [folder[5:] for folder in self._names_in(self._slot_path(name, version)) if folder.startswith("part=")]
+        return {f"{name}/{p}": {"slot": version, "row_count": None} for p in there}
 
     def parts(self, name: str, parts: list[int | None] | None = None, among: dict[str, dict] | None = None) -> DataFrame | None:
         """Read the current parts of a table, or only the given ones; None if they hold no rows.
@@ -220,7 +224,7 @@ class Warehouse:
         wanted = None if parts is None else {f"{name}/{'none' if p is None else p}" for p in parts}
         paths = [f"{self._slot_path(name, v['slot'])}/part={table.rsplit('/', 1)[1]}" for table, v in sorted(among.items())
                  if table.startswith(f"{name}/") and v["row_count"] != 0 and (wanted is None or table in wanted)]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("slot") if paths else None
 
     def location(self, name: str) -> str:
         """Folder of the last published version of table ``name``."""
