@@ -1,11 +1,14 @@
 """JDBC source and sink for relational warehouses.
 
 Callers pass their own URL and connection properties; nothing here holds a
-host or login. Reads can be split across tasks on a numeric column.
+host or login. Reads can be split across tasks on any column that sorts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,6 +38,25 @@ def jdbc_source(table: str | None, query: str | None) -> str:
     return table if query is None else f"({query.strip().rstrip(';')}) AS q"
 
 
+def split_query(source: str, column: str, parts: int) -> str:
+    """SQL for the smallest key of each of ``parts`` equally large shares of ``source``, the first share left out."""
+    return (f"SELECT min(k) AS k FROM (SELECT {column} AS k, ntile({parts}) OVER (ORDER BY {column}) AS share "
+            f"FROM {source} WHERE {column} IS NOT NULL) AS shares WHERE share > 1 GROUP BY share")
+
+
+def split_predicates(column: str, points: Iterable[object]) -> list[str]:
+    """Conditions that each row meets exactly one of: the ranges between the points, NULL in the first.
+
+    Equal points, as a very common key gives, make one range.
+    """
+    literal = lambda p: str(p) if isinstance(p, (int, float, Decimal)) else "'" + str(p).replace("'", "''") + "'"
+    edges = [literal(p) for p in sorted(set(points))]
+    if not edges:
+        return ["1 = 1"]
+    inner = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(edges, edges[1:])]
+    return [f"({column} < {edges[0]} OR {column} IS NULL)", *inner, f"{column} >= {edges[-1]}"]
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
@@ -42,20 +64,17 @@ def read_jdbc(
     query: str | None = None,
     properties: dict[str, str] | None = None,
     column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
+    num_partitions: int = 1,
 ) -> DataFrame:
     """Read either a table or the result of a SQL query.
 
-    Give ``column`` with bounds and ``num_partitions`` to read in parallel
-    ranges instead of one task.
+    With ``column`` and ``num_partitions``, that many tasks read a share each. The
+    database itself names the borders from the column's distribution, so shares
+    are about equally large however unevenly the keys are spread.
     """
     source = jdbc_source(table, query)
     props = dict(properties or {})
-    if column is not None:
-        return spark.read.jdbc(
-            url, source, column=column, lowerBound=lower_bound, upperBound=upper_bound,
-            numPartitions=num_partitions, properties=props,
-        )
-    return spark.read.jdbc(url, source, properties=props)
+    if column is None or num_partitions < 2:
+        return spark.read.jdbc(url, source, properties=props)
+    borders = spark.read.jdbc(url, jdbc_source(None, split_query(source, column, num_partitions)), properties=props)
+    return spark.read.jdbc(url, source, predicates=split_predicates(column, [r[0] for r in borders.collect()]), properties=props)

@@ -2,10 +2,11 @@
 
 import re
 
+import duckdb
 import pytest
 
 from civmetrics.plans import loading, star, statistics
-from civmetrics.sources.jdbc import jdbc_source
+from civmetrics.sources.jdbc import jdbc_source, split_predicates, split_query
 from civmetrics.sources.schemas import CURATED_SCHEMAS
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, sample_dir
@@ -40,3 +41,15 @@ def test_database_source_is_a_table_or_a_query():
     assert jdbc_source(None, "WITH a AS (SELECT 1) SELECT * FROM a;") == "(WITH a AS (SELECT 1) SELECT * FROM a) AS q"
     with pytest.raises(ValueError):
         jdbc_source(None, None)
+
+
+@pytest.mark.parametrize("keys", [
+    "range(1000)", "(SELECT CASE WHEN range < 700 THEN 5 WHEN range <= 950 THEN range END AS range FROM range(1000))",
+    "(SELECT chr(39) || range AS range FROM range(90))", "(SELECT 1 AS range WHERE false)"])
+def test_parallel_reads_cover_every_row_once(keys):
+    con = duckdb.connect()
+    points = [r[0] for r in con.sql(split_query(f"{keys} AS t", "range", 6)).fetchall()]
+    counts = [con.sql(f"SELECT count(*) FROM {keys} AS t WHERE {p}").fetchall()[0][0] for p in split_predicates("range", points)]
+    assert sum(counts) == con.sql(f"SELECT count(*) FROM {keys} AS t").fetchall()[0][0]
+    if keys == "range(1000)":
+        assert len(counts) == 6 and max(counts) - min(counts) <= 1
