@@ -83,11 +83,6 @@ def whole_number(c: ColumnLike) -> Column:
     return F.round(_col(c).cast("double"), 0).cast("long")
 
 
-def nan_to_null(c: ColumnLike) -> Column:
-    col = _col(c)
-    return F.when(~F.isnan(col), col)
-
-
 def row_mean(*cols: ColumnLike) -> Column:
     """Unweighted mean of the given columns; NULL if any of them is NULL."""
     total = None
@@ -107,10 +102,6 @@ def round_half_even(c: ColumnLike, digits: int = 2) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
-def fill_and_cast(c: ColumnLike, default, dtype: str) -> Column:
-    return F.coalesce(_col(c), F.lit(default)).cast(dtype)
-
-
 def income_status(
     income: ColumnLike,
     overridden: ColumnLike,
@@ -150,8 +141,3 @@ def verdict(p: ColumnLike, alpha: float = 0.05, below: str = "significant",
 def format_stat(c: ColumnLike, digits: int = 2) -> Column:
     """Fixed-point text of a statistic, e.g. r to two decimals, p to four; NULL stays NULL."""
     return F.when(_col(c).isNotNull(), F.format_string(f"%.{digits}f", _col(c)))
-
-
-def not_equal_null_safe(c: ColumnLike, value) -> Column:
-    """``c != value`` where a missing value passes (pandas ``!=`` semantics)."""
-    return ~_col(c).eqNullSafe(F.lit(value))

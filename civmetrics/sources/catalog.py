@@ -5,24 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from civmetrics.sources.schemas import CURATED_SCHEMAS
-
-
-def create_tables(spark: SparkSession, database: str, location: str | None = None) -> list[str]:
-    """Declare the five curated tables (Parquet) in ``database`` if they do not exist.
-
-    Declared keys cannot be enforced by Parquet tables; run the key checks of
-    :mod:`civmetrics.operators.quality` before loading instead.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    created = []
-    for name, schema in CURATED_SCHEMAS.items():
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        where = f" LOCATION '{location.rstrip('/')}/{name}'" if location else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet{where}")
-        created.append(f"{database}.{name}")
-    return created
-
 
 def point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
     """Let the typed table ``name`` hold the Parquet files at ``location``; it is declared if missing.

@@ -66,11 +66,3 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the directory ``path`` with Parquet files, optionally partitioned."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

@@ -19,15 +19,19 @@ def year_column(year: int) -> str:
     return f"y{year}"
 
 
-_EDU_INT_MEASURES = (
-    [f"oosr_{lvl}_age_{sex}" for lvl in ("pre0primary", "primary", "lower_secondary", "upper_secondary")
-     for sex in ("male", "female")]
-    + [f"completion_rate_{lvl}_{sex}" for lvl in ("primary", "lower_secondary", "upper_secondary")
-       for sex in ("male", "female")]
-    + [f"{stage}_proficiency_{subject}" for stage in ("grade_2_3", "primary_end", "lower_secondary_end")
-       for subject in ("reading", "math")]
-    + [f"youth_15_24_literacy_rate_{sex}" for sex in ("male", "female")]
-)
+_EDU_INT_MEASURES = [
+    "oosr_pre0primary_age_male", "oosr_pre0primary_age_female",
+    "oosr_primary_age_male", "oosr_primary_age_female",
+    "oosr_lower_secondary_age_male", "oosr_lower_secondary_age_female",
+    "oosr_upper_secondary_age_male", "oosr_upper_secondary_age_female",
+    "completion_rate_primary_male", "completion_rate_primary_female",
+    "completion_rate_lower_secondary_male", "completion_rate_lower_secondary_female",
+    "completion_rate_upper_secondary_male", "completion_rate_upper_secondary_female",
+    "grade_2_3_proficiency_reading", "grade_2_3_proficiency_math",
+    "primary_end_proficiency_reading", "primary_end_proficiency_math",
+    "lower_secondary_end_proficiency_reading", "lower_secondary_end_proficiency_math",
+    "youth_15_24_literacy_rate_male", "youth_15_24_literacy_rate_female",
+]
 _EDU_DOUBLE_MEASURES = [
     "birth_rate",
     "gross_primary_education_enrollment",

@@ -125,7 +125,7 @@ class HomicideFactMaintainer:
         versions = {self.state_name: {"slot": None, "row_count": len(years)}}  # carries the batch id
         if years:
             known = self.warehouse.parts(self.state_name, years)
-            rows = incoming if known is None else known.unionByName(incoming)
+            rows = incoming if known is None else known.drop("part").unionByName(incoming)
             state = rows.groupBy(*_STATE_COLS).agg(F.sum("copies").cast("long").alias("copies"))
             versions |= self.warehouse.write_parts(self.state_name, state, "year", years)
             fact = fact_from_state(self.warehouse.parts(self.state_name, among=versions))
