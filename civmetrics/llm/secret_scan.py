@@ -64,8 +64,10 @@ def labelled_samples(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Taken from at most ``documents`` documents, chosen by a hash of their ids.
     """
-    some = (docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(F.lit("sample"), doc_id).alias("order"))
-            .orderBy("order").limit(documents).repartition(8))
+    drawn = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(F.lit("sample"), doc_id).alias("order"))
+    # The hashes alone are sorted first, so that only the texts they pick are moved.
+    last = drawn.select("order").orderBy("order").limit(documents).agg(F.max("order")).first()[0]
+    some = drawn.where(F.col("order") <= F.lit(last)).orderBy("order").limit(documents).repartition(8)
     value = lambda pattern, group=0: F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
     secret = F.concat(*[value(pattern, group) for _, pattern, group, _ in PATTERNS.values()])
     rest = F.col("text")
