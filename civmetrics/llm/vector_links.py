@@ -151,28 +151,36 @@ def _padded(nodes: np.ndarray, width: int) -> np.ndarray:
 
 
 def audited_beam(queries: np.ndarray, selves: np.ndarray | None, graph: SmallWorld, exact: np.ndarray, least: float,
-                 beam: int, recall: float, nearest: int = 4) -> int:
-    """The beam, doubled from ``beam`` on, that finds the share ``recall`` of what a comparison with the whole shard finds.
-
-    This must hold for the queries' links and for their ``nearest`` neighbours,
-    linked or not, so that a shard with few links or none tests the search too.
-    ``selves`` are the queries' own nodes, which do not count.
+                 beam: int, recall: float) -> int:
+    """The beam, doubled from ``beam`` on, that finds the share ``recall`` of known links.
+
+    Known are the queries' links, from a comparison with the whole shard, and as
+    many made for the audit: points in random directions from nodes of the
+    shard, at a cosine of exactly ``least``, where links are hardest to find. So
+    a shard with few links or none tests the search too. ``selves`` are the
+    queries' own nodes, which do not count.
     """
-    truth = queries @ exact.T
+    made = np.unique(np.linspace(0, len(exact) - 1, min(len(queries), len(exact))).astype(int))
+    nodes_made = exact[made]
+    aside = np.random.default_rng(len(exact)).normal(size=nodes_made.shape)
+    aside -= np.einsum("kd,kd->k", aside, nodes_made)[:, None] * nodes_made
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    points = np.concatenate([queries, least * nodes_made + np.sqrt(1 - least * least) * aside]).astype(np.float32)
+
+    truth = queries @ exact.T >= least
     if selves is not None:
-        truth[np.arange(len(queries)), selves] = -2
-    nearest = min(nearest, len(exact) - (selves is not None))
-    if not nearest:
-        return beam
-    bounds = np.partition(truth, -nearest, axis=1)[:, -nearest], np.full(len(queries), least)
+        truth[np.arange(len(queries)), selves] = False
+    wanted = truth.sum(axis=1)
     while beam < len(exact):
-        nodes, near = graph.search(queries.astype(np.float32), beam)
-        part = near.min(axis=1) < least - 1e-5  # the others are compared with the whole shard anyway
+        nodes, near = graph.search(points, beam)
+        linked = near >= least - 1e-5
+        part = ~linked.all(axis=1)  # the others are compared with the whole shard anyway
+        met = (nodes[len(queries):] == made[:, None]).any(axis=1) | ~part[len(queries):]
+        nodes, linked, part = nodes[:len(queries)], linked[:len(queries)], part[:len(queries)]
         if selves is not None:
-            near = np.where(nodes == selves[:, None], -2, near)
-        wanted = [(truth >= bound[:, None]).sum(axis=1) for bound in bounds]
-        found = [np.minimum((near >= bound[:, None] - 1e-5).sum(axis=1), n) for bound, n in zip(bounds, wanted, strict=True)]
-        if all(f[part].sum() >= recall * n[part].sum() for f, n in zip(found, wanted, strict=True)):
+            linked &= nodes != selves[:, None]
+        found = np.minimum(linked.sum(axis=1), wanted)
+        if met.mean() >= recall and found[part].sum() >= recall * wanted[part].sum():
             break
         beam *= 2
     return beam
