@@ -189,7 +189,7 @@ def panel_fixed_effects(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------
 # SQL statements (DuckDB dialect) of the exact tables and reports.
 
-_YEARLY_PANEL_SQL = r"""school_years AS (
+PANEL_CTES_SQL = r"""school_years AS (
   SELECT lower(regexp_replace(country_name, '^\s+|\s+$', '', 'g')) AS country, year,
          (CAST(completion_rate_upper_secondary_male AS DOUBLE) + completion_rate_upper_secondary_female) / 2 AS completion_rate,
          (CAST(oosr_upper_secondary_age_male AS DOUBLE) + oosr_upper_secondary_age_female) / 2 AS dropout_rate
@@ -211,7 +211,7 @@ yearly_panel AS (
          avg(value) FILTER (measure = 'rate') AS rate_per_100k_population
   FROM cells WHERE value IS NOT NULL GROUP BY country, year)"""
 
-YEARLY_PANEL_SQL = with_star("SELECT * FROM yearly_panel", _YEARLY_PANEL_SQL)
+YEARLY_PANEL_SQL = with_star("SELECT * FROM yearly_panel", PANEL_CTES_SQL)
 
 YEARLY_SERIES_SQL = with_star("""
 SELECT country, measure, CAST(spot AS INTEGER) AS year,
@@ -222,14 +222,14 @@ FROM (SELECT *, unnest(range(year, coalesce(to_year, year + 1))) AS spot
             FROM (SELECT * FROM yearly_panel UNPIVOT (value FOR measure IN
                     (completion_rate, dropout_rate, gdp, gni, rate_per_100k_population)))
             WHERE measure <> 'gdp' OR value <> 0
-            WINDOW series AS (PARTITION BY country, measure ORDER BY year)))""", _YEARLY_PANEL_SQL)
+            WINDOW series AS (PARTITION BY country, measure ORDER BY year)))""", PANEL_CTES_SQL)
 
 COMPLETION_BY_SPENDING_DECILE_SQL = with_star(r"""
 SELECT CAST(e.decile AS INTEGER) AS decile, any_value(e.lower_edge) AS lower_edge, any_value(e.upper_edge) AS upper_edge,
        count(DISTINCT p.i) AS spending_values, count(s.country) AS pairs,
        avg(s.completion_rate) AS mean_completion_rate, avg(s.dropout_rate) AS mean_dropout_rate
 FROM edges e LEFT JOIN placed p ON e.decile = p.decile LEFT JOIN school_years s ON p.country = s.country AND p.year = s.year
-GROUP BY e.decile""", _YEARLY_PANEL_SQL + r""",
+GROUP BY e.decile""", PANEL_CTES_SQL + r""",
 spent AS (
   SELECT lower(regexp_replace(country, '^\s+|\s+$', '', 'g')) AS country, year, gdp,
          row_number() OVER (ORDER BY gdp) AS i, count(*) OVER () AS n
