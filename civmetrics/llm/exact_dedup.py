@@ -105,17 +105,24 @@ VERDICT = "part int, digest binary, keep_id long, group_size long"
 INDEX = "digest binary, keep_id long, group_size long"
 
 
-def _combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct digest of each part in the rows of this task."""
+def _combine(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The distinct digests of each part in the rows of this task, once in every run of about ``most`` rows."""
+    def told() -> Iterator[pa.RecordBatch]:
+        rows = [(part, *entry) for part, index in indexes.items() for entry in index.live()]
+        return _batches(rows, ["part", "digest", "id", "copies"], [pa.int32(), pa.binary(), pa.int64(), pa.int64()])
+
     indexes: dict[int, CuckooIndex] = {}
+    seen = 0
     for batch in batches:
         for part, digest, doc in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if part not in indexes:
                 indexes[part] = CuckooIndex()
             indexes[part].insert(digest, doc)
-    rows = [(part, *entry) for part, index in indexes.items() for entry in index.live()]
-    yield from _batches(rows, ["part", "digest", "id", "copies"],
-                        [pa.int32(), pa.binary(), pa.int64(), pa.int64()])
+        seen += len(batch)
+        if seen >= most:
+            yield from told()
+            indexes, seen = {}, 0
+    yield from told()
 
 
 def _judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,22 +161,29 @@ def digest_of(text: Column) -> Column:
 NO_ID = -(1 << 62)
 
 
-def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", also: Sequence[str] = ()) -> DataFrame:
+def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", also: Sequence[str] = (),
+                index_rows: int = 500_000) -> DataFrame:
     """Which row of each group of equal texts stays: the one with the largest id.
 
     Returns doc_id, keep_id, group_size, kept and text_sha256 for every row, and
-    the columns of ``docs`` named in ``also``. Null counts as empty text. A row without an id stays only if its whole group has
-    none (keep_id is then null). Rows that repeat both id and text each get a
-    row; all of them carry the same verdict.
+    the columns of ``docs`` named in ``also``. Null counts as empty text. A row
+    without an id stays only if its whole group has none (keep_id is then null).
+    Rows that repeat both id and text each get a row; all of them carry the same
+    verdict.
 
     Texts never move. Each input partition is indexed by itself, its distinct
     digests meet in one index per shuffle partition, and the verdicts return to
     the (partition, digest) they came from. A text that fills a third of the
-    table thus costs one row for each input partition.
+    table thus costs one row for each input partition. An index holds about
+    ``index_rows`` digests: larger tables are dealt over more partitions.
     """
     rows = stored(docs.select(F.spark_partition_id().alias("part"), digest_of(F.col(text)).alias("digest"),
                               F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), *also), "digests")
-    verdicts = (rows.select("part", "digest", "id").mapInArrow(_combine, LOCAL).repartition("digest").mapInArrow(_judge, VERDICT))
+    needed = -(-rows.count() // index_rows)
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = rows.select("part", "digest", "id").mapInArrow(lambda batches: _combine(batches, index_rows), LOCAL)
+    spread = local.repartition(needed, "digest") if needed > usual else local.repartition("digest")
+    verdicts = spread.mapInArrow(_judge, VERDICT)
     return rows.join(verdicts, ["part", "digest"]).select(
         F.expr(f"nullif(id, {NO_ID})").alias("doc_id"), F.expr(f"nullif(keep_id, {NO_ID})").alias("keep_id"), "group_size",
         (F.col("id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"), *also)
