@@ -71,34 +71,45 @@ def _record(page: int, url: str | None, payload: bytes, digest: str, refers_to:
 
 
 def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", level: int = 3,
-                   dictionary: bytes | None = None) -> None:
-    """Write the rows of ``record_plan`` as one archive for each partition of ``records``.
+                   dictionary: bytes | None = None, archive_bytes: int = 128_000_000) -> None:
+    """Write the rows of ``record_plan`` as archives, at least one for each partition of ``records`` that has rows.
 
-    A ``dictionary`` trained before saves planning the records twice.
+    An archive that would exceed ``archive_bytes`` is closed and a new one begins
+    with the dictionary; only a single record may be larger. Rows that repeat a
+    page id get a record each. A ``dictionary`` trained before saves planning the
+    records twice.
     """
     dictionary = train_dictionary(records) if dictionary is None else dictionary
     shared = records.sparkSession.sparkContext.broadcast(dictionary)
 
+    # The writer starts a new file after a number of rows, so each row holds frames up to a number of bytes.
+    row_bytes = min(archive_bytes, 4_000_000)
+    archive_rows = archive_bytes // row_bytes
+
     def frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
         known = zstandard.ZstdCompressionDict(shared.value) if shared.value else None
         packer = zstandard.ZstdCompressor(level=level, dict_data=known, write_checksum=True)
-        lead = [struct.pack("<II", DICTIONARY_FRAME, len(shared.value)) + shared.value]
+        lead = struct.pack("<II", DICTIONARY_FRAME, len(shared.value)) + shared.value
+        row, size, records, rows = [lead], len(lead), 0, 0
+        full = lambda: pa.RecordBatch.from_arrays([pa.array([b"".join(row)], pa.binary())], ["frame"])
         for batch in batches:
-            out = lead
             for at in range(len(batch)):
-                out.append(packer.compress(_record(*(c[at].as_py() for c in batch.columns), date)))
-                if len(out) >= 500:
-                    yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
-                    out = []
-            lead = []
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
+                frame = packer.compress(_record(*(c[at].as_py() for c in batch.columns), date))
+                if records and size + len(frame) > row_bytes:
+                    yield full()
+                    rows += 1
+                    row = [] if rows % archive_rows else [lead]
+                    size, records = sum(map(len, row)), 0
+                row.append(frame)
+                size, records = size + len(frame), records + 1
+        if records:
+            yield full()
 
     columns = records.select("page_id", "url", "payload", "digest", "refers_to")
     (columns.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", EMPTY_FRAME).text(folder))
+     .write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", archive_rows).text(folder))
 
 
 RECORDS = ("page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, "

@@ -25,6 +25,23 @@ def test_archives_round_trip(spark):
         assert bytes(r.payload) == (b"" if again else payload)
 
 
+def test_small_archives_each_carry_the_dictionary(spark):
+    pages = spark.range(300).selectExpr("id page_id", "string(null) url", "repeat(concat('<p>', sha2(string(id), 512)), 20) html").coalesce(1)
+    plan, folder = warc.record_plan(pages), shared_folder(spark, "archives")
+    words = warc.train_dictionary(plan, size=2000)
+    warc.write_archives(plan.coalesce(1), folder, dictionary=words, archive_bytes=10_000)
+    files = spark.read.format("binaryFile").load(folder).collect()
+    assert words and len(files) > 3 and all(f.length <= 10_100 and words in bytes(f.content) for f in files)
+    found = warc.read_archives(spark, folder)
+    assert {r.page_id: bytes(r.payload).decode() for r in found.collect()} == {r.page_id: r.html for r in pages.collect()}
+
+
+def test_no_pages_make_no_records(spark):
+    folder = shared_folder(spark, "archives")
+    warc.write_archives(warc.record_plan(spark.createDataFrame([], "page_id long, url string, html string")), folder)
+    assert warc.read_archives(spark, folder).count() == 0
+
+
 def test_vector_links_match_all_pairs(spark):
     random = np.random.default_rng(5)
     centres = random.normal(size=(250, 16))
