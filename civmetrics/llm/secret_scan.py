@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ CLASSES = "abcdefghijklmnopqrstuvwxyzA0-"
 #: How often each class occurs in a uniformly random string of letters and digits.
 UNIFORM = {**dict.fromkeys(CLASSES[:26], 1 / 62), "A": 25.5 / 62, "0": 10 / 62, "-": 0.5 / 62}
 
-SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
+SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
 
 def _classes(text: Column) -> Column:
@@ -35,27 +36,51 @@ def _classes(text: Column) -> Column:
     return F.transform(F.split(plain, ""), lambda c: F.when(place(c) > 0, place(c)).otherwise(len(CLASSES)) - 1)
 
 
-def _matches(text: Column, quick: str, pattern: str, kind: str, rank: int, group: int = 0, least: int = 0) -> Column:
-    """Spans of all matches whose ``group`` has ``least`` characters, in characters of the text.
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each number, ``merge`` over it and all before it; 0 must change nothing.
+
+    Each step doubles the stretch that a place covers, so n numbers take n log n operations.
+    """
+    step = lambda x, far: F.transform(x, lambda value, i: merge(value, F.coalesce(F.get(x, i - far), F.lit(0))))
+    return _with(numbers, lambda x: F.aggregate(F.filter(F.lit([1 << k for k in range(31)]), lambda far: far < F.size(x)), x, step))
+
+
+def _running_sum(numbers: Column) -> Column:
+    return _running(numbers, lambda a, b: a + b)
+
+
+def _hits(text: Column, quick: str, pattern: str, group: int = 0, least: int = 1) -> Column:
+    """start, end and string of all matches whose ``group`` has ``least`` characters, in characters of the text.
 
     The texts between the matches and the matches themselves give the positions.
     """
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    step = lambda state, p: F.struct(
-        (state["at"] + F.length(p["gap"]) + F.coalesce(F.length(p["hit"]), F.lit(0))).alias("at"),
-        F.when(F.length(p["value"]) >= max(least, 1), F.array_append(state["spans"], F.struct(
-            (state["at"] + F.length(p["gap"])).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-            (state["at"] + F.length(p["gap"]) + F.length(p["hit"])).alias("end")))).otherwise(state["spans"]).alias("spans"))
-    none = F.array().cast(SPAN)
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
-    return F.when(text.rlike(quick), found).otherwise(none)
+    found = lambda group: F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    parts = F.zip_with(F.split(text, pattern, -1), found(0), lambda gap, hit: F.struct(
+        (F.length(gap) + F.coalesce(F.length(hit), F.lit(0))).alias("length"), hit.alias("string")))
+    placed = _with(parts, lambda p: F.zip_with(p, _running_sum(F.transform(p, lambda x: x["length"])), lambda x, end: F.struct(
+        (end - F.length(x["string"])).alias("start"), end.alias("end"), x["string"].alias("string"))))
+    if group:
+        enough = F.zip_with(placed, found(group), lambda x, value: F.when(F.length(value) >= least, x))
+    else:
+        enough = F.transform(placed, lambda x: F.when(F.length(x["string"]) >= least, x))
+    none = F.array().cast("array<struct<start:int,end:int,string:string>>")
+    return F.when(text.rlike(quick), F.filter(enough, lambda x: x.isNotNull())).otherwise(none)
+
+
+def _spans(hits: Column, kind: str, rank: int) -> Column:
+    return F.transform(hits, lambda x: F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+                                                x["end"].alias("end")))
 
 
 def base_spans(text: Column) -> Column:
     """Spans of the fixed patterns, by start and then in the order of ``PATTERNS``."""
     text = F.coalesce(text, F.lit(""))
-    return F.array_sort(F.concat(*[_matches(text, quick, pattern, kind, rank, group, least)
+    return F.array_sort(F.concat(*[_spans(_hits(text, quick, pattern, group, least), kind, rank)
                                    for rank, (kind, (quick, pattern, group, least)) in enumerate(PATTERNS.items())]))
 
 
@@ -113,10 +138,23 @@ def random_spans(text: Column, ratios: list[float], least: float = 12.0) -> Colu
     step = lambda a, b: F.get(table, a * len(CLASSES) + b)
     score = lambda c: F.aggregate(F.zip_with(c, F.slice(c, 2, F.size(c)), step), F.lit(0.0),
                                   lambda total, x: total + F.coalesce(x, F.lit(0.0)))
-    spans = _matches(text, CANDIDATE, CANDIDATE, "random", len(PATTERNS))
-    string = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
     mixed = lambda s: s.rlike("[A-Za-z]") & s.rlike("[0-9]") | s.rlike("[A-Z]") & s.rlike("[a-z]")
-    return F.filter(spans, lambda s: mixed(string(s)) & (score(_classes(string(s))) >= least))
+    random = F.filter(_hits(text, CANDIDATE, CANDIDATE), lambda x: mixed(x["string"]) & (score(_classes(x["string"])) >= least))
+    return _spans(random, "random", len(PATTERNS))
+
+
+def _clear_of(spans: Column, others: Column) -> Column:
+    """Those ``spans`` that overlap none of the ``others``; the spans do not overlap each other.
+
+    Spans are lined up by their end among the others by their start. A span is
+    clear if what comes before it ends by its start.
+    """
+    line = F.array_sort(F.concat(
+        F.transform(spans, lambda s: F.struct(s["end"].alias("at"), F.lit(0).alias("last"), s.alias("span"))),
+        F.transform(others, lambda s: F.struct(s["start"].alias("at"), s["end"].alias("last"), F.lit(None).cast(SPAN).alias("span")))))
+    clear = _with(line, lambda x: F.zip_with(x, _running(F.transform(x, lambda e: e["last"]), F.greatest), lambda e, reached: F.when(
+        reached <= e["span"]["start"], e["span"])))
+    return F.filter(clear, lambda s: s.isNotNull())
 
 
 def scan(docs: DataFrame, samples: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -127,18 +165,32 @@ def scan(docs: DataFrame, samples: DataFrame | None = None, doc_id: str = "doc_i
     Without ``samples`` the models learn from ``labelled_samples`` of the documents.
     """
     ratios = log_ratios(labelled_samples(docs, doc_id, text) if samples is None else samples)
-    more = F.filter(random_spans(F.col(text), ratios), lambda s: ~F.exists(
-        "base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    more = _with(random_spans(F.col(text), ratios), lambda found: F.when(F.size(found) > 0, _clear_of(found, F.col("base_spans")))
+                 .otherwise(found))
     return (docs.withColumn("base_spans", base_spans(F.col(text)))
             .withColumn("spans", F.array_sort(F.concat("base_spans", more))))
 
 
-def redacted(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mask``; overlapping spans share one."""
-    step = lambda state, s: F.struct(
-        F.greatest(state["at"], s["end"]).alias("at"),
-        F.when(s["start"] >= state["at"], F.concat(state["done"], F.substring(text, state["at"] + 1, s["start"] - state["at"]),
-                                                   F.lit(mask))).otherwise(state["done"]).alias("done"))
-    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), step,
-                       lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
+def redacted(text: Column, spans: Column, mask: str = "[secret]", block: int = 1024) -> Column:
+    """The text with every span replaced by ``mask``; overlapping spans share one.
+
+    The text is cut at each start and end of a span and into blocks, within which
+    a piece is found without reading the text from its beginning. Pieces
+    outside all spans stay.
+    """
+    cut = lambda at, opens: F.struct(at.alias("at"), F.lit(opens).alias("opens"))
+    cuts = F.array_sort(F.concat(
+        F.transform(spans, lambda s: cut(s["start"], 1)), F.transform(spans, lambda s: cut(s["end"], -1)),
+        F.transform(F.sequence(F.lit(0), F.length(text), F.lit(block)), lambda at: cut(at, 0))))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block}}}"), F.lit(0))
+
+    def pieces(cuts: Column, blocks: Column) -> Column:
+        opened = _running_sum(F.transform(cuts, lambda c: c["opens"]))
+        placed = F.zip_with(cuts, opened, lambda c, n: F.struct(c["at"].alias("at"), c["opens"].alias("opens"), n.alias("open")))
+        part = lambda c, i: F.substring(F.get(blocks, (c["at"] / block).cast("int")), c["at"] % block + 1,
+                                        F.coalesce(F.get(cuts, i + 1)["at"], F.length(text)) - c["at"])
+        return F.transform(placed, lambda c, i: F.when(c["open"] == 0, part(c, i)).when(
+            (c["open"] == 1) & (c["opens"] == 1), F.lit(mask)))
+
+    done = F.array_join(_with(cuts, lambda c: _with(blocks, lambda b: pieces(c, b))), "")
     return F.when(F.size(spans) > 0, done).otherwise(text)
