@@ -29,7 +29,8 @@ def _spending_with_status(spark: SparkSession, source_dir: str) -> DataFrame:
     names = {y: year_column(y) for y in YEARS}
     income = _income_rows(sources).select("country_name", "_override", F.array(*names.values()).alias("_gni"))
     spending = sources.spending.select("country_name", F.array(*names.values()).alias("_raw"))
-    rows = spending.join(income, "country_name", "left").select(
+    # A whole row of years counts as one value in size estimates, so either table could be taken for one to broadcast.
+    rows = spending.join(income.hint("merge"), "country_name", "left").select(
         "country_name", "_override", "_gni", F.posexplode("_raw").alias("_at", "_text"))
     gni = F.get("_gni", "_at")
     return rows.select(

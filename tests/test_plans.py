@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from civmetrics.plans import checks, loading, reports, statistics
+from civmetrics.plans import checks, loading, panel, reports, statistics
 from civmetrics.plans.study import Study
 from tests.conftest import sample_dir
 
@@ -28,3 +28,9 @@ def test_mart_scans_only_needed_columns_and_year(spark):
     plan = executed_plan(Study(spark, sample_dir("sf0.001")).datamart())
     assert "ReadSchema: struct<country_name:string,y2021:string>" in plan
     assert re.search(r"\(year#\d+ = 2021\)", plan)  # the snapshot-year filter sits on the homicide scan
+
+
+def test_wide_yearly_rows_are_not_broadcast(spark):
+    plan = executed_plan(panel.spending_income_correlation_by_year(spark, sample_dir("sf0.001")))
+    assert re.search(r"SortMergeJoin \[country_name#\d+\], \[country_name#\d+\], Inner", plan)
+    assert "Inner, BuildLeft" not in plan and "Inner, BuildRight" not in plan
