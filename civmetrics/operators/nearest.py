@@ -29,17 +29,26 @@ def patterns(points: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Splits:
-    """Cuts donors with the same columns into leaves: below a threshold to the left, the rest to the right.
+    """Cuts donors into leaves: below a threshold to the left, the rest to the right.
 
     Fitted to a sample; any row finds its leaf, and a set of columns that the
-    sample lacks is one leaf.
+    sample lacks is one leaf. ``view`` (bits of one number; default: all) names the
+    columns that the asking rows have. Only these are cut, since a cut along any
+    other column spreads the same neighbours over more leaves. Donors of a leaf
+    have the same columns of the view, and either all or none have others.
     """
 
     trees: dict[int, list[tuple[int, float, int, int]]] = field(default_factory=dict)
+    view: int = -1
+
+    def kinds(self, points: np.ndarray) -> np.ndarray:
+        kinds = patterns(points)
+        return np.where(kinds & ~self.view, kinds & self.view | 1 << points.shape[1], kinds)
 
     @classmethod
-    def fit(cls, sample: np.ndarray, leaf: int) -> Splits:
-        splits, kinds = cls(), patterns(sample)
+    def fit(cls, sample: np.ndarray, leaf: int, view: int = -1) -> Splits:
+        splits = cls(view=view)
+        kinds = splits.kinds(sample)
         for kind in np.unique(kinds):
             nodes = splits.trees[int(kind)] = []
             waiting = [(sample[kinds == kind], None, 0)]
@@ -51,9 +60,9 @@ class Splits:
                     node = list(nodes[parent])
                     node[2 + side] = here
                     nodes[parent] = tuple(node)
-                if len(rows) <= max(leaf, 1) or not kind:
+                if len(rows) <= max(leaf, 1) or not kind & view & (1 << rows.shape[1]) - 1:
                     continue
-                have = np.flatnonzero(~np.isnan(rows[0]))
+                have = np.flatnonzero((kind & view) >> np.arange(rows.shape[1]) & 1)
                 low, middle, high = np.quantile(rows[:, have], [0.1, 0.5, 0.9], axis=0, method="lower")
                 spread = np.where(high > low, high - low, 0)
                 if not spread.any():
@@ -69,8 +78,9 @@ class Splits:
                 waiting += [(rows[~left], here, 1), (rows[left], here, 0)]
         return splits
 
-    def leaves(self, points: np.ndarray) -> np.ndarray:
-        kinds = patterns(points)
+    def leaves(self, points: np.ndarray, kinds: np.ndarray | None = None) -> np.ndarray:
+        """The leaf of each point; ``kinds`` seeks it among donors of another kind."""
+        kinds = self.kinds(points) if kinds is None else kinds
         out = kinds.astype(np.int64) << 32
         for kind in np.unique(kinds):
             nodes = self.trees.get(int(kind))
@@ -85,31 +95,66 @@ class Splits:
         return out
 
 
+def nearest_view(kinds: np.ndarray, views: Sequence[int]) -> np.ndarray:
+    """For each set of columns, the place of the view that differs from it in the fewest columns."""
+    return np.array([min(range(len(views)), key=lambda v: (int(kind) ^ views[v]).bit_count()) for kind in kinds], np.int32)
+
+
 @dataclass
 class Boxes:
-    """The smallest and largest value of every column in each leaf (NaN: its donors lack the column), and its number of donors."""
+    """The smallest and largest value of every column in each leaf (NaN: its donors lack the column), and its number of donors.
+
+    ``having`` counts the donors with a value of each column (default: all or none).
+    """
 
     leaf: np.ndarray
     low: np.ndarray
     high: np.ndarray
     donors: np.ndarray
+    having: np.ndarray | None = None
+
+    def __post_init__(self) -> None:
+        if self.having is None:
+            self.having = np.where(np.isnan(self.low), 0, self.donors[:, None])
+
+    def least_distances(self, points: np.ndarray, upto: np.ndarray | None = None) -> np.ndarray:
+        """For each point and leaf, a squared distance that no donor in the leaf undercuts; infinite if they share no column.
 
-    def least_distances(self, points: np.ndarray) -> np.ndarray:
-        """For each point and leaf, a squared distance that no donor in the leaf undercuts; infinite if they share no column."""
+        With ``upto``, for each box from a point to its ``upto``.
+        """
+        upto = points if upto is None else upto
         total, shared = np.zeros((len(points), len(self.leaf))), np.zeros((len(points), len(self.leaf)))
-        for x, low, high in zip(points.T, self.low.T, self.high.T, strict=True):
-            gap = np.maximum(np.maximum(low[None] - x[:, None], x[:, None] - high[None]), 0)
+        for x, y, low, high, having in zip(points.T, upto.T, self.low.T, self.high.T, self.having.T, strict=True):
+            gap = np.maximum(np.maximum(low[None] - y[:, None], x[:, None] - high[None]), 0)
             shared += ~np.isnan(gap)
+            gap[:, having < self.donors] = 0  # a donor without the column is not kept away by it
             total += np.nan_to_num(gap, nan=0.0)**2
         return np.where(shared > 0, total * points.shape[1] / np.maximum(shared, 1) * (1 - 1e-9), np.inf)
 
+    def full_leaves(self, k: int, view: int) -> np.ndarray:
+        """Leaves with k donors or more for every column outside ``view``."""
+        outside = (~view >> np.arange(self.low.shape[1]) & 1) > 0
+        return self.leaf[(self.having[:, outside] >= k).all(axis=1)]
+
+    def corner_distances(self, points: np.ndarray) -> np.ndarray:
+        """For each point and leaf, the squared distance of the leaf's farthest corner; infinite if they share no column."""
+        total, shared = np.zeros((len(points), len(self.leaf))), np.zeros((len(points), len(self.leaf)))
+        for x, low, high in zip(points.T, self.low.T, self.high.T, strict=True):
+            gap = np.maximum(x[:, None] - low[None], high[None] - x[:, None])
+            shared += ~np.isnan(gap)
+            total += np.nan_to_num(gap, nan=0.0)**2
+        return np.where(shared > 0, total * points.shape[1] / np.maximum(shared, 1), np.inf)
+
     def first_leaf(self, points: np.ndarray, k: int) -> np.ndarray:
-        """For each point the nearest leaf of k donors or more that has all columns the point lacks; -1 if there is none."""
+        """For each point the leaf with k donors or more for every column the point lacks whose farthest corner is nearest; -1 if there is none.
+
+        A leaf of few, scattered donors surrounds almost every point, but its k-th donor is far and bounds nothing.
+        """
         out = np.full(len(points), -1, np.int64)
         for rows in self._runs(len(points)):
             some = points[rows]
-            lacking = np.isnan(some).astype(float) @ np.isnan(self.low).T.astype(float)
-            distance = np.where((lacking == 0) & (self.donors >= k), self.least_distances(some), np.inf)
+            lacking = np.isnan(some).astype(float) @ (self.having < k).T.astype(float)
+            distance = np.where(lacking == 0, self.corner_distances(some), np.inf)
             best = distance.argmin(axis=1)
             known = np.isfinite(distance[np.arange(len(some)), best])
             out[rows[known]] = self.leaf[best[known]]
@@ -117,16 +162,21 @@ class Boxes:
 
     def other_leaves(self, points: np.ndarray, bounds: np.ndarray, seen: int) -> tuple[np.ndarray, np.ndarray]:
         """(point, leaf) pairs that may hold a donor within the bound of a column that the point lacks; leaf ``seen`` is known."""
-        found = []
-        for rows in self._runs(len(points)):
-            distance = self.least_distances(points[rows])
+        found = [(np.zeros(0, int), np.zeros(0, np.int64))]
+        order = np.lexsort((bounds.max(axis=1), kinds := patterns(points))) if len(points) else np.zeros(0, int)
+        cuts = np.flatnonzero((np.diff(kinds[order]) != 0) | (np.arange(1, len(order)) % 64 == 0)) + 1 if len(order) else []
+        for rows in np.split(order, cuts) if len(order) else []:
+            some = points[rows]  # alike in columns and bound: most leaves are too far from all of them
+            around = self.least_distances(some.min(axis=0)[None], some.max(axis=0)[None])[0]
+            near = np.flatnonzero((around <= bounds[rows].max()) & np.isfinite(around) & (self.leaf != seen))
+            boxes = Boxes(self.leaf[near], self.low[near], self.high[near], self.donors[near], self.having[near])
+            distance = boxes.least_distances(some)
             ask = np.zeros(distance.shape, bool)
-            for bound, high in zip(bounds[rows].T, self.high.T, strict=True):
+            for bound, high in zip(bounds[rows].T, boxes.high.T, strict=True):
                 ask |= (distance <= bound[:, None]) & ~np.isnan(high)[None]
-            ask &= np.isfinite(distance) & (self.leaf != seen)[None]
-            i, leaf = np.nonzero(ask)
-            found.append((rows[i], self.leaf[leaf]))
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, np.int64))
+            i, leaf = np.nonzero(ask & np.isfinite(distance))
+            found.append((rows[i], boxes.leaf[leaf]))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
     def _runs(self, n: int) -> list[np.ndarray]:
         step = max(1, 2_000_000 // max(len(self.leaf), 1))
@@ -137,7 +187,6 @@ def score(receivers: pd.DataFrame, donors: pd.DataFrame, cols: Sequence[str], k:
           within: np.ndarray | None = None) -> tuple[pd.DataFrame, np.ndarray]:
     """The k best donors for every missing cell, and the k-th distance found per receiver and column.
 
-    All donors have the same columns, as those of a leaf do.
     That distance is infinite while fewer than k donors are known, and -1 where
     the receiver has a value. Donors further than ``within``, such a distance
     found before, are left out.
@@ -145,27 +194,31 @@ def score(receivers: pd.DataFrame, donors: pd.DataFrame, cols: Sequence[str], k:
     r = receivers[list(cols)].to_numpy("float64", na_value=np.nan)
     d = donors[list(cols)].to_numpy("float64", na_value=np.nan)
     bounds = np.where(np.isnan(r), np.inf, -1.0)
-    has = np.flatnonzero(~np.isnan(d[:1]).any(axis=0)) if len(d) else []
+    present = ~np.isnan(d)
+    has = np.flatnonzero(present.any(axis=0))
     names, multiples = donors["_dkey"].fillna("").astype(str).to_numpy(), donors["_mult"].to_numpy()
     name_rank = np.unique(names, return_inverse=True)[1] if len(d) else np.zeros(0, int)
     out = []
     for at in range(0, len(r) if len(d) else 0, step := max(1, 4_000_000 // max(len(d), 1))):
         some = r[at:at + step]
         known = ~np.isnan(some)
-        shared = known[:, has].sum(axis=1)
+        shared = known.astype(np.float32) @ present.T.astype(np.float32)
         distance, gap = np.zeros((len(some), len(d))), np.empty((len(some), len(d)))
         for j in has:
             np.subtract(some[:, j, None], d[None, :, j], out=gap)
             gap[~known[:, j]] = 0
+            if not present[:, j].all():
+                gap[:, ~present[:, j]] = 0
             gap *= gap
             distance += gap
-        distance *= (len(cols) / np.maximum(shared, 1))[:, None]
+        distance *= (len(cols) / np.arange(len(cols) + 1).clip(1))[shared.astype(np.int8)]
         distance[shared == 0] = np.inf
         for j in range(len(cols)):
             need = np.flatnonzero(~known[:, j])
             if not len(need) or j not in has:
                 continue
             near = distance[need]
+            near[:, ~present[:, j]] = np.inf
             if within is not None:
                 hopeful = near.min(axis=1) <= within[at + need, j]
                 need, near = need[hopeful], near[hopeful]
@@ -191,57 +244,76 @@ def score(receivers: pd.DataFrame, donors: pd.DataFrame, cols: Sequence[str], k:
     return pd.concat(out, ignore_index=True) if out else none, bounds
 
 
-def nearest_donors(receivers: DataFrame, donors: DataFrame, cols: Sequence[str], k: int, leaf_rows: int = 512, asks: int = 4096) -> DataFrame:
+def nearest_donors(receivers: DataFrame, donors: DataFrame, cols: Sequence[str], k: int, leaf_rows: int = 512, asks: int = 4096,
+                   most_views: int = 8) -> DataFrame:
     """Candidates for every missing cell of ``receivers``, the k nearest donors among them.
 
     ``receivers`` has _grp, _rid, _rid2 and ``cols``; ``donors`` has _grp, _dkey,
-    _mult and ``cols``. Donors are cut into leaves of about ``leaf_rows`` rows that
-    have the same columns. Each receiver first meets its nearest leaf; the k-th
+    _mult and ``cols``. Donors are cut into leaves of about ``leaf_rows`` rows. Each receiver first meets its nearest leaf; the k-th
     distance found there bounds the search, and it meets only those other leaves
     whose box comes that near. A leaf that many receivers ask is copied, one copy
     for each ``asks`` of them, so it never makes one long task.
 
+    Donors are filed once for each view, a set of columns that many receivers have
+    (up to ``most_views``), and cut along these columns alone. So a receiver's
+    neighbours lie in few leaves however many donors there are. Receivers with
+    another set of columns use the view most like it.
+
     The driver sees a sample of donors, which only shapes the leaves, and one box
-    for each leaf: at most about ``MOST_LEAVES`` for each group and set of columns.
+    for each leaf: at most about ``MOST_LEAVES`` for each group, view and set of columns.
     """
     spark, cols = receivers.sparkSession, list(cols)
     size = donors.count()
     leaf_rows = max(leaf_rows, size // MOST_LEAVES)
     most = max(20_000, 8 * (size // leaf_rows))
     sample = donors.select(*cols).orderBy(F.xxhash64(*cols)).limit(most).toPandas().to_numpy("float64", na_value=np.nan)
-    splits = Splits.fit(sample, leaf_rows * len(sample) // max(size, 1))
+    kind = sum((F.col(c).isNotNull().cast("long") * (1 << j) for j, c in enumerate(cols)), F.lit(0))
+    kinds = receivers.groupBy(kind.alias("kind")).count().where("kind > 0").orderBy(F.desc("count"), "kind").collect()
+    asking = sum(r["count"] for r in kinds)
+    views = [r["kind"] for r in kinds[:most_views] if r["count"] * 100 >= asking] or [(1 << len(cols)) - 1]
+    splits = [Splits.fit(sample, leaf_rows * len(sample) // max(size, 1), view) for view in views]
 
-    @F.pandas_udf("long")
-    def leaf_of(points: pd.DataFrame) -> pd.Series:
-        return pd.Series(splits.leaves(points.to_numpy("float64", na_value=np.nan)))
-
-    filed = materialize(donors.withColumn("leaf", leaf_of(F.struct(*cols))))
-    edges = filed.groupBy("_grp", "leaf").agg(F.count("*").alias("n"), *[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in cols]).toPandas()
+    def file(batches):
+        for rows in batches:
+            points = rows[cols].to_numpy("float64", na_value=np.nan)
+            for view, cuts in enumerate(splits):
+                yield rows.assign(view=np.int32(view), leaf=cuts.leaves(points))
+
+    filed = materialize(donors.select("_grp", "_dkey", "_mult", *cols).mapInPandas(
+        file, "_grp string, _dkey string, _mult long, " + ", ".join(f"`{c}` double" for c in cols) + ", view int, leaf long"))
+    edges = filed.groupBy("_grp", "view", "leaf").agg(
+        F.count("*").alias("n"), *[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max, F.count) for c in cols]).toPandas()
     boxes = {g: Boxes(b["leaf"].to_numpy(), *(b[[f"{f}_{c}" for c in cols]].to_numpy("float64", na_value=np.nan) for f in ("min", "max")),
-                      b["n"].to_numpy()) for g, b in edges.groupby("_grp")}
-    ask_schema = "_grp string, _rid long, _rid2 int, " + ", ".join(f"`{c}` double" for c in cols) + ", leaf long"
-    ask_columns = ["_grp", "_rid", "_rid2", *cols, "leaf"]
+                      b["n"].to_numpy(), b[[f"count_{c}" for c in cols]].to_numpy()) for g, b in edges.groupby(["_grp", "view"])}
+    ask_schema = "_grp string, _rid long, _rid2 int, " + ", ".join(f"`{c}` double" for c in cols) + ", view int, leaf long"
+    ask_columns = ["_grp", "_rid", "_rid2", *cols, "view", "leaf"]
 
     def first(batches):
         for rows in batches:
-            rows["leaf"] = np.int64(-1)
-            for group, some in rows.groupby("_grp"):
+            kinds, which = np.unique(patterns(rows[cols].to_numpy("float64", na_value=np.nan)), return_inverse=True)
+            rows["view"], rows["leaf"] = nearest_view(kinds, views)[which], np.int64(-1)
+            for group, some in rows.groupby(["_grp", "view"]):
                 if group in boxes:
-                    rows.loc[some.index, "leaf"] = boxes[group].first_leaf(some[cols].to_numpy("float64", na_value=np.nan), k)
+                    view, points = group[1], some[cols].to_numpy("float64", na_value=np.nan)
+                    # Rows with just the view's columns start in the leaf around them, others look for a close one.
+                    leaf = splits[view].leaves(points, np.full(len(points), views[view] | 1 << len(cols)))
+                    search = (patterns(points) != views[view]) | ~np.isin(leaf, boxes[group].full_leaves(k, views[view]))
+                    leaf[search] = boxes[group].first_leaf(points[search], k)
+                    rows.loc[some.index, "leaf"] = leaf
             yield rows[ask_columns]
 
     def meet(asked: DataFrame, scorer, schema: str) -> DataFrame:
-        counts = asked.groupBy("_grp", "leaf").count().select("_grp", "leaf", F.ceil(F.col("count") / asks).cast("int").alias("copies"))
-        copies = F.broadcast(spark.createDataFrame(counts.collect(), "_grp string, leaf long, copies int"))  # one row for each leaf at most
-        mine = asked.join(copies, ["_grp", "leaf"]).withColumn("copy", F.pmod("_rid", "copies").cast("int")).drop("copies")
-        theirs = filed.join(copies, ["_grp", "leaf"]).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
+        counts = asked.groupBy("_grp", "view", "leaf").count().select("_grp", "view", "leaf", F.ceil(F.col("count") / asks).cast("int").alias("copies"))
+        copies = F.broadcast(spark.createDataFrame(counts.collect(), "_grp string, view int, leaf long, copies int"))  # one row for each leaf at most
+        mine = asked.join(copies, ["_grp", "view", "leaf"]).withColumn("copy", F.pmod("_rid", "copies").cast("int")).drop("copies")
+        theirs = filed.join(copies, ["_grp", "view", "leaf"]).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))  # scoring is CPU work: small inputs must not be merged into few tasks
-        key = ["_grp", "leaf", "copy"]
+        key = ["_grp", "view", "leaf", "copy"]
         return mine.repartition(parts, *key).groupBy(*key).cogroup(theirs.repartition(parts, *key).groupBy(*key)).applyInPandas(scorer, schema)
 
     def begin(asking: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         best, found_bounds = score(asking, found, cols, k)
-        group, seen = asking["_grp"].iloc[0] if len(asking) else None, asking["leaf"].iloc[0] if len(asking) else -1
+        group, seen = (tuple(asking[["_grp", "view"]].iloc[0]), asking["leaf"].iloc[0]) if len(asking) else (None, -1)
         more = asking.iloc[:0].assign(**dict.fromkeys(bounds, 0.0))
         if group in boxes:
             i, leaf = boxes[group].other_leaves(asking[cols].to_numpy("float64", na_value=np.nan), found_bounds, seen)
@@ -252,8 +324,8 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, cols: Sequence[str],
         return score(asking, found, cols, k, asking[bounds].to_numpy("float64"))[0]
 
     bounds = [f"_bound_{j}" for j in range(len(cols))]
-    both = [*CANDIDATES, "_grp", *cols, "leaf", *bounds]
+    both = [*CANDIDATES, "_grp", *cols, "view", "leaf", *bounds]
     begun = materialize(meet(receivers.select("_grp", "_rid", "_rid2", *cols).mapInPandas(first, ask_schema), begin,
-                             CANDIDATE_SCHEMA + ", _grp string, " + ", ".join(f"`{c}` double" for c in cols) + ", leaf long, " + ", ".join(f"{b} double" for b in bounds)))
+                             CANDIDATE_SCHEMA + ", _grp string, " + ", ".join(f"`{c}` double" for c in cols) + ", view int, leaf long, " + ", ".join(f"{b} double" for b in bounds)))
     rest = meet(begun.where("leaf is not null").select(*ask_columns, *bounds), finish, CANDIDATE_SCHEMA)
     return begun.where("leaf is null").select(*CANDIDATES).unionByName(rest)

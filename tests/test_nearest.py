@@ -3,7 +3,7 @@
 import numpy as np
 
 from civmetrics.operators.impute import knn_impute
-from civmetrics.operators.nearest import Boxes, Splits
+from civmetrics.operators.nearest import Boxes, Splits, nearest_donors
 
 
 def made_up(n, seed):
@@ -56,3 +56,15 @@ def test_most_boxes_are_skipped():
             assert needed <= asked
     asks, _ = boxes.other_leaves(some, bounds, -1)
     assert len(asks) < 0.35 * len(some) * len(leaves)
+
+
+def test_rows_lacking_a_wide_column_meet_few_leaves(spark):
+    """Leaves cut along a column that the asking rows lack would each hold some of a row's neighbours."""
+    random = np.random.default_rng(7)
+    points = np.stack([random.uniform(0, 10, 12_000), random.uniform(0, 10, 12_000), random.exponential(5000, 12_000)], axis=1)
+    donors = spark.createDataFrame([("", f"n{i}", 1, *map(float, p)) for i, p in enumerate(points)],
+                                   "_grp string, _dkey string, _mult long, a double, b double, c double")
+    asking = spark.createDataFrame([("", i, 0, float(p[0]), float(p[1]), None) for i, p in enumerate(random.uniform(0, 10, (500, 2)))],
+                                   "_grp string, _rid long, _rid2 int, a double, b double, c double")
+    found = nearest_donors(asking, donors, ["a", "b", "c"], 5, leaf_rows=100).count()
+    assert 500 * 5 <= found < 500 * 10
