@@ -1,13 +1,11 @@
-"""Near-duplicate vectors: a hierarchical navigable small-world graph per shard, searched for every vector."""
+"""Near-duplicate vectors: shards around centres, which a hierarchical navigable small-world graph finds for every vector."""
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +78,7 @@ def choose_links(vectors: np.ndarray, nodes: np.ndarray, near: np.ndarray, most:
 
 
 class SmallWorld:
-    """The graph of one shard. Layer k holds the first 1/16**k of the nodes; layer 0 holds all."""
+    """A graph of vectors. Layer k holds the first 1/16**k of the nodes; layer 0 holds all."""
 
     def __init__(self, vectors: np.ndarray, beam: int = 32, batch: int = 1024):
         self.vectors = np.concatenate([vectors, np.zeros((1, vectors.shape[1]))]).astype(np.float32)
@@ -152,10 +150,10 @@ def _padded(nodes: np.ndarray, width: int) -> np.ndarray:
 
 def audited_beam(queries: np.ndarray, selves: np.ndarray | None, graph: SmallWorld, exact: np.ndarray, least: float,
                  beam: int, recall: float, nearest: int = 4) -> int:
-    """The beam, doubled from ``beam`` on, that finds the share ``recall`` of what a comparison with the whole shard finds.
+    """The beam, doubled from ``beam`` on, that finds the share ``recall`` of what a comparison with all nodes finds.
 
     This must hold for the queries' links and for their ``nearest`` neighbours,
-    linked or not, so that a shard with few links or none tests the search too.
+    linked or not, so that a graph with few links or none tests the search too.
     ``selves`` are the queries' own nodes, which do not count.
     """
     truth = queries @ exact.T
@@ -167,7 +165,7 @@ def audited_beam(queries: np.ndarray, selves: np.ndarray | None, graph: SmallWor
     bounds = np.partition(truth, -nearest, axis=1)[:, -nearest], np.full(len(queries), least)
     while beam < len(exact):
         nodes, near = graph.search(queries.astype(np.float32), beam)
-        part = near.min(axis=1) < least - 1e-5  # the others are compared with the whole shard anyway
+        part = near.min(axis=1) < least - 1e-5  # the others have more links than the beam holds
         if selves is not None:
             near = np.where(nodes == selves[:, None], -2, near)
         wanted = [(truth >= bound[:, None]).sum(axis=1) for bound in bounds]
@@ -178,31 +176,6 @@ def audited_beam(queries: np.ndarray, selves: np.ndarray | None, graph: SmallWor
     return beam
 
 
-def links_between(queries: np.ndarray, graph: SmallWorld, exact: np.ndarray, least: float, beam: int,
-                  recall: float, own: bool = False, audit: int = 200) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (query, node) with a cosine of ``least`` or more, in runs of bounded size.
-
-    ``own`` says that the queries are the graph's own vectors, in the same order.
-    The beam is set by ``audited_beam``. A query whose beam holds nothing but links may have
-    more: its beam is widened to the whole shard.
-    """
-    rough = queries.astype(np.float32)
-    some = np.unique(np.linspace(0, len(queries) - 1, min(audit, len(queries))).astype(int))
-    beam = audited_beam(queries[some], some if own else None, graph, exact, least, beam, recall)
-    step, few = (max(1, min(1024, cells // len(exact))) for cells in (50_000_000, 4_000_000))
-    for at in range(0, len(queries), step):
-        nodes, near = graph.search(rough[at:at + step], beam)
-        full = near.min(axis=1) >= least - 1e-5
-        q, k = np.nonzero((near >= least - 1e-5) & ~full[:, None])
-        a, b = q + at, nodes[q, k]
-        sure = np.einsum("kd,kd->k", queries[a], exact[b]) >= least
-        yield a[sure], b[sure]
-        whole = np.flatnonzero(full) + at
-        for some in np.split(whole, range(few, len(whole), few)):
-            x, y = np.nonzero(queries[some] @ exact.T >= least)
-            yield some[x], y
-
-
 def _spanning(links: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray) -> np.ndarray:
     """The smallest node that each node reaches over the links and those that gave ``label``."""
     a, b = (np.concatenate(side) for side in zip(*links, (np.arange(len(label)), label), strict=True))
@@ -217,8 +190,68 @@ def _spanning(links: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray) ->
         label = new
 
 
+def unit(vectors: pd.Series) -> np.ndarray:
+    points = np.stack(vectors.to_numpy()).astype(np.float64)
+    points /= np.abs(points).max(axis=1, keepdims=True)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+class Centres:
+    """Centres of shards. Every vector belongs to its ``width`` nearest ones, so that linked vectors meet in a shard.
+
+    Centres are vectors of a sample, none near another: many centres within one
+    group of near copies would part it. The width is the smallest at which the
+    share ``recall`` of linked vectors meets, measured where it is hardest: each
+    vector tried has a partner at a cosine of exactly ``least``, in the direction of
+    another vector.
+    """
+
+    def __init__(self, sample: np.ndarray, count: int, least: float, beam: int, recall: float):
+        tried, points = sample[-1024:], sample[:count]
+        close = np.tril(points @ points.T, -1) >= 2 * least ** 2 - 1  # within twice the angle of a link
+        points = points[~close.any(axis=1)]
+        self.graph = SmallWorld(points)
+        aside = np.roll(tried, 1, axis=0)
+        aside = aside - np.einsum("kd,kd->k", aside, tried)[:, None] * tried
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+        partners = least * tried + (1 - least ** 2) ** 0.5 * aside
+        self.beam, self.width = audited_beam(tried[:200], None, self.graph, points, least, beam, recall), 1
+        while self.width < len(points):
+            a, b = self.nearest(tried), self.nearest(partners)
+            if ((a[:, :, None] == b[:, None]) & (a >= 0)[:, :, None]).any(axis=(1, 2)).mean() >= recall:
+                break
+            self.width += 1
+            self.beam = max(self.beam, self.width)
+
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        """The centres of each vector (-1: none)."""
+        found = []
+        for at in range(0, len(points), 1024):
+            nodes, near = self.graph.search(points[at:at + 1024].astype(np.float32), self.beam)
+            found.append(np.take_along_axis(nodes, np.argsort(-near, axis=1, kind="stable")[:, :self.width], axis=1))
+        return np.concatenate(found)
+
+
+def links_within(points: np.ndarray, asks: np.ndarray, centres: np.ndarray, shard: int,
+                 least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (asking row, other row) of a shard with a cosine of ``least`` or more, in runs of bounded size.
+
+    Rows that also meet in a shard of a smaller number are linked there.
+    """
+    earlier = np.where((centres >= 0) & (centres < shard), centres, -1)
+    asking = np.flatnonzero(asks)
+    step = max(1, 1_000_000 // len(points))
+    for at in range(0, len(asking), step):
+        a, b = np.nonzero(points[asking[at:at + step]] @ points.T >= least)
+        a = asking[at:at + step][a]
+        a, b = a[a != b], b[a != b]
+        again = ((earlier[a][:, :, None] == earlier[b][:, None]) & (earlier[a] >= 0)[:, :, None]).any(axis=(1, 2))
+        yield a[~again], b[~again]
+
+
 def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", least: float = 0.95,
-                 beam: int = 24, recall: float = 0.98, shards: int = 8, shard_values: int = 16_000_000) -> DataFrame:
+                 beam: int = 24, recall: float = 0.98, shards: int = 8, shard_rows: int = 64, most_shards: int = 4096,
+                 asks: int = 4096) -> DataFrame:
     """Vectors linked by a cosine of ``least`` or more, and their groups.
 
     Returns vec_id, n_links (other vectors linked directly), component_id
@@ -227,71 +260,59 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     without an id. Only vectors of one length are compared.
 
     Equal vectors are one class: its smallest id stands for all, and its copies
-    only add to the counts. These ids are hashed over ``shards`` shards, more if
-    a shard would exceed ``shard_values`` numbers. One graph is built for each,
-    and every shard's vectors are searched in every graph. Search finds
-    candidates; the cosine in double precision decides. Rows that repeat an id
-    count as one vector.
+    only add to the counts. There is a shard for each ``shard_rows`` classes, at
+    least ``shards`` and at most ``most_shards``, around centres from a sample of at
+    most ``most_shards`` + 1,024 classes. A graph of the centres is searched for every
+    class, which joins the shards of its nearest centres (see ``Centres``). Within a
+    shard the cosine in double precision decides. A large shard is copied, one copy
+    for each ``asks`` of its rows, so it never makes one long task. Rows that repeat
+    an id count as one vector.
     """
-    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("v"))
-    fine = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
+    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).alias("v"))
+    exact = F.col("v").cast("array<double>")
+    fine = F.forall(exact, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(exact, lambda x: x != 0)
     usable = F.col("vec_id").isNotNull() & F.coalesce(fine, F.lit(False))
-    keys = [F.when(usable, F.xxhash64(F.lit(seed), "v")).alias(seed) for seed in ("key_a", "key_b")]
+    keys = [F.when(usable, F.xxhash64(F.lit(seed), exact)).alias(seed) for seed in ("key_a", "key_b")]
     keyed = rows.select("vec_id", *keys)
     classes = stored(keyed.where("key_a is not null").groupBy("key_a", "key_b").agg(
         F.min("vec_id").alias("first"), F.count_distinct("vec_id").alias("copies")), "classes")
     single = (rows.select("*", *keys).join(classes, ["key_a", "key_b"]).where("vec_id = first")
-              .select("vec_id", "v", "copies"))
-    count = max(shards, -(-(single.agg(F.sum(F.size("v"))).first()[0] or 0) // shard_values))
-
-    def build(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("order").drop_duplicates("vec_id")
-        points = np.stack(block["v"].to_numpy()).astype(np.float64)
-        points /= np.abs(points).max(axis=1, keepdims=True)
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
-        graph = SmallWorld(points)
-        data = pickle.dumps((block["vec_id"].to_numpy(), block["copies"].to_numpy(), points, graph.layers), protocol=5)
-        return pd.DataFrame({"length": [len(points[0])], "shard": [block["shard"].iloc[0]], "graph": [data]})
-
-    graphs = stored(
-        single.select("vec_id", "v", "copies", F.size("v").alias("length"), F.xxhash64(F.lit("order"), "vec_id").alias("order"),
-                      F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias("shard"))
-        .groupBy("length", "shard").applyInPandas(build, "length int, shard int, graph binary"), "graphs")
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[tuple, dict[str, pa.Scalar]] = {}
+              .select("vec_id", "v", "copies", F.size("v").alias("length")))
+    count = min(most_shards, max(shards, classes.count() // shard_rows))
+    sample = single.orderBy(F.xxhash64(F.lit("sample"), "vec_id")).limit(count + 1024).select("length", "v").toPandas()
+    centres = {length: Centres(unit(some["v"]), max(1, count * len(some) // len(sample)), least, beam, recall)
+               for length, some in sample.groupby("length")}
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for length, asks, holds, role, data in zip(*batch.columns, strict=True):
-                pair = waiting.setdefault(key := (length.as_py(), asks.as_py(), holds.as_py()), {})
-                pair[role.as_py()] = data
-                if len(pair) == 2:
-                    del waiting[key]
-                    ids, _, points, _ = pickle.loads(pair["asks"].as_buffer())
-                    others, copies, exact, layers = pickle.loads(pair["holds"].as_buffer())
-                    graph = SmallWorld.__new__(SmallWorld)
-                    graph.layers = layers
-                    graph.vectors = np.concatenate([exact, np.zeros((1, exact.shape[1]))]).astype(np.float32)
-                    names = np.concatenate([ids, others])
-                    n, root = np.zeros(len(names), np.int64), np.arange(len(names))
-                    waiting_links, size = [], 0
-                    for a, b in links_between(points, graph, exact, least, beam, recall, key[1] == key[2]):
-                        if key[1] == key[2]:
-                            a, b = a[a != b], b[a != b]
-                        n[:len(ids)] += np.bincount(a, copies[b], len(ids)).astype(np.int64)
-                        waiting_links.append((a, b + len(ids)))
-                        size += len(a)
-                        if size > 4_000_000:
-                            root, waiting_links, size = _spanning(waiting_links, root), [], 0
-                    root = _spanning(waiting_links, root)
-                    told = (n > 0) | (root != np.arange(len(names)))
-                    yield pa.RecordBatch.from_arrays([pa.array(names[told]), pa.array(n[told]), pa.array(names[root[told]])],
-                                                     ["vec_id", "n", "root"])
-
-    every = F.sequence(F.lit(0), F.lit(count - 1))
-    asks = graphs.select("length", F.col("shard").alias("asks"), F.explode(every).alias("holds"), F.lit("asks").alias("role"), "graph")
-    holds = graphs.select("length", F.explode(every).alias("asks"), F.col("shard").alias("holds"), F.lit("holds").alias("role"), "graph")
-    found = stored(asks.unionByName(holds).repartition(count * count, "length", "asks", "holds")
-                   .mapInArrow(search, "vec_id long, n long, root long"), "links")
+            for length, block in batch.groupby("length"):
+                near = centres[length].nearest(unit(block["v"])) if length in centres else np.zeros((len(block), 1), np.int64)
+                yield block.assign(centres=list(near))
+
+    def link(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("asks", ascending=False).drop_duplicates("vec_id")
+        ids, copies, near = block["vec_id"].to_numpy(), block["copies"].to_numpy(), np.stack(block["centres"].to_numpy())
+        n, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        waiting, size = [], 0
+        for a, b in links_within(unit(block["v"]), block["asks"].to_numpy(), near, block["shard"].iloc[0], least):
+            n += np.bincount(a, copies[b], len(ids)).astype(np.int64)
+            waiting.append((a, b))
+            size += len(a)
+            if size > 4_000_000:
+                root, waiting, size = _spanning(waiting, root), [], 0
+        root = _spanning(waiting, root)
+        told = (n > 0) | (root != np.arange(len(ids)))
+        return pd.DataFrame({"vec_id": ids[told], "n": n[told], "root": ids[root[told]]})
+
+    kind = single.schema["v"].dataType.simpleString()
+    dealt = stored(single.mapInPandas(deal, f"vec_id long, v {kind}, copies long, length int, centres array<int>"), "dealt")
+    member = dealt.select("*", F.explode("centres").alias("shard")).where("shard >= 0")
+    sizes = member.groupBy("length", "shard").agg(F.ceil(F.count("*") / asks).cast("int").alias("parts"))
+    found = stored(
+        member.join(F.broadcast(sizes), ["length", "shard"])
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        .withColumn("asks", F.pmod(F.xxhash64("vec_id"), F.col("parts")) == F.col("part"))
+        .groupBy("length", "shard", "part").applyInPandas(link, "vec_id long, n long, root long"), "links")
     groups = components(found, "vec_id", "root").withColumnRenamed("node", "vec_id")
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     told = (classes.join(counts, F.col("first") == counts["vec_id"], "left").drop("vec_id")

@@ -58,6 +58,21 @@ def test_vector_links_match_all_pairs(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_linked_vectors_meet_in_few_small_shards():
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(6000, 32))
+    vectors[:600] = vectors[0] + random.normal(size=(600, 32)) * 0.1  # a group of near copies
+    vectors[1000:2000] = vectors[2000:3000] + random.normal(size=(1000, 32)) * 0.2
+    vectors = random.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    centres = vector_links.Centres(vectors[:1200], 100, 0.95, 24, 0.98)
+    near = centres.nearest(vectors)
+    member = np.zeros((6000, 101), np.float32)
+    np.put_along_axis(member, near, 1, axis=1)
+    a, b = np.nonzero(np.triu(vectors @ vectors.T >= 0.95, 1))
+    assert len(a) > 100_000 and ((member @ member.T)[a, b] > 0).mean() >= 0.98
+    assert (member.sum(axis=0)**2).sum() < 0.2 * len(vectors)**2  # comparisons within shards, of all pairs
+
+
 def test_beam_is_audited_without_links():
     random = np.random.default_rng(9)
     vectors = random.normal(size=(3000, 64))
