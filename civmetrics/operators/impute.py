@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from civmetrics.operators.materialize import materialize
+from civmetrics.operators.materialize import store
 from civmetrics.operators.nearest import nearest_donors
 from civmetrics.operators.ranking import exact_quantiles
 from civmetrics.operators.reshape import replicate, with_scalars
@@ -70,7 +70,7 @@ def knn_impute(
     original = df.columns
     typed = df.select(*[F.col(c).cast("double").alias(c) if c in cols else F.col(c) for c in original])
     group = F.coalesce(F.col(partition_by).cast("string"), F.lit("")) if partition_by else F.lit("")
-    distinct = materialize(
+    distinct = store(
         typed.groupBy(*original).agg(F.count(F.lit(1)).alias("_mult")).withColumn("_grp", group)
         .withColumn("_rid", F.xxhash64("_grp", F.to_json(F.struct(*cols)))).withColumn("_rid2", F.hash(F.to_json(F.struct(*cols)), "_grp"))
     )

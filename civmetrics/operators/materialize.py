@@ -8,6 +8,8 @@ plan below them is dropped. Without such a folder the frame is persisted
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -36,3 +38,13 @@ def materialize(df: DataFrame) -> DataFrame:
         return saved
     stored.count()
     return stored
+
+
+def store(df: DataFrame) -> DataFrame:
+    """As ``materialize``, for large frames: one compressed copy by columns instead of cached blocks and whole rows."""
+    folder = checkpoint_dir(df)
+    if not folder:
+        return materialize(df)
+    path = f"{folder}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

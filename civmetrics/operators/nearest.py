@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civmetrics.operators.materialize import materialize
+from civmetrics.operators.materialize import store
 
 # What runs in Python workers travels to them by value (no install needed there).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -279,7 +279,7 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, cols: Sequence[str],
             for view, cuts in enumerate(splits):
                 yield rows.assign(view=np.int32(view), leaf=cuts.leaves(points))
 
-    filed = materialize(donors.select("_grp", "_dkey", "_mult", *cols).mapInPandas(
+    filed = store(donors.select("_grp", "_dkey", "_mult", *cols).mapInPandas(
         file, "_grp string, _dkey string, _mult long, " + ", ".join(f"`{c}` double" for c in cols) + ", view int, leaf long"))
     edges = filed.groupBy("_grp", "view", "leaf").agg(
         F.count("*").alias("n"), *[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max, F.count) for c in cols]).toPandas()
@@ -325,7 +325,7 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, cols: Sequence[str],
 
     bounds = [f"_bound_{j}" for j in range(len(cols))]
     both = [*CANDIDATES, "_grp", *cols, "view", "leaf", *bounds]
-    begun = materialize(meet(receivers.select("_grp", "_rid", "_rid2", *cols).mapInPandas(first, ask_schema), begin,
+    begun = store(meet(receivers.select("_grp", "_rid", "_rid2", *cols).mapInPandas(first, ask_schema), begin,
                              CANDIDATE_SCHEMA + ", _grp string, " + ", ".join(f"`{c}` double" for c in cols) + ", view int, leaf long, " + ", ".join(f"{b} double" for b in bounds)))
     rest = meet(begun.where("leaf is not null").select(*ask_columns, *bounds), finish, CANDIDATE_SCHEMA)
     return begun.where("leaf is null").select(*CANDIDATES).unionByName(rest)

@@ -1,8 +1,12 @@
 """The box index of the nearest-row fill against all pairs, on random measures made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import unquote, urlparse
+
 import numpy as np
 
 from civmetrics.operators.impute import knn_impute
+from civmetrics.operators.materialize import materialize, store
 from civmetrics.operators.nearest import Boxes, Splits, nearest_donors
 
 
@@ -68,3 +72,15 @@ def test_rows_lacking_a_wide_column_meet_few_leaves(spark):
                                    "_grp string, _rid long, _rid2 int, a double, b double, c double")
     found = nearest_donors(asking, donors, ["a", "b", "c"], 5, leaf_rows=100).count()
     assert 500 * 5 <= found < 500 * 10
+
+
+def test_large_frames_are_stored_once_and_compressed(spark):
+    rows = spark.range(20_000).selectExpr("id", "id % 7 + 0.5d a", "if(id % 3 = 0, null, 1.5d) b", "concat('area ', id % 50) name")
+    kept = store(rows)
+    paths = [Path(unquote(urlparse(f).path)) for f in kept.inputFiles()]
+    cached = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(cached.rglob("part-*"))
+    assert materialize(rows).count() == 20_000
+    whole = sum(p.stat().st_size for p in set(cached.rglob("part-*")) - before)
+    assert 0 < sum(p.stat().st_size for p in paths) < whole / 2
+    assert not kept.is_cached and kept.dtypes == rows.dtypes and kept.exceptAll(rows).isEmpty() and kept.count() == 20_000
