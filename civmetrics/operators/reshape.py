@@ -33,14 +33,15 @@ def melt_years(
 
     ``year_columns`` maps each wanted year to its column. Pass only the years
     you need: a filter on the melted year is not pushed below the unpivot.
-    All year columns are cast to ``value_type`` first so the unpivot sees one
-    type. The result has the id columns, ``year`` (int) and ``value_name``.
+    The result has the id columns, ``year`` (int) and ``value_name``, cast to
+    ``value_type``. The cells are unfolded from an array, not by Spark's
+    ``unpivot``: a plan that reads an unpivoted table twice computes and
+    shuffles it twice, while equal parts of this one are shared.
     """
-    wide = df.select(
-        *ids, *[F.col(col).cast(value_type).alias(str(year)) for year, col in year_columns.items()]
-    )
-    long = wide.unpivot(list(ids), [str(y) for y in year_columns], "year", value_name)
-    return long.select(*ids, F.col("year").cast("int").alias("year"), value_name)
+    cells = F.array(*[
+        F.struct(F.lit(year).cast("int").alias("year"), F.col(col).cast(value_type).alias(value_name))
+        for year, col in year_columns.items()])
+    return df.select(*ids, F.inline(cells))
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from civmetrics.operators.reshape import melt_years
 from civmetrics.plans import checks, loading, panel, reports, statistics
 from civmetrics.plans.study import Study
 from tests.conftest import sample_dir
@@ -34,3 +36,15 @@ def test_wide_yearly_rows_are_not_broadcast(spark):
     plan = executed_plan(panel.spending_income_correlation_by_year(spark, sample_dir("sf0.001")))
     assert re.search(r"SortMergeJoin \[country_name#\d+\], \[country_name#\d+\], Inner", plan)
     assert "Inner, BuildLeft" not in plan and "Inner, BuildRight" not in plan
+
+
+def test_a_melted_table_read_twice_is_shuffled_once(spark):
+    wide = spark.createDataFrame([("a", 1.0, 2.0), ("b", None, 3.0)], "n string, y2020 double, y2021 double")
+    sums = melt_years(wide, ["n"], {2020: "y2020", 2021: "y2021"}, "v", "double").groupBy("n").agg(F.sum("v").alias("v"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else shared parts show only while running
+    try:
+        plan = executed_plan(sums.where("v > 3").unionByName(sums.where("v <= 3")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "ReusedExchange" in plan
