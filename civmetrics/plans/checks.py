@@ -98,11 +98,14 @@ HOMICIDE_DESCRIPTORS = ("iso3_code", "country", "region", "subregion", "indicato
 def homicide_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Figures reported again with a different value under the same descriptive columns.
 
-    Rows are first collapsed to distinct (descriptors, value) with a count, so
-    exact repeats cross the shuffle once; the second grouping sees at most one
-    row per distinct value.
+    Few figures are revised, so a first pass looks at a hash of the descriptors
+    and at the values alone. Only rows whose hash has several values are then
+    grouped by the descriptors themselves: first to distinct (descriptors, value)
+    with a count, then to descriptors.
     """
-    hom = SourceTables(spark, source_dir).homicide
+    hom = SourceTables(spark, source_dir).homicide.withColumn("_hash", F.xxhash64(*HOMICIDE_DESCRIPTORS))
+    several = hom.groupBy("_hash").agg(F.min("value").alias("_min"), F.max("value").alias("_max")).where("_min != _max")
+    hom = hom.join(several.select("_hash").hint("shuffle_hash"), "_hash", "left_semi")
     per_value = hom.groupBy(*HOMICIDE_DESCRIPTORS, "value").agg(F.count(F.lit(1)).alias("_c"))
     groups = per_value.groupBy(*HOMICIDE_DESCRIPTORS).agg(
         F.sum("_c").alias("copies"),

@@ -48,3 +48,8 @@ def test_a_melted_table_read_twice_is_shuffled_once(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert "ReusedExchange" in plan
+
+
+def test_only_revised_figures_are_grouped_by_all_descriptors(spark):
+    plan = executed_plan(checks.homicide_revisions(spark, sample_dir("sf0.001")))
+    assert re.search(r"ShuffledHashJoin \[_hash#\d+L\], \[_hash#\d+L\], LeftSemi, BuildRight", plan)
