@@ -1,5 +1,6 @@
 """The box index of the nearest-row fill against all pairs, on random measures made up for the tests."""
 
+import time
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -84,3 +85,15 @@ def test_large_frames_are_stored_once_and_compressed(spark):
     whole = sum(p.stat().st_size for p in set(cached.rglob("part-*")) - before)
     assert 0 < sum(p.stat().st_size for p in paths) < whole / 2
     assert not kept.is_cached and kept.dtypes == rows.dtypes and kept.exceptAll(rows).isEmpty() and kept.count() == 20_000
+
+
+def test_storing_a_frame_leaves_no_shuffle_files(spark):
+    folders = [Path(str(d)) for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    shuffled = lambda: {f.name for d in folders for f in d.rglob("shuffle_*.data")}
+    before = shuffled()
+    kept = store(spark.range(50_000).selectExpr("id % 1000 k").groupBy("k").count())
+    for _ in range(50):
+        if shuffled() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= before and kept.count() == 1000
