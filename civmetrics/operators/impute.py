@@ -83,17 +83,19 @@ def knn_impute(
     equal = Window.partitionBy("_rid", "_rid2").orderBy("_dkey")
     donors = (distinct.where(present_any).select("_grp", "_rid", "_rid2", F.coalesce(F.col(tiebreak).cast("string"), F.lit("")).alias("_dkey"), "_mult", *cols)
               .withColumn("_place", F.row_number().over(equal)).where(F.col("_place") <= k).drop("_place", "_rid", "_rid2"))
-    candidates = nearest_donors(receivers, donors, cols, k, leaf_rows=block_rows)
-
-    cell = Window.partitionBy("_rid", "_rid2", "_col").orderBy("_d2", "_dkey", "_dval")
-    before = F.coalesce(F.sum("_dmult").over(cell.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    weighted = candidates.withColumn("_before", before).where(F.col("_before") < k).withColumn(
-        "_w", F.least(F.col("_dmult"), F.lit(k) - F.col("_before")).cast("double"))
-    fills = weighted.groupBy("_rid", "_rid2", "_col").agg(
-        (F.sum(F.col("_w") * F.col("_dval")) / F.sum("_w")).alias("_fill"))
-    wide = fills.groupBy("_rid", "_rid2").agg(*[
-        F.max(F.when(F.col("_col") == j, F.col("_fill"))).alias(f"_fill_{j}") for j in range(len(cols))
-    ])
+
+    def means_of_nearest(candidates: DataFrame) -> DataFrame:
+        cell = Window.partitionBy("_rid", "_rid2", "_col").orderBy("_d2", "_dkey", "_dval")
+        before = F.coalesce(F.sum("_dmult").over(cell.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        weighted = candidates.withColumn("_before", before).where(F.col("_before") < k).withColumn(
+            "_w", F.least(F.col("_dmult"), F.lit(k) - F.col("_before")).cast("double"))
+        fills = weighted.groupBy("_rid", "_rid2", "_col").agg(
+            (F.sum(F.col("_w") * F.col("_dval")) / F.sum("_w")).alias("_fill"))
+        return fills.groupBy("_rid", "_rid2").agg(*[
+            F.max(F.when(F.col("_col") == j, F.col("_fill"))).alias(f"_fill_{j}") for j in range(len(cols))
+        ])
+
+    wide = nearest_donors(receivers, donors, cols, k, leaf_rows=block_rows, summary=means_of_nearest)
     means = distinct.agg(*[
         (F.sum(F.col(c) * F.col("_mult")) / F.sum(F.when(F.col(c).isNotNull(), F.col("_mult")))).alias(f"_mean_{j}")
         for j, c in enumerate(cols)

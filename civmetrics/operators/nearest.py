@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ from civmetrics.operators.materialize import store
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOST_LEAVES = 1 << 14
+#: Receivers searched for in one turn; more of them take more turns, not more room for what is shuffled.
+AT_ONCE = 300_000
 CANDIDATES = {"_rid": "int64", "_rid2": "int32", "_col": "int32", "_d2": "float64", "_dkey": "object", "_dval": "float64", "_dmult": "int64"}
 CANDIDATE_SCHEMA = "_rid long, _rid2 int, _col int, _d2 double, _dkey string, _dval double, _dmult long"
 
@@ -245,8 +248,9 @@ def score(receivers: pd.DataFrame, donors: pd.DataFrame, cols: Sequence[str], k:
 
 
 def nearest_donors(receivers: DataFrame, donors: DataFrame, cols: Sequence[str], k: int, leaf_rows: int = 512, asks: int = 4096,
-                   most_views: int = 8) -> DataFrame:
-    """Candidates for every missing cell of ``receivers``, the k nearest donors among them.
+                   most_views: int = 8, at_once: int | None = None,
+                   summary: Callable[[DataFrame], DataFrame] = lambda found: found) -> DataFrame:
+    """Candidates for every missing cell of ``receivers``, the k nearest donors among them, or a ``summary`` of them.
 
     ``receivers`` has _grp, _rid, _rid2 and ``cols``; ``donors`` has _grp, _dkey,
     _mult and ``cols``. Donors are cut into leaves of about ``leaf_rows`` rows. Each receiver first meets its nearest leaf; the k-th
@@ -259,10 +263,15 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, cols: Sequence[str],
     neighbours lie in few leaves however many donors there are. Receivers with
     another set of columns use the view most like it.
 
+    The other leaves are searched in turns of about ``at_once`` receivers (default:
+    ``AT_ONCE``) whose nearest leaves lie side by side, so donors move about as often as in
+    one turn. All candidates of a receiver come in one turn, whose ``summary`` is stored.
+
     The driver sees a sample of donors, which only shapes the leaves, and one box
     for each leaf: at most about ``MOST_LEAVES`` for each group, view and set of columns.
     """
     spark, cols = receivers.sparkSession, list(cols)
+    donors = store(donors.select("_grp", "_dkey", "_mult", *cols))
     size = donors.count()
     leaf_rows = max(leaf_rows, size // MOST_LEAVES)
     most = max(20_000, 8 * (size // leaf_rows))
@@ -270,6 +279,7 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, cols: Sequence[str],
     kind = sum((F.col(c).isNotNull().cast("long") * (1 << j) for j, c in enumerate(cols)), F.lit(0))
     kinds = receivers.groupBy(kind.alias("kind")).count().where("kind > 0").orderBy(F.desc("count"), "kind").collect()
     asking = sum(r["count"] for r in kinds)
+    turns = max(1, -(-asking // (at_once or AT_ONCE)))
     views = [r["kind"] for r in kinds[:most_views] if r["count"] * 100 >= asking] or [(1 << len(cols)) - 1]
     splits = [Splits.fit(sample, leaf_rows * len(sample) // max(size, 1), view) for view in views]
 
@@ -279,19 +289,20 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, cols: Sequence[str],
             for view, cuts in enumerate(splits):
                 yield rows.assign(view=np.int32(view), leaf=cuts.leaves(points))
 
-    filed = store(donors.select("_grp", "_dkey", "_mult", *cols).mapInPandas(
+    filed = store(donors.mapInPandas(
         file, "_grp string, _dkey string, _mult long, " + ", ".join(f"`{c}` double" for c in cols) + ", view int, leaf long"))
     edges = filed.groupBy("_grp", "view", "leaf").agg(
-        F.count("*").alias("n"), *[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max, F.count) for c in cols]).toPandas()
+        F.count("*").alias("n"), *[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max, F.count) for c in cols]).toPandas().sort_values("leaf")
     boxes = {g: Boxes(b["leaf"].to_numpy(), *(b[[f"{f}_{c}" for c in cols]].to_numpy("float64", na_value=np.nan) for f in ("min", "max")),
                       b["n"].to_numpy(), b[[f"count_{c}" for c in cols]].to_numpy()) for g, b in edges.groupby(["_grp", "view"])}
-    ask_schema = "_grp string, _rid long, _rid2 int, " + ", ".join(f"`{c}` double" for c in cols) + ", view int, leaf long"
-    ask_columns = ["_grp", "_rid", "_rid2", *cols, "view", "leaf"]
+    ask_schema = "_grp string, _rid long, _rid2 int, " + ", ".join(f"`{c}` double" for c in cols) + ", view int, leaf long, turn int"
+    ask_columns = ["_grp", "_rid", "_rid2", *cols, "view", "leaf", "turn"]
 
     def first(batches):
         for rows in batches:
             kinds, which = np.unique(patterns(rows[cols].to_numpy("float64", na_value=np.nan)), return_inverse=True)
             rows["view"], rows["leaf"] = nearest_view(kinds, views)[which], np.int64(-1)
+            rows["turn"] = (rows["_rid"] % turns).astype("int32")
             for group, some in rows.groupby(["_grp", "view"]):
                 if group in boxes:
                     view, points = group[1], some[cols].to_numpy("float64", na_value=np.nan)
@@ -300,6 +311,10 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, cols: Sequence[str],
                     search = (patterns(points) != views[view]) | ~np.isin(leaf, boxes[group].full_leaves(k, views[view]))
                     leaf[search] = boxes[group].first_leaf(points[search], k)
                     rows.loc[some.index, "leaf"] = leaf
+                    # Leaves side by side have numbers in a row, those of each set of columns from its own start.
+                    start, at, end = (np.searchsorted(boxes[group].leaf, x) for x in (leaf >> 32 << 32, leaf, (leaf >> 32) + 1 << 32))
+                    turn = (at - start) * turns // (end - start + 1)
+                    rows.loc[some.index, "turn"] = np.where(leaf < 0, some["turn"], turn).astype("int32")
             yield rows[ask_columns]
 
     def meet(asked: DataFrame, scorer, schema: str) -> DataFrame:
@@ -318,14 +333,19 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, cols: Sequence[str],
         if group in boxes:
             i, leaf = boxes[group].other_leaves(asking[cols].to_numpy("float64", na_value=np.nan), found_bounds, seen)
             more = asking.iloc[i].assign(leaf=leaf, **{b: found_bounds[i, j] for j, b in enumerate(bounds)})
+        best["turn"] = asking["turn"].iloc[0] if len(asking) else 0  # rows that start in one leaf have one turn
         return pd.concat([best.reindex(columns=both), more.reindex(columns=both)], ignore_index=True)
 
     def finish(asking: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         return score(asking, found, cols, k, asking[bounds].to_numpy("float64"))[0]
 
     bounds = [f"_bound_{j}" for j in range(len(cols))]
-    both = [*CANDIDATES, "_grp", *cols, "view", "leaf", *bounds]
+    both = [*CANDIDATES, "_grp", *cols, "view", "leaf", "turn", *bounds]
     begun = store(meet(receivers.select("_grp", "_rid", "_rid2", *cols).mapInPandas(first, ask_schema), begin,
-                             CANDIDATE_SCHEMA + ", _grp string, " + ", ".join(f"`{c}` double" for c in cols) + ", view int, leaf long, " + ", ".join(f"{b} double" for b in bounds)))
-    rest = meet(begun.where("leaf is not null").select(*ask_columns, *bounds), finish, CANDIDATE_SCHEMA)
-    return begun.where("leaf is null").select(*CANDIDATES).unionByName(rest)
+                             CANDIDATE_SCHEMA + ", _grp string, " + ", ".join(f"`{c}` double" for c in cols) + ", view int, leaf long, turn int, " + ", ".join(f"{b} double" for b in bounds)).sortWithinPartitions("turn"))
+    found = []
+    for turn in range(turns):
+        now = begun.where(F.col("turn") == turn)
+        rest = meet(now.where("leaf is not null").select(*ask_columns, *bounds), finish, CANDIDATE_SCHEMA)
+        found.append(store(summary(now.where("leaf is null").select(*CANDIDATES).unionByName(rest))))
+    return reduce(DataFrame.unionByName, found)

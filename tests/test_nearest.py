@@ -6,6 +6,7 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 
+from civmetrics.operators import nearest
 from civmetrics.operators.impute import knn_impute
 from civmetrics.operators.materialize import materialize, store
 from civmetrics.operators.nearest import Boxes, Splits, nearest_donors
@@ -87,6 +88,15 @@ def test_large_frames_are_stored_once_and_compressed(spark):
     assert not kept.is_cached and kept.dtypes == rows.dtypes and kept.exceptAll(rows).isEmpty() and kept.count() == 20_000
 
 
+def test_turns_do_not_change_the_fill(spark, monkeypatch):
+    rows = [(f"n{i % 300:03d}", *[None if np.isnan(x) else float(x) for x in p]) for i, p in enumerate(made_up(900, 11))]
+    df = spark.createDataFrame(rows, "country string, a double, b double, c double, d double")
+    rounded = lambda: sorted((r[0], *[round(x, 6) for x in r[1:]]) for r in knn_impute(df, ["a", "b", "c", "d"], block_rows=20).collect())
+    whole = rounded()
+    monkeypatch.setattr(nearest, "AT_ONCE", 200)
+    assert rounded() == whole
+
+
 def test_storing_a_frame_leaves_no_shuffle_files(spark):
     folders = [Path(str(d)) for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
     shuffled = lambda: {f.name for d in folders for f in d.rglob("shuffle_*.data")}
