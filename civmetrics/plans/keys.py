@@ -11,9 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civmetrics.operators.materialize import materialize
-from civmetrics.operators.reshape import replicate
-from civmetrics.plans.star import with_star
+from civmetrics.operators.materialize import materialize, store
+from civmetrics.operators.reshape import replicate, with_scalars
+from civmetrics.plans.star import fact_gdp, with_star
 from civmetrics.plans.study import Study
 from civmetrics.sources.warehouse import Warehouse
 
@@ -26,28 +26,48 @@ def gate(rows: DataFrame, key: str, countries: DataFrame | None = None) -> DataF
 
     Of identical rows one is judged and the others are copies. A judged row is set
     aside if its ``country`` is not in ``countries``, or else if another judged row
-    has the same ``key``; none of such rows is preferred. NULL equals NULL. Equal
+    has the same ``key``; none of such rows is preferred. NULL equals NULL. Rows
+    with the same key have the same country, unless the key is NULL. Equal
     rows are counted before they move, so a row copied very often costs no more.
+    Rows move once, to their country. Those with a column ``_copies`` are there already.
     """
-    judged = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    alike = F.count(F.lit(1)).over(Window.partitionBy(key))
-    judged = judged.withColumn("_alike", alike)
-    known = F.lit(True)
-    if countries is not None:
+    columns = [c for c in rows.columns if c != "_copies"]
+    if "_copies" not in rows.columns:
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).repartition(parts, "country")
+    judged = rows.groupBy(*columns).agg(F.sum("_copies").alias("_copies"))
+    judged = judged.withColumn("_alike", F.count(F.lit(1)).over(Window.partitionBy(*dict.fromkeys(["country", key]))))
+    if countries is None:
+        judged = judged.withColumn("_known", F.lit(True))
+    else:
         judged = judged.join(countries.select("country", F.lit(True).alias("_known")), "country", "left")
-        known = F.col("_known").isNotNull()
-    outcome = F.when(~known, UNKNOWN).when(F.col("_alike") > 1, REPEATED).otherwise(LOADED)
+    judged = store(judged)  # read several times below
+    repeated = F.col("_alike") > 1
+    if key != "country":
+        whole = F.struct(*columns)
+        without = judged.where(F.col(key).isNull()).agg((F.min(whole) != F.max(whole)).alias("_several_without"))
+        judged = with_scalars(judged, without)
+        repeated = repeated | F.col(key).isNull() & F.col("_several_without")
+    outcome = F.when(F.col("_known").isNull(), UNKNOWN).when(repeated, REPEATED).otherwise(LOADED)
     results = F.array(F.struct(outcome.alias("outcome"), F.lit(1).cast("long").alias("_times")),
                       F.struct(F.lit(COPY).alias("outcome"), (F.col("_copies") - 1).alias("_times")))
-    told = judged.select(*rows.columns, F.inline(results)).where("_times > 0").withColumnRenamed("_times", "_n")
+    told = judged.select(*columns, F.inline(results)).where("_times > 0").withColumnRenamed("_times", "_n")
     return replicate(told, "_n").drop("_n")
 
 
+def spending_facts(spending: DataFrame) -> DataFrame:
+    """The spending facts with ``_copies``, each at its country: whole rows of years move there, which takes far less than their facts."""
+    wide = [c for c in spending.columns if c != "country_code"]
+    parts = int(spending.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = spending.groupBy(*wide).agg(F.count(F.lit(1)).alias("_copies"))
+    return fact_gdp(counted.repartition(parts, "country_name"), keep=["_copies"])
+
+
 def load_with_keys(study: Study, warehouse: Warehouse) -> dict[str, dict[str, dict]]:
     """Write every star table through the gate, loaded and set aside rows as parts of ``keyed_<table>``, and publish them together."""
-    tables, versions, countries = study.star_tables(), {}, None
+    tables, versions, countries = study.star_tables() | {"fact_gdp": spending_facts(study.src.spending)}, {}, None
     for name, key in KEYS.items():
-        written = warehouse.write_outcomes(f"keyed_{name}", gate(tables[name], key, countries))
+        written = warehouse.write_outcomes(f"keyed_{name}", gate(tables[name], key, countries), balanced=False)
         versions[name] = written
         if countries is None:
             loaded = warehouse.parts(f"keyed_{name}", [LOADED], among=written)

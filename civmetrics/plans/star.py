@@ -8,7 +8,7 @@ of the study requires.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,16 +94,17 @@ def fact_education(education: DataFrame, year: int = SNAPSHOT_YEAR) -> DataFrame
     )
 
 
-def fact_gdp(spending: DataFrame, years: Iterable[int] = YEARS) -> DataFrame:
-    """Education spending melted to one row per name and year, decimal commas repaired."""
+def fact_gdp(spending: DataFrame, years: Iterable[int] = YEARS, keep: Sequence[str] = ()) -> DataFrame:
+    """Education spending melted to one row per name and year, decimal commas repaired; columns in ``keep`` stay."""
     long = melt_years(
-        spending, ["country_name"], {y: year_column(y) for y in years}, "raw", "string",
+        spending, ["country_name", *keep], {y: year_column(y) for y in years}, "raw", "string",
     )
     return long.select(
         F.col("country_name").alias("country"),
         "year",
         parse_decimal_text(F.col("raw")).alias("gdp"),
         composite_key(F.col("country_name"), F.col("year")).alias("country_year"),
+        *keep,
     )
 
 

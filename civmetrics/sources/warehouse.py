@@ -202,10 +202,14 @@ class Warehouse:
         labels = [f"{name}/{'none' if p is None else p}" for p in parts]
         return {p: {"slot": None, "row_count": 0} for p in labels} | written
 
-    def write_outcomes(self, name: str, df: DataFrame) -> dict[str, dict]:
-        """Write ``df`` in one pass, split by its ``outcome`` column; returns a version of each part that has rows."""
+    def write_outcomes(self, name: str, df: DataFrame, balanced: bool = True) -> dict[str, dict]:
+        """Write ``df`` in one pass, split by its ``outcome`` column; returns a version of each part that has rows.
+
+        ``balanced`` moves rows first, to files of even size; leave it out for rows already spread evenly.
+        """
         version = self._new_version()
-        df.withColumnRenamed("outcome", "part").hint("rebalance", "part").write.partitionBy("part").parquet(self._slot_path(name, version))
+        rows = df.withColumnRenamed("outcome", "part")
+        (rows.hint("rebalance", "part") if balanced else rows).write.partitionBy("part").parquet(self._slot_path(name, version))
         there = [folder[5:] for folder in self._names_in(self._slot_path(name, version)) if folder.startswith("part=")]
         return {f"{name}/{p}": {"slot": version, "row_count": None} for p in there}
 

@@ -73,3 +73,17 @@ def test_a_new_delivery_leaves_stored_summaries_alone(spark):
     profile.add(records.where("year >= 2020"))
     assert before < set(profile.warehouse.parts(profile.name).inputFiles())
     check_profile(profile.profile().collect(), pd.read_parquet(f"{src}/homicide_records.parquet"))
+
+
+def test_rows_without_a_key_are_alike_in_every_country(spark):
+    facts = spark.createDataFrame([("a", None, 1), ("b", None, 1), ("b", "k", 1)], "country string, k string, v int")
+    known = spark.createDataFrame([("a",), ("b",)], "country string")
+    found = sorted((r.country, r.k or "", r.outcome) for r in keys.gate(facts, "k", known).collect())
+    assert found == [("a", "", "repeated key"), ("b", "", "repeated key"), ("b", "k", "loaded")]
+
+
+def test_spending_moves_as_whole_rows_not_as_facts(spark):
+    facts = keys.spending_facts(read_source(spark, sample_dir("sf0.001"), "education_spending"))
+    grouped = facts.groupBy("country", "year", "gdp", "country_year").count()
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate")]
