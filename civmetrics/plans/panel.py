@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from civmetrics.functions.columns import income_status, parse_decimal_text
-from civmetrics.plans.star import with_star
+from civmetrics.plans.star import fact_gdp, with_star
 from civmetrics.plans.study import study_for
 from civmetrics.sources.schemas import YEARS, year_column
 from civmetrics.sources.tables import SourceTables
@@ -23,6 +23,17 @@ def _income_rows(sources: SourceTables) -> DataFrame:
         "_override", F.coalesce("_override", F.lit(False)))
 
 
+def _alone() -> Column:
+    """Whether a name has a single row, to be seen before its years are unfolded."""
+    return F.count(F.lit(1)).over(Window.partitionBy("country_name")) == 1
+
+
+def _areas() -> Column:
+    """Distinct countries. Only names on several rows are told apart, so no task holds every name of every year."""
+    return (F.count_if(F.col("_alone") & F.col("country").isNotNull())
+            + F.count_distinct(F.when(~F.col("_alone"), F.col("country")))).cast("long").alias("areas")
+
+
 def _spending_with_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reported spending with the name's income and status of the year; wide rows are joined, then melted once."""
     sources = SourceTables(spark, source_dir)
@@ -30,13 +41,13 @@ def _spending_with_status(spark: SparkSession, source_dir: str) -> DataFrame:
     income = _income_rows(sources).select("country_name", "_override", F.array(*names.values()).alias("_gni"))
     spending = sources.spending.select("country_name", F.array(*names.values()).alias("_raw"))
     # A whole row of years counts as one value in size estimates, so either table could be taken for one to broadcast.
-    rows = spending.join(income.hint("merge"), "country_name", "left").select(
-        "country_name", "_override", "_gni", F.posexplode("_raw").alias("_at", "_text"))
+    rows = spending.join(income.hint("merge"), "country_name", "left").withColumn("_alone", _alone()).select(
+        "country_name", "_override", "_gni", "_alone", F.posexplode("_raw").alias("_at", "_text"))
     gni = F.get("_gni", "_at")
     return rows.select(
         F.col("country_name").alias("country"), (F.col("_at") + YEARS[0]).alias("year"),
         parse_decimal_text("_text").alias("gdp"), gni.alias("gni"),
-        F.when(F.col("_override").isNotNull(), income_status(gni, "_override")).alias("country_status"),
+        F.when(F.col("_override").isNotNull(), income_status(gni, "_override")).alias("country_status"), "_alone",
     ).where(F.col("gdp").isNotNull())
 
 
@@ -55,7 +66,7 @@ def _status_steps(spark: SparkSession, source_dir: str) -> DataFrame:
 def spending_by_status_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Areas reporting spending and their mean, min and max per year and income status."""
     return _spending_with_status(spark, source_dir).groupBy("year", "country_status").agg(
-        F.count_distinct("country").cast("long").alias("areas"),
+        _areas(),
         F.count(F.lit(1)).cast("long").alias("value_count"),
         F.avg("gdp").alias("mean_gdp"), F.min("gdp").alias("min_gdp"), F.max("gdp").alias("max_gdp"),
     )
@@ -189,11 +200,12 @@ def region_spending_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     region fall under 'unknown'. A name listed under two regions counts in both.
     """
     study = study_for(spark, source_dir)
-    regions = study.dim_country().select("country", F.coalesce("region", F.lit("unknown")).alias("region")).distinct()
-    gdp = study.fact_gdp().where(F.col("gdp").isNotNull()).select("country", "year", "gdp")
-    joined = gdp.join(regions, "country", "left").withColumn("region", F.coalesce("region", F.lit("unknown")))
-    return joined.groupBy("region", "year").agg(
-        F.count_distinct("country").cast("long").alias("areas"),
+    regions = study.dim_country().select(
+        F.col("country").alias("country_name"), F.coalesce("region", F.lit("unknown")).alias("region")).distinct()
+    rows = study.src.spending.drop("country_code").join(regions.hint("merge"), "country_name", "left").withColumns(
+        {"region": F.coalesce("region", F.lit("unknown")), "_alone": _alone()})
+    return fact_gdp(rows, keep=["region", "_alone"]).where(F.col("gdp").isNotNull()).groupBy("region", "year").agg(
+        _areas(),
         F.count(F.lit(1)).cast("long").alias("value_count"),
         F.avg("gdp").alias("mean_gdp"),
     )

@@ -53,3 +53,10 @@ def test_a_melted_table_read_twice_is_shuffled_once(spark):
 def test_only_revised_figures_are_grouped_by_all_descriptors(spark):
     plan = executed_plan(checks.homicide_revisions(spark, sample_dir("sf0.001")))
     assert re.search(r"ShuffledHashJoin \[_hash#\d+L\], \[_hash#\d+L\], LeftSemi, BuildRight", plan)
+
+
+def test_areas_are_not_told_apart_for_every_year(spark):
+    """Names on one row are counted as they are; grouping every name of every year takes memory without need."""
+    for query, by in ((panel.spending_by_status_year, "country_status"), (panel.region_spending_trend, "region")):
+        plan = re.sub(r"#\d+L?", "", query(spark, sample_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString())
+        assert f"keys=[year, {by}, country]" not in plan and f"keys=[{by}, year, country]" not in plan
