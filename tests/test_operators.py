@@ -146,3 +146,10 @@ def test_replicate_spreads_large_counts(spark):
     got = {r["k"]: r["cnt"] for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("cnt")).collect()}
     assert got == {"a": 3, "c": 25}
     assert out.columns == ["k", "n"]
+
+
+def test_duplicates_are_counted_without_holding_whole_rows(spark):
+    rows = [("a", 0.0), ("a", -0.0), ("a", None), ("a", None), (None, None), ("b", float("nan")), ("b", float("nan")), ("c", 1.0)]
+    dup = duplicate_count(spark.createDataFrame(rows, "name string, x double"))
+    assert tuple(dup.first()) == (8, 5, 3)
+    assert "LeftSemi" in dup._jdf.queryExecution().optimizedPlan().toString()
