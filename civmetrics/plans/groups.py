@@ -27,6 +27,13 @@ def _nearest(measures: Sequence[str], centres: Sequence[Centre]) -> Column:
         for number, centre in enumerate(centres)]))
 
 
+def _round(rows: DataFrame, scaled: Sequence[str], centres: Sequence[Centre], before: Sequence[Centre]) -> DataFrame:
+    """Per nearest centre its rows, how many of them were nearest to another one before, and their mean profile."""
+    now, then = _nearest(scaled, centres)["number"], _nearest(scaled, before)["number"]
+    return rows.select(*scaled, now.alias("number"), then.alias("then")).groupBy("number").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("number") != F.col("then")).alias("moved"), *[F.avg(s).alias(s) for s in scaled])
+
+
 def grouped(profiles: DataFrame, name: str, measures: Sequence[str], most_rounds: int = 300) -> DataFrame:
     """Add ``group_no``: every row is in the group whose mean profile is nearest, but for 1 row in 1,000 at most.
 
@@ -46,18 +53,15 @@ def grouped(profiles: DataFrame, name: str, measures: Sequence[str], most_rounds
     before = centres = [(start, *[0.0] * (len(measures) - 1)) for start in STARTS[:max(wanted, 1)]]
     settled = False
     for _ in range(most_rounds):
-        now, then = _nearest(scaled, centres), _nearest(scaled, before)
-        found = {r.number: r for r in rows.select(*scaled, name, now.alias("now"), then["number"].alias("then")).groupBy(
-            F.col("now.number").alias("number")).agg(
-                F.count(F.lit(1)).alias("n"), F.count_if(F.col("now.number") != F.col("then")).alias("moved"),
-                F.max(F.struct("now.distance", name, *scaled)).alias("farthest"), *[F.avg(s).alias(s) for s in scaled]).collect()}
+        found = {r.number: r for r in _round(rows, scaled, centres, before).collect()}
         empty = [k for k in range(len(centres)) if k not in found]
         if not found or settled and not empty and 1000 * sum(r.moved for r in found.values()) <= sum(r.n for r in found.values()):
             break
         before, settled = centres, not empty
         centres = [tuple(found[k][s] for s in scaled) if k in found else centres[k] for k in range(len(centres))]
         if empty:
-            far = max((r.farthest for r in found.values()), key=lambda r: (r.distance, r[name]))
+            # Only then is the farthest row sought: it takes a sort of all rows.
+            far = rows.agg(F.max(F.struct(_nearest(scaled, before)["distance"].alias("distance"), name, *scaled)).alias("row")).first().row
             centres[empty[0]] = tuple(far[s] for s in scaled)
     order = sorted(range(len(centres)), key=lambda k: centres[k])
     number = F.element_at(F.array(*[F.lit(order.index(k) + 1) for k in range(len(centres))]), _nearest(scaled, before)["number"] + 1)

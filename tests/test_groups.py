@@ -39,3 +39,10 @@ def test_few_profiles_and_outliers(spark, values, expected):
     profiles = spark.createDataFrame([(f"a{i}", v, 7.0) for i, v in enumerate(values)], "country string, x double, y double")
     rows = groups.grouped(profiles, "country", ("x", "y")).select("country", "group_no", "x", "y").collect()
     assert (assert_nearest(rows) if rows else set()) == expected
+
+
+def test_a_round_does_not_sort(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "country string, x double")
+    found = groups._round(rows, ["x"], [(1.0,), (2.0,)], [(0.0,), (9.0,)])
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 0, 1.0), (1, 1, 1, 2.0)]
