forecast_yearly_series: keep each task's share of the series small

Symptom: with 0.32 GB of input and 3 GB of heap for 6 tasks, forecast_yearly_series spilled 1,047 MB to disk; one task held up to 906 MB.
Evidence: Spark's event log shows the spill in the hash tables of the panel's means and in the collected series. Small partitions had been merged to 64 MB compressed, which is many times that once hashed or unfolded, and the panel's rows were widened before their shuffle.
Fix: all figures of an area and year are brought into one task before repeats are dropped, which saves a shuffle, and the partitions of both remaining shuffles are no longer merged. Reports that sum over the panel keep its old row order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1833 -> 1342 s, shuffle 7.23 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.63 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 872 -> 285 MB; at 6 GB of input CPU 8827 -> 6544 s, shuffle 42.86 -> 21.35 GB, spill 5.38 -> 0.90 GB, read 9.99 -> 9.83 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 1409 -> 1443 MB; with hot keys, at 1 GB of input CPU 1715 -> 1189 s, shuffle 7.23 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.63 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 872 -> 285 MB.

@@ -57,6 +57,15 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
         *df.columns, *[F.col("_scalars").getField(n).alias(n) for n in names])
 
 
+def deal_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """Bring rows with equal ``keys`` into one task, in as many tasks as the session sets for shuffles.
+
+    Adaptive execution merges partitions by their compressed size. Steps that
+    hash or unfold their rows hold many times that, so here none are merged.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
     """Keep rows where every listed column equals its value."""
     cond = F.lit(True)

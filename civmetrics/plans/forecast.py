@@ -65,5 +65,6 @@ def forecasts(series: DataFrame) -> DataFrame:
 def forecast_yearly_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return each area's yearly figures projected five years ahead."""
     warehouse = Warehouse(spark)
-    warehouse.replace("yearly_forecast", forecasts(filled_series(yearly_panel(SourceTables(spark, source_dir)))))
+    panel = yearly_panel(SourceTables(spark, source_dir), together=True)
+    warehouse.replace("yearly_forecast", forecasts(filled_series(panel)))
     return warehouse.table("yearly_forecast")

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from civmetrics.functions.columns import normalize_key, row_mean
 from civmetrics.operators.ranking import value_counts, value_positions
-from civmetrics.operators.reshape import melt_years, with_scalars
+from civmetrics.operators.reshape import deal_rows, melt_years, with_scalars
 from civmetrics.operators.stats import pearson
 from civmetrics.plans.star import (
     COMPLETION_PARTS, COUNT_UNIT, DROPOUT_PARTS, RATE_UNIT, conviction_rows, fact_gdp, with_star,
@@ -52,8 +52,13 @@ def _spending(sources: SourceTables) -> DataFrame:
         "country", "year", "gdp")
 
 
-def yearly_panel(sources: SourceTables) -> DataFrame:
-    """One row per area and year with any figure; each measure is the mean of its distinct values."""
+def yearly_panel(sources: SourceTables, together: bool = False) -> DataFrame:
+    """One row per area and year with any figure; each measure is the mean of its distinct values.
+
+    ``together`` first brings all figures of an area and year into one task, which
+    saves a shuffle. The rows then come in another order, so reports that sum
+    over them leave it out: their last digits would change.
+    """
     income = melt_years(sources.income.withColumn("country", normalize_key("country_name")), ["country"],
                         {y: year_column(y) for y in YEARS}, "gni", "double")
     homicide = sources.homicide.withColumn("country", normalize_key("country"))
@@ -63,6 +68,8 @@ def yearly_panel(sources: SourceTables) -> DataFrame:
              .unionByName(_cells(conviction_rows(homicide, COUNT_UNIT),
                                  number_convicted_for_intentional_homicide=F.col("value")))
              .unionByName(_cells(conviction_rows(homicide, RATE_UNIT), rate_per_100k_population=F.col("value"))))
+    if together:
+        cells = deal_rows(cells, "country", "year")
     return cells.distinct().groupBy("country", "year").agg(*[
         F.avg(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in MEASURES])
 
@@ -80,7 +87,7 @@ def filled_series(panel: DataFrame) -> DataFrame:
     Years without a figure lie on the straight line between their reported
     neighbours. Spending of 0 counts as not reported.
     """
-    cells = _cells(panel, **{m: F.col(m) for m in SERIES}).where("measure != 'gdp' or value != 0")
+    cells = deal_rows(_cells(panel, **{m: F.col(m) for m in SERIES}).where("measure != 'gdp' or value != 0"), "country", "measure")
     following = Window.partitionBy("country", "measure").orderBy("year")
     spans = cells.withColumn("to_year", F.lead("year").over(following)).withColumn("to_value", F.lead("value").over(following))
     last = F.coalesce(F.col("to_year") - 1, F.col("year"))
@@ -95,7 +102,7 @@ def filled_series(panel: DataFrame) -> DataFrame:
 def fill_yearly_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return each area's yearly series with the gaps inside it filled and marked."""
     warehouse = Warehouse(spark)
-    warehouse.replace("yearly_series", filled_series(yearly_panel(SourceTables(spark, source_dir))))
+    warehouse.replace("yearly_series", filled_series(yearly_panel(SourceTables(spark, source_dir), together=True)))
     return warehouse.table("yearly_series")
 
 

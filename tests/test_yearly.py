@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from civmetrics.plans import yearly
+from civmetrics.sources.schemas import RAW_SCHEMAS
+from civmetrics.sources.tables import SourceTables
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, sample_dir
 
@@ -61,3 +63,21 @@ def test_fixed_effects_match_a_fit_with_one_intercept_per_area(spark):
             assert (row.n_rows, row.n_areas) == (len(rows), areas.max() + 1)
             assert row.coefficient * scale == pytest.approx(fit[at], rel=1e-6, abs=1e-9)
             assert row.std_error * scale == pytest.approx(errors[at], rel=1e-6)
+
+
+@pytest.mark.parametrize("together", [False, True])
+def test_panel_counts_repeated_and_nameless_rows_once(spark, together):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}
+    rows = [("A ", "X", 2000, 10, 20, None, 1), ("a", "X", 2000, 10, 20, 2, 4), ("a", "Y", 2000, 40, 50, 2, 4), (None, None, 2000, 7, 7, 1, 1),
+            ("b", "Z", 2000, None, 5, None, None)]
+    tables["education_history"] = spark.createDataFrame(rows * 2, RAW_SCHEMAS["education_history"])
+    found = yearly.yearly_panel(SourceTables(spark, "", tables), together).select("country", "year", "completion_rate", "dropout_rate", "gdp")
+    assert {tuple(r) for r in found.collect()} == {("a", 2000, 30.0, 3.0, None), (None, 2000, 7.0, 1.0, None)}
+    assert found.count() == 2
+
+
+def test_series_stay_in_as_many_tasks_as_set(spark):
+    """Merged by their compressed size, unfolded series outgrow a task's memory."""
+    columns = "country string, year int, " + ", ".join(f"{m} double" for m in yearly.SERIES)
+    panel = spark.createDataFrame([(str(i), 2000, 1.0, None, None, None, None) for i in range(100)], columns)
+    assert yearly.filled_series(panel).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
