fill_yearly_gaps: move whole panel rows instead of single figures

Symptom: fill_yearly_gaps shuffled 377 MB for 0.11 GB of input.
Evidence: the shuffle before the ordering window carried 9.56 million rows, each with one figure and its area, year and measure name, though the panel holds them in 4.79 million rows.
Fix: the panel's rows are brought together by area first and split into figures afterwards, in the task that orders them. An area has at most one row a year, so no task gathers more than the years covered for it. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1422 -> 1241 s, shuffle 7.23 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.69 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 872 -> 285 MB; at 6 GB of input CPU 7353 -> 5916 s, shuffle 42.81 -> 21.35 GB, spill 4.70 -> 0.00 GB, read 11.31 -> 10.75 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 1040 -> 1443 MB; with hot keys, at 1 GB of input CPU 1489 -> 1188 s, shuffle 7.23 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.69 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 872 -> 285 MB.

@@ -87,7 +87,7 @@ def filled_series(panel: DataFrame) -> DataFrame:
     Years without a figure lie on the straight line between their reported
     neighbours. Spending of 0 counts as not reported.
     """
-    cells = deal_rows(_cells(panel, **{m: F.col(m) for m in SERIES}).where("measure != 'gdp' or value != 0"), "country", "measure")
+    cells = _cells(deal_rows(panel, "country"), **{m: F.col(m) for m in SERIES}).where("measure != 'gdp' or value != 0")
     following = Window.partitionBy("country", "measure").orderBy("year")
     spans = cells.withColumn("to_year", F.lead("year").over(following)).withColumn("to_value", F.lead("value").over(following))
     last = F.coalesce(F.col("to_year") - 1, F.col("year"))

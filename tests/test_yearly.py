@@ -81,3 +81,10 @@ def test_series_stay_in_as_many_tasks_as_set(spark):
     columns = "country string, year int, " + ", ".join(f"{m} double" for m in yearly.SERIES)
     panel = spark.createDataFrame([(str(i), 2000, 1.0, None, None, None, None) for i in range(100)], columns)
     assert yearly.filled_series(panel).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_series_are_shuffled_as_whole_panel_rows(spark):
+    """One row per area and year is moved, not one for each of its figures."""
+    columns = "country string, year int, " + ", ".join(f"{m} double" for m in yearly.SERIES)
+    plan = yearly.filled_series(spark.createDataFrame([], columns))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate inline") < plan.index("Exchange")
