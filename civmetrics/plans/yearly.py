completion_by_spending_decile: read the spending text once

Symptom: completion_by_spending_decile used 1,266 CPU seconds on four copies of a 0.02 GB input.
Evidence: Spark's event log shows three scans of the spending table; each unfolds its years and parses every cell anew, and the search for a value's decile parses it again for each edge.
Fix: the parsed spending values are stored once within the run; edges and deciles read the stored numbers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1975 -> 401 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.33 GB, longest task 114 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 9687 -> 1478 s, shuffle 4.61 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.02 GB, longest task 278 -> 37 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1792 -> 441 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.33 GB, longest task 70 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from civmetrics.functions.columns import normalize_key, row_mean
+from civmetrics.operators.materialize import store
 from civmetrics.operators.ranking import value_counts, value_positions
 from civmetrics.operators.reshape import deal_rows, melt_years, with_scalars
 from civmetrics.operators.stats import pearson
@@ -111,9 +112,10 @@ def completion_by_spending_decile(spark: SparkSession, source_dir: str) -> DataF
 
     Edges are exact: the value at rank ceil(d * N / 10). Equal values share the
     lowest decile whose upper edge reaches them. Spending of 0 counts as not reported.
+    The values are read from their text once and stored, as edges and deciles both need them.
     """
     sources = SourceTables(spark, source_dir)
-    spending = _spending(sources).where(F.col("gdp") != 0)
+    spending = store(_spending(sources).where(F.col("gdp") != 0))
     positions = value_positions(value_counts(spending, [], "gdp"), [], "gdp")
     rank = lambda d: F.greatest(F.lit(1), F.ceil(d * F.col("n") / F.lit(10)))
     held = F.filter(F.sequence(F.lit(0), F.lit(10)),

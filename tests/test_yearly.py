@@ -88,3 +88,8 @@ def test_series_are_shuffled_as_whole_panel_rows(spark):
     columns = "country string, year int, " + ", ".join(f"{m} double" for m in yearly.SERIES)
     plan = yearly.filled_series(spark.createDataFrame([], columns))._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Exchange") == 1 and plan.index("Generate inline") < plan.index("Exchange")
+
+
+def test_deciles_read_the_spending_text_once(spark):
+    plan = yearly.completion_by_spending_decile(spark, sample_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "y1960" not in plan and "regexp_replace(translate(" not in plan
